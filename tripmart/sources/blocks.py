@@ -1,0 +1,18 @@
+"""Sharing the parsing of a few large files among all cores."""
+
+from pyspark.sql import DataFrame
+
+# With this many splits per core, the other cores have work to do while one task parses a large file.
+_SPLITS_PER_CORE = 8
+
+
+def spread_blocks(blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """Deal the blocks of text cut from `files` out to all cores, unless the scan has plenty of splits.
+
+    A file arrives whole in one task, and one file may hold a large share of a small load. In a large load
+    no file can, because a value holds at most 2 GiB, and shuffling the text would only add cost.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores:
+        return blocks
+    return blocks.repartition(cores)
