@@ -78,14 +78,19 @@ def build_marts(
 
 
 def load_folder(
-    spark: SparkSession, raw_folder: str, out_folder: str, years: Iterable[int], as_of_year: int, **options
+    spark: SparkSession,
+    raw_folder: str,
+    out_folder: str,
+    years: Iterable[int],
+    rules: CleaningRules = DEFAULT_RULES,
+    **options,
 ) -> Load:
     """Load `<raw_folder>/<year>/` for each of `years` into the marts under `out_folder`.
 
-    Ages refer to `as_of_year`. The options are `drop_unknown_destinations` and those of `load_files`.
+    `rules` holds the year that ages refer to and the choice for missing end stations. The options are those
+    of `load_files`.
     """
     years = list(years)
-    rules = CleaningRules(as_of_year, options.pop("drop_unknown_destinations", False))
     return load_files(read_landing_folder(spark, raw_folder, years), out_folder, years, rules, **options)
 
 

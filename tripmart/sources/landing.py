@@ -9,6 +9,7 @@ from tripmart import folders
 from tripmart.functions.values import year_month
 from tripmart.schemas import LANDING_FILES
 from tripmart.sources.literal import literal_table
+from tripmart.sources.whole_files import ANY_FILE_AGE, MAX_FILE_BYTES, empty_files
 
 # The year folder that holds sample files for dry runs. A load reads it only when asked to.
 SAMPLE_YEAR = 9999
@@ -16,6 +17,9 @@ SAMPLE_YEAR = 9999
 # A regular expression that the name of a trip file contains.
 NAME_PATTERN = "trips"
 
+# A plain file above this size is not read as one value, but in parts by many tasks.
+LARGE_FILE_BYTES = 256 << 20
+
 _TRIP_PATH = r"\Araw/\d{4}/[^/]*\.(?:csv|zip)\z"
 
 
@@ -44,42 +48,48 @@ def select_trip_files(
     )
 
 
-def read_landing_folder(spark: SparkSession, raw_folder: str, years: Iterable[int]) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, raw_folder: str, years: Iterable[int], large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The files of the year folders under `raw_folder`, as rows of `path`, `modified_at` and `content`.
 
+    A large plain file has its `location` instead of its content, and an archive too large to open has neither.
     Only the requested folders are listed, and a year without a folder simply has no files.
     """
-    year_folders = [f"{raw_folder}/{year:04d}" for year in years]
+    if not folders.exists(spark, raw_folder):
+        raise FileNotFoundError(f"there is no landing folder at {raw_folder}")
+    year_folders = [f"{raw_folder}/{year:04d}" for year in sorted(set(years))]
     year_folders = [folder for folder in year_folders if folders.exists(spark, folder)]
     if not year_folders:
         return literal_table(spark, [], LANDING_FILES)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,zip}").load(year_folders)
-    return _as_landing_rows(scan).unionByName(_empty_files(scan), allowMissingColumns=True)
+    empty = empty_files(scan).select(landing_path(F.col("path")), "content")
+    return _as_landing_rows(scan, large_file_bytes).unionByName(empty, allowMissingColumns=True)
 
 
-def stream_landing_folder(spark: SparkSession, raw_folder: str, *, batch_bytes: int = 64 << 30) -> DataFrame:
+def stream_landing_folder(
+    spark: SparkSession, raw_folder: str, batch_bytes: int = 64 << 30, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The files of all year folders as they land, about `batch_bytes` of them at a time."""
     scan = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.{csv,zip}", maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        .options(pathGlobFilter="*.{csv,zip}", maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         .load(f"{raw_folder}/{'[0-9]' * 4}")
     )
-    return _as_landing_rows(scan)
-
-
-def _landing_path(full_path: Column) -> Column:
-    return F.concat(F.lit("raw/"), F.substring_index(full_path, "/", -2)).alias("path")
+    return _as_landing_rows(scan, large_file_bytes)
 
 
-def _as_landing_rows(scan: DataFrame) -> DataFrame:
-    landed = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return scan.select(_landing_path(F.col("path")), landed, "content")
+def landing_path(location: Column) -> Column:
+    """`raw/<year>/<name>` for a file, wherever its landing folder lies."""
+    return F.concat(F.lit("raw/"), F.substring_index(location, "/", -2)).alias("path")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files of length 0, which Spark lists but never scans. A load must still report them."""
-    uris = literal_table(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
-    listed = uris.select(_landing_path(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    scanned = scan.select(_landing_path(F.col("path")))
-    return listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
+def _as_landing_rows(scan: DataFrame, large_file_bytes: int) -> DataFrame:
+    """A filter on file metadata is applied while listing, so the large files are never opened here."""
+    location = F.col("path")
+    common = (landing_path(location), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    limit = F.when(F.col("_metadata.file_name").endswith(".zip"), MAX_FILE_BYTES).otherwise(large_file_bytes)
+    fits = F.col("_metadata.file_size") <= limit
+    large = scan.where(~fits).select(*common, F.when(location.endswith(".csv"), location).alias("location"))
+    return scan.where(fits).select(*common, "content").unionByName(large, allowMissingColumns=True)

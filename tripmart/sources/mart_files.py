@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import split_fields, split_lines
-from tripmart.sources.blocks import spread_blocks
+from tripmart.sources.whole_files import empty_files, spread_blocks
 
 MART_PREFIX = "mart_"
 MART_FILE_KEY = ("run_id", "file_name")
@@ -18,7 +18,8 @@ _BLOCK_LINES = 10_000
 def read_mart_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `<folder>/<run id>/<name>.csv` as rows of `run_id`, `file_name` and `content`."""
     scan = spark.read.format("binaryFile").load(f"{folder}/[0-9]*/*.csv")
-    return scan.select(
+    files = scan.select("path", "content").union(empty_files(scan))
+    return files.select(
         F.regexp_extract("path", r"(\d+)/[^/]*\z", 1).try_cast("bigint").alias("run_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripmart.schemas import LANDING_FILES, RAW_TRIPS
+from tripmart.sources.whole_files import ANY_FILE_AGE
 
 SCHEMAS = {
     "trips": RAW_TRIPS,
@@ -24,4 +25,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, batch_bytes:
     """Read a table as a stream that takes up new Parquet files, about `batch_bytes` of them at a time."""
     # The file source accepts only folders and patterns; as a pattern, the name matches a lone file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(pattern)

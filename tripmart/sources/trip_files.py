@@ -4,39 +4,80 @@ Fields are bound by position, because header wording changes from year to year.
 is skipped whole and reported; a line with the wrong number of fields is ragged and costs only itself.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv_text import CSV_DIALECT, split_lines
 from tripmart.functions.values import present
+from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
-from tripmart.sources.blocks import spread_blocks
-from tripmart.sources.landing import lineage_columns
+from tripmart.sources.landing import landing_path, lineage_columns
+from tripmart.sources.literal import literal_table
 from tripmart.sources.unpack import BLOCK_COLUMNS, unpack_files
+from tripmart.sources.whole_files import decode_uri, spread_blocks
 
 _BLOCK_SCHEMA = ", ".join(f"{name} string" for name in BLOCK_COLUMNS)
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*TRIP_FIELDS, "ragged_line"))
+_LINE_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"}
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header of each file in `files` (`path`, `content`).
+    """One row per line after the header of each of the landed `files`.
 
     `is_row` is true for a line with 15 fields and false for a ragged one. A file without lines, such as an
     unreadable one, gives a row whose `is_row` is null. Each row has its file's `path`, `source_file`,
     `batch_year`, `error` (null if it is readable) and the `digest` of its unzipped data.
     """
+    if "location" not in files.columns:
+        return _read_contents(files).withColumns(lineage_columns())
+    is_large = F.col("location").isNotNull()
+    lines = _read_contents(files.where(~is_large))
+    if locations := [file.location for file in files.where(is_large).select("location").collect()]:
+        lines = lines.unionByName(_read_in_parts(files.sparkSession, locations), allowMissingColumns=True)
+    return lines.withColumns(lineage_columns())
+
+
+def _read_contents(files: DataFrame) -> DataFrame:
     contents = files.select("path", "content")
     blocks = spread_blocks(contents.mapInArrow(unpack_files, _BLOCK_SCHEMA), contents)
-    lines = blocks.withColumns(lineage_columns()).withColumn("line", F.explode_outer(split_lines(F.col("block"))))
-    fields = F.from_csv("line", _LINE_SCHEMA, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"})
-    # Through a generator, the line is parsed once instead of once more for each filter on a field.
+    # Through a generator, a line is parsed once instead of once more for each filter on a field.
     return (
-        lines.select("*", F.inline(F.array(fields)))
+        blocks.withColumn("line", F.explode_outer(split_lines(F.col("block"))))
+        .select("*", F.inline(F.array(F.from_csv("line", _LINE_SCHEMA, _LINE_OPTIONS))))
         .withColumn("is_row", F.when(F.col("line").isNotNull(), F.col("ragged_line").isNull()))
         .drop("block", "line", "ragged_line")
     )
 
 
+def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """Large plain files through Spark's own readers, which split a file among tasks. They get no digest.
+
+    A first pass checks the encoding, since the CSV reader would silently replace bytes that are not UTF-8.
+    """
+    location, text = decode_uri(F.col("_metadata.file_path")), F.col("value")
+    error = F.when(~F.bool_and(F.is_valid_utf8(text)), "the file is not UTF-8").when(
+        F.bool_and(text == ""), "the file has no header line"
+    )
+    verdicts = spark.read.text(_without_globs(locations)).groupBy(location).agg(error).collect()
+    lines = literal_table(spark, verdicts, "location string, error string").select(
+        landing_path(F.col("location")), "error"
+    )
+    if sound := [place for place, fault in verdicts if fault is None]:
+        reader = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS, header=True)
+        rows = reader.csv(_without_globs(sound)).select(
+            landing_path(location), *TRIP_FIELDS, F.col("ragged_line").isNull().alias("is_row")
+        )
+        # If columns were pruned, the reader would not notice a wrong number of fields.
+        lines = lines.unionByName(computed_once(rows), allowMissingColumns=True)
+    return lines
+
+
+def _without_globs(locations: list[str]) -> list[str]:
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
+
+
 def raw_trips(lines: DataFrame) -> DataFrame:
     """The rows of `read_lines` as staged trips: missing values are null, all other text stays exactly."""
     fields = (present(F.col(name)).alias(name) for name in TRIP_FIELDS)

@@ -60,12 +60,15 @@ def _to_batch(rows: list[BlockRow]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, pa.string()) for column in zip(*rows)], names=BLOCK_COLUMNS)
 
 
-def _file_blocks(path: str, content: bytes) -> Iterator[BlockRow]:
+def _file_blocks(path: str, content: bytes | None) -> Iterator[BlockRow]:
     """At least one row per file: its blocks after the header, or a single row with the error.
 
     An archive's checksum is known only at its end, so the data is read once to check it and once more to
     emit it. That way a bad file gives no lines at all, and no file is ever held unzipped in memory.
     """
+    if content is None:
+        yield path, "the archive is too large to open; unzip it into its folder", None, None
+        return
     try:
         digest = _checked_digest(path, content)
     except _READ_ERRORS as error:

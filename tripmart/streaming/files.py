@@ -32,7 +32,7 @@ class FileIngest(FeedJob):
         self.file_report = Table(spark, f"{folder}/file_report", f"{FILE_REPORT}, batch_id bigint", "parquet", "batch_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return select_trip_files(feed, self.years).select("path", "content")
+        return select_trip_files(feed, self.years)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(self.spark, "batch") as workspace:
