@@ -121,6 +121,11 @@ def test_the_sample_is_repeatable_and_fair_to_identical_rows(spark, many_tasks):
     assert drawn == draw(table.repartition(3), seed=1) != draw(table, seed=2)
 
 
+def test_a_shortlist_that_falls_short_changes_no_winner(spark):
+    table = spark.range(4_000).withColumn("file", F.col("id") % 20)
+    assert_same_rows(*(stratified_sample(table, ["file"], 0.02, seed=3, margin=margin) for margin in (0, 8)))
+
+
 @pytest.mark.parametrize("failing_mart", ["bike_summary", "stations_final"])
 def test_a_stopped_load_resumes_without_redoing_finished_years(spark, tmp_path, monkeypatch, failing_mart):
     raw = raw_frame(spark, [trip(2018), trip(2019, start_station_id=5), trip(2019)])

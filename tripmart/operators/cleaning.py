@@ -17,6 +17,7 @@ from tripmart.functions.geo import round_coordinate
 from tripmart.functions.measures import to_minutes
 from tripmart.functions.riders import BIRTH_SENTINEL, age_bracket, rider_age
 from tripmart.functions.values import is_missing, present, read_double, read_integer, year_month
+from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS, UNKNOWN_STATION
 
 # The name that each raw field has once it is typed.
@@ -65,10 +66,8 @@ def read_field(field: str, text: Column, rules: CleaningRules = DEFAULT_RULES) -
 
 
 @cache
-def _typed_fields(rules: CleaningRules) -> Column:
-    """All typed fields from one generator, which keeps later filters from parsing a field a second time."""
-    fields = (read_field(field, F.col(field), rules).alias(name) for field, name in TYPED_NAMES.items())
-    return F.inline(F.array(F.struct(*fields)))
+def _typed_fields(rules: CleaningRules) -> tuple[Column, ...]:
+    return tuple(read_field(field, F.col(field), rules).alias(name) for field, name in TYPED_NAMES.items())
 
 
 @cache
@@ -92,7 +91,8 @@ def parse_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, keep_te
     kept = [name for name in raw.columns if name not in TRIP_FIELDS]
     text = [F.struct(*TRIP_FIELDS).alias("text")] if keep_text else []
     is_clean = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TYPED_NAMES.values()))
-    return raw.select(_typed_fields(rules), *kept, *text).withColumn("is_clean", is_clean)
+    typed = raw.select(*_typed_fields(rules), *kept, *text)
+    return computed_once(typed, list(TYPED_NAMES.values())).withColumn("is_clean", is_clean)
 
 
 def complete_trips(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

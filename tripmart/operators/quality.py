@@ -7,27 +7,28 @@ from tripmart.functions.clock import month_index, month_number, read_clock, to_s
 from tripmart.functions.measures import trip_count
 from tripmart.functions.riders import BIRTH_SENTINEL
 from tripmart.functions.values import is_missing
-from tripmart.operators.cleaning import TYPED_NAMES, is_birth_year_unknown
+from tripmart.operators.cleaning import is_birth_year_unknown, read_field
 from tripmart.operators.profiling import count_per_column
 from tripmart.operators.reuse import computed_once
-from tripmart.schemas import FILE_KEY, TRIP_KEY
+from tripmart.schemas import FILE_KEY, TRIP_FIELDS, TRIP_KEY
 
 
-def field_faults(parsed: DataFrame) -> DataFrame:
-    """Per year and raw field, how often it is missing and how often it is there but unreadable.
-
-    Like the other reports on `parsed` rows, this needs them parsed with `keep_text`.
-    """
+def field_faults(raw: DataFrame) -> DataFrame:
+    """Per year and raw field, how often it is missing and how often it is there but unreadable."""
 
     def faults(field: str) -> dict[str, Column]:
-        missing = (is_birth_year_unknown if field == "birth_year" else is_missing)(F.col(f"text.{field}"))
-        return {"missing_count": missing, "unreadable_count": F.col(TYPED_NAMES[field]).isNull() & ~missing}
+        text = F.col(field)
+        missing = is_birth_year_unknown(text) if field == "birth_year" else is_missing(text)
+        return {"missing_count": missing, "unreadable_count": ~missing & read_field(field, text).isNull()}
 
-    return count_per_column(parsed, {field: faults(field) for field in TYPED_NAMES}, ["batch_year"])
+    return count_per_column(raw, {field: faults(field) for field in TRIP_FIELDS}, ["batch_year"])
 
 
 def cleaning_report(parsed: DataFrame) -> DataFrame:
-    """Per file: rows read, kept and dropped, and how many of the kept ones needed each repair."""
+    """Per file: rows read, kept and dropped, and how many of the kept ones needed each repair.
+
+    Here and in `clock_audit`, `parsed` must have been made with `keep_text`.
+    """
     kept = F.col("is_clean")
     return parsed.groupBy(*FILE_KEY).agg(
         F.count("*").alias("raw_rows"),

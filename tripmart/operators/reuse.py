@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def computed_once(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -15,5 +14,5 @@ def computed_once(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     cache, this stays lazy and leaves nothing to release. Filters on other columns still reach the scan.
     """
     closed = list(columns or df.columns)
-    others = [name for name in df.columns if name not in closed]
-    return df.select(*others, F.inline(F.array(F.struct(*closed))))
+    others = [f"`{name}`" for name in df.columns if name not in closed]
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(f'`{name}`' for name in closed)})))")

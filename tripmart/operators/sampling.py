@@ -3,58 +3,69 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.reuse import computed_once
-from tripmart.workspace import materialize
+from tripmart.operators.ordering import with_earlier_totals
+from tripmart.workspace import Workspace
 
-# Tickets are 64-bit hashes, and their leading bits divide each stratum into 2**12 bands of even size.
-_BAND_SHIFT = 64 - 12
-
-# Copies of one row are given their tickets in runs of at most this many.
+# Copies of one row are given their tickets in runs of at most this many, spread over all tasks.
 _RUN_LENGTH = 1 << 16
 
+# A stratum's shortlist is sorted in this many separate ranges of tickets.
+_RANGES = 4096
+
 
-def stratified_sample(df: DataFrame, strata: Sequence[str], share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, strata: Sequence[str], share: float, seed: int, *, margin: float = 8.0
+) -> DataFrame:
     """From each stratum of n rows, exactly ceil(share * n), without replacement and with equal chance.
 
-    Every row gets a ticket, a hash of the seed and its content, and the lowest tickets win. The sample
-    therefore does not depend on how the input is ordered or split. Counting the tickets per band shows which
-    bands win outright; only the one band on the edge is sorted. The `strata` columns must not be null.
+    Every row gets a ticket, a hash of the seed and its content, and the lowest tickets win, so the sample does
+    not depend on how the input is ordered or split. Only a shortlist is sorted: the tickets under a limit that
+    lies `margin` standard deviations beyond the quota (Meng, 2013). Should a shortlist ever fall short, the
+    limit is raised, which changes no winner. The `strata` columns must not be null.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {share}")
-    exact = Fraction(share).limit_denominator(10**6)
-    tickets = _tickets(df, seed).withColumn("_band", F.shiftright("_ticket", _BAND_SHIFT))
-
-    stratum = Window.partitionBy(*strata)
-    quota = F.expr(f"(_size * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator}")
-    edges = (
-        tickets.groupBy(*strata, F.col("_band").alias("_edge"))
-        .agg(F.count("*").alias("_inside"))
-        .withColumn("_size", F.sum("_inside").over(stratum))
-        .withColumn("_open", quota - F.sum("_inside").over(stratum.orderBy("_edge")) + F.col("_inside"))
-        .where(F.col("_open").between(1, F.col("_inside")))
-        .select(*strata, "_edge", "_open")
+    exact, workspace = Fraction(share).limit_denominator(10**6), Workspace(df.sparkSession, "sample")
+    quota, ticket, limit = F.col("_quota"), F.col("_ticket"), F.col("_limit")
+    quotas = workspace.save(
+        df.groupBy(*strata).agg(
+            F.count("*").alias("_size"),
+            F.expr(f"(count(*) * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator} AS _quota"),
+        )
     )
-    placed = tickets.join(materialize(edges, "sample-edges"), list(strata))
-    on_the_edge = (
-        placed.where(F.col("_band") == F.col("_edge"))
-        .withColumn("_place", F.row_number().over(stratum.orderBy("_ticket", *df.columns)))
-        .where(F.col("_place") <= F.col("_open"))
+    while True:
+        limits = quotas.withColumn("_limit", (quota + margin * (F.sqrt(quota) + margin)) / F.col("_size"))
+        shortlist = workspace.save(_shortlist(df, strata, limits, seed))
+        if shortlist.groupBy(*strata, quota).count().where(F.col("count") >= quota).count() == quotas.count():
+            break
+        margin = 2 * margin + 1
+    ranked = with_earlier_totals(
+        shortlist, strata, ["_ticket", *df.columns], F.floor(ticket / limit * _RANGES), sums={"_ahead": F.lit(1)}
     )
-    return placed.where(F.col("_band") < F.col("_edge")).select(*df.columns).union(on_the_edge.select(*df.columns))
-
-
-def _tickets(df: DataFrame, seed: int) -> DataFrame:
-    """`df` with a `_ticket` on each row. Identical rows are numbered, so that each is drawn on its own."""
-    copies, first = F.col("_copies"), F.col("_first")
-    distinct = computed_once(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")))
-    runs = distinct.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_RUN_LENGTH))))
-    runs = runs.where(first == 1).unionByName(runs.where(first > 1).repartition(first))
-    # A hash skips nulls, so the row is hashed as JSON, which keeps track of where they are.
-    content = F.to_json(F.struct(*df.columns))
-    return runs.withColumn("_copy", F.explode(F.sequence(first, F.least(first + _RUN_LENGTH - 1, copies)))).select(
-        *df.columns, F.xxhash64(F.lit(seed), content, "_copy").alias("_ticket")
+    return ranked.where(F.col("_ahead") < quota).select(*df.columns)
+
+
+def _shortlist(df: DataFrame, strata: Sequence[str], limits: DataFrame, seed: int) -> DataFrame:
+    """The rows whose `_ticket` is under their stratum's limit. Each copy of a row has its own ticket."""
+    copies, first, limit = F.col("_copies"), F.col("_first"), F.col("_limit")
+    # A hash skips nulls, so where they are is hashed as well.
+    content = F.xxhash64(F.lit(seed), *df.columns, *(F.isnull(name) for name in df.columns))
+
+    def ticket(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("bigint")), 11) / 2**53
+
+    return (
+        df.groupBy(*df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_content", content)
+        .join(limits, list(strata))
+        .where((copies > 1) | (ticket(F.lit(1)) < limit))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_RUN_LENGTH))))
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_content", first)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _RUN_LENGTH - 1, copies))))
+        .select(*df.columns, "_quota", limit, ticket(F.col("_copy")).alias("_ticket"))
+        .where(F.col("_ticket") < limit)
     )

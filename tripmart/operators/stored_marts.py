@@ -35,9 +35,13 @@ class StoredColumn:
     reader: Callable[[Column], Column] | None = None
     optional: bool = False
 
+    def text(self) -> Column:
+        """The column's text in a row of `read_values`; null if the row's file has no such column."""
+        return F.col(f"{self.name}_text")
+
     def value(self) -> Column:
-        """The typed value; null if the column is absent or the text is missing or unreadable."""
-        return (self.reader or _READERS[self.data_type])(field_named(self.header)).alias(self.name)
+        """The typed value; null if the text is absent, missing or unreadable."""
+        return (self.reader or _READERS[self.data_type])(self.text()).alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -200,8 +204,9 @@ def without_double_appends(lines: DataFrame) -> DataFrame:
 
 
 def read_values(lines: DataFrame, mart: StoredMart) -> DataFrame:
-    """The lines of one kind of mart with its typed columns added."""
-    values = lines.where(_is(mart)).select("*", *(column.value() for column in mart.columns))
+    """The lines of one kind of mart with its columns added, as text and typed."""
+    texts = {f"{column.name}_text": field_named(column.header) for column in mart.columns}
+    values = lines.where(_is(mart)).withColumns(texts).select("*", *(column.value() for column in mart.columns))
     return computed_once(values, [column.name for column in mart.columns])
 
 
@@ -209,7 +214,7 @@ def judge_rows(lines: DataFrame, mart: StoredMart) -> DataFrame:
     """`read_values` with the `reason` why a line cannot be migrated, which is null if it can."""
     reason = F.when(~F.col("is_row"), "ragged line").when(~has_column(mart.key.header), "no key column")
     for column in mart.columns:
-        is_null, missing = F.col(column.name).isNull(), is_missing(field_named(column.header))
+        is_null, missing = F.col(column.name).isNull(), is_missing(column.text())
         reason = reason.when(is_null & ~missing, f"unreadable {column.header}")
         if not column.optional:
             reason = reason.when(is_null, f"missing {column.header}")

@@ -29,7 +29,7 @@ def migrate_marts(mart_files: DataFrame, folder: str) -> dict[str, Table]:
     usable = F.col("reason").isNull()
     with Workspace(spark, "migration") as workspace:
         lines = read_mart_lines(mart_files, *(mart.file_name for mart in STORED_MARTS))
-        lines = workspace.save(without_double_appends(lines))
+        lines = workspace.save(without_double_appends(lines), partition_by="file_name")
         judged = {mart.table_name: judge_rows(lines, mart) for mart in STORED_MARTS}
         outputs = {name: rows.where(usable) for name, rows in judged.items()}
         outputs[QUARANTINE] = reduce(

@@ -52,10 +52,10 @@ class Workspace:
         self._folder = OwnFolder(spark, shared_folder(spark), purpose)
         self._numbers = count()
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write `df` as Parquet and return it as read back."""
+    def save(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write `df` as Parquet and return it as read back. A filter on `partition_by` then skips files."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Self:
