@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.datasets import awkward_tables, write_tables
 from tripmart.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -42,13 +43,9 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    from tests.support.datasets import awkward_tables, write_tables
-
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    from tests.support.datasets import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -53,6 +53,7 @@ _BUSY_TIMES = (
     datetime(2019, 5, 31, 23),
     datetime(2019, 6, 10, 8),
 )
+_CLOCK_LAYOUTS = ("{:%Y-%m-%d %H:%M:%S}", " {:%Y-%m-%d  %H:%M:%S}.9990 ", "{0.month}/{0.day}/{0:%Y} {0.hour}:{0:%M}")
 _DAMAGE = (None, "", "NULL", "nan", "\\N", " ", "inf", "1d", "0x1p3", "1e999", "12,5", "2/30/2015 8:10", "1e2", "-.5")
 
 
@@ -84,7 +85,7 @@ def _awkward_trip(chance: random.Random) -> dict:
     start = chance.choice(_BUSY_TIMES) + timedelta(minutes=5 * chance.randrange(40))
     seconds = chance.choice([-30, 0, 300, 300, 300, 600, 600, 601, 900, 1800, 5400] * 5 + [70_000, 3_000_000])
     stop = start + timedelta(seconds=seconds + chance.choice([0, 0, 60, -61, 3600]))
-    layout = chance.choice(["{:%Y-%m-%d %H:%M:%S}", " {:%Y-%m-%d  %H:%M:%S}.9990 ", "{0.month}/{0.day}/{0:%Y} {0.hour}:{0:%M}"])
+    layout = chance.choice(_CLOCK_LAYOUTS)
     network = _ISLANDS if chance.random() < 0.2 else _MAINLAND
     ends = {
         f"{side}_{name}": value
@@ -140,17 +141,25 @@ def awkward_files() -> dict[str, bytes]:
 
 
 def awkward_marts() -> dict[tuple[int, str], str]:
-    stations = "station id,station latitude,station longitude,station name\n"
     return {
         (1, "mart_trips_daily.csv"): "startdate,count,sum\n2011-06-22,3.0,20.5\n",
-        (1, "mart_trips_hourly.csv"): '\ufeffstartdate,starthour,count,sum\r\n\r\n2011-06-22,9:,1,5.5\r\n"2011-06-22",9:,"1",5.5\r\n'
-        "2011-06-22,09,1,2\r\n2011-06-22,10\r\n2011-02-30,10,,1\r\n2011-6-2,x,x,1",
+        (1, "mart_trips_hourly.csv"): (
+            '﻿startdate,starthour,count,sum\r\n\r\n2011-06-22,9:,1,5.5\r\n"2011-06-22",9:,"1",5.5\r\n'
+            "2011-06-22,09,1,2\r\n2011-06-22,10\r\n2011-02-30,10,,1\r\n2011-6-2,x,x,1"
+        ),
         (1, "mart_start_stations.csv"): "startdate,start station id,count\n2011-06-22,72.0,3\n",
-        (1, "mart_bikes.csv"): "bikeid,min,max,count,sum\n1,2011-06-22,2011-06-23,1,2.5\n1,2011-06-22,2011-06-23,1,2.5\n"
-        "99,2010-01-01,2010-02-01,1,1e1\n,2010-01-01,2010-02-01,0,1\n",
-        (1, "mart_customers.csv"): ',startdate,gender,age bracket,usertype,count\n0,2011-06-22,1,"(18, 25]",Customer,2\n'
-        '1,2011-06-22,2,"(18, 25]",Customer,\n',
-        (1, "mart_distinct_stations.csv"): stations + '72.0,40.7,-74,"A ""B"", C"\n72,40.70,-74.0,"A ""B"", C"\n,x,NaN, pad \n',
+        (1, "mart_bikes.csv"): (
+            "bikeid,min,max,count,sum\n1,2011-06-22,2011-06-23,1,2.5\n1,2011-06-22,2011-06-23,1,2.5\n"
+            "99,2010-01-01,2010-02-01,1,1e1\n,2010-01-01,2010-02-01,0,1\n"
+        ),
+        (1, "mart_customers.csv"): (
+            ",startdate,gender,age bracket,usertype,count\n"
+            '0,2011-06-22,1,"(18, 25]",Customer,2\n1,2011-06-22,2,"(18, 25]",Customer,\n'
+        ),
+        (1, "mart_distinct_stations.csv"): (
+            "station id,station latitude,station longitude,station name\n"
+            '72.0,40.7,-74,"A ""B"", C"\n72,40.70,-74.0,"A ""B"", C"\n,x,NaN, pad \n'
+        ),
         (1, "master_data_depots.csv"): "depot,bays\nYard,54\n",
         (2, "mart_trips_daily.csv"): "count,sum\n3,20.5\n",
         (2, "mart_trips_hourly.csv"): "sum,count,starthour,startdate\n5.5,1,9:,2011-06-22\n",
@@ -185,10 +194,11 @@ def awkward_tables() -> dict[str, list[dict]]:
             for minute, (path, content) in enumerate(awkward_files().items())
         ],
         "mart_files": [
-            {"run_id": run_id, "file_name": name, "content": content} for (run_id, name), content in awkward_marts().items()
+            {"run_id": run_id, "file_name": name, "content": content}
+            for (run_id, name), content in awkward_marts().items()
         ],
         "calendar_days": [
-            {"cal_date": day, "season": f"quarter {(day.month + 2) // 3}", "holiday_name": "First" if day.day == 1 else None}
+            {"cal_date": day, "season": f"Q{(day.month + 2) // 3}", "holiday_name": "First" if day.day == 1 else None}
             for day in (first_day + timedelta(days) for days in range(1280))
         ],
         "gender_labels": [{"gender": code, "gender_label": f"label {code}"} for code in "0123"],

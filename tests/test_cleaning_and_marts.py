@@ -45,6 +45,13 @@ def test_unknown_birth_years_stay_at_age_zero_in_any_year(spark):
     assert_same_rows(ages, [(0, "(-1, 1]"), (30, "(25, 45]"), (None, None)])
 
 
+def test_the_stand_in_birth_year_and_further_date_layouts_can_be_chosen(spark):
+    rules = CleaningRules(as_of_year=2030, unknown_birth_year=2020, date_formats=("d.M.yyyy",))
+    rows = [trip(start_time="1.6.2019 9:05", birth_year=None), trip(), trip(start_time="30.2.2019 9:05")]
+    trips = clean_trips(raw_frame(spark, rows), rules)
+    assert_same_rows(trips.select("start_date", "start_hour", "rider_age"), [(DAY, 9, 10), (DAY, 8, 47)])
+
+
 def test_unknown_destinations_can_be_dropped(spark):
     raw = raw_frame(spark, [trip(end_station_id="NULL"), trip(end_station_id=0), trip(start_station_id=None)])
     kept = clean_trips(raw, CleaningRules(drop_unknown_destinations=True))
@@ -82,7 +89,11 @@ def test_a_station_is_its_id_rounded_position_and_exact_name(spark):
     trips = clean_frame(spark, [trip(), trip(2020, start_lat="40.7671"), trip(start_station_name="Mill Lane ")])
     assert_same_rows(
         marts.stations_final(marts.stations_by_year(trips)),
-        [(72, 40.767, -73.994, "Mill Lane"), (72, 40.767, -73.994, "Mill Lane "), (79, 40.719, -74.007, "Harbour Gate")],
+        [
+            (72, 40.767, -73.994, "Mill Lane"),
+            (72, 40.767, -73.994, "Mill Lane "),
+            (79, 40.719, -74.007, "Harbour Gate"),
+        ],
     )
 
 

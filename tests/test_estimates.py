@@ -29,7 +29,9 @@ def test_active_fleet(spark, folder):
 
 
 def test_a_bike_of_several_years_counts_once_in_a_large_fleet(spark):
-    trips = spark.range(300_000).selectExpr("1L AS start_station_id", "int(id % 3) AS batch_year", "id div 3 AS bike_id")
+    trips = spark.range(300_000).selectExpr(
+        "1L AS start_station_id", "int(id % 3) AS batch_year", "id div 3 AS bike_id"
+    )
     for row in sketches.active_fleet(sketches.fleet_sketches(trips)).collect():
         assert row.bike_estimate == pytest.approx(100_000, rel=0.05)
 
@@ -46,8 +48,8 @@ def test_duration_quantiles(spark, folder):
 
 
 def test_busy_routes(spark, folder):
-    select = "SELECT start_station_id AS a, end_station_id AS b, count(*) FROM clean WHERE a <> 0 AND b <> 0 GROUP BY ALL"
-    truth = exact(folder, select)
+    select = "SELECT start_station_id AS a, end_station_id AS b, count(*) FROM clean"
+    truth = exact(folder, f"{select} WHERE a <> 0 AND b <> 0 GROUP BY ALL")
     total = sum(trips for *_, trips in truth)
     assert set(rows_of(estimates.approx_busy_routes(spark, folder))) == {
         (*route, total) for route in truth if 1000 * route[2] >= total
@@ -56,6 +58,6 @@ def test_busy_routes(spark, folder):
 
 def test_busy_routes_stand_out_from_more_routes_than_a_sketch_holds(spark):
     start = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 999 == 1, -2).otherwise(F.col("id"))
-    trips = spark.range(1_500_000, numPartitions=2).select(start.alias("start_station_id"), F.lit(1).alias("end_station_id"))
+    trips = spark.range(0, 1_500_000, 1, 2).withColumns({"start_station_id": start, "end_station_id": F.lit(1)})
     found = {row.start_station_id: row.trip_estimate for row in sketches.busy_routes(trips).collect()}
     assert found == pytest.approx({-1: 500_000, -2: 1_502}, abs=150)

@@ -30,14 +30,15 @@ def test_missing_values_are_matched_exactly(spark):
 
 
 def test_read_double(spark):
-    numbers = {"72": 72.0, " -41.25 ": -41.25, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
-    others = ["", " ", ".", "inf", "Infinity", "NaN", "1e999", "1d", "1f", "0x1p3", "12,5", "1.2.3", "7 41", "72\n", "٧"]
+    numbers = {"72": 72.0, " -41.25\t": -41.25, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
+    others = ["", " ", ".", "inf", "Infinity", "NaN", "1e999", "1d", "1f", "0x1p3", "12,5", "1.2.3", "7 41", "٧"]
+    others.append("9" * 400)
     check(spark, values.read_double, numbers | dict.fromkeys(others))
 
 
 def test_read_integer_truncates_and_stays_exact(spark):
     numbers = {"72.0": 72, "72.9": 72, "-72.9": -72, " 09 ": 9, "-.5": 0, "1.25e2": 125, str(2**63 - 1): 2**63 - 1}
-    others = [str(2**63), "1e19", "abc", "72.x", "1e999999999"]
+    others = [str(2**63), "1e19", "", "-", ".", "1d", "1L", "abc", "72.x", "1e999999999"]
     check(spark, values.read_integer, numbers | dict.fromkeys(others))
     check(spark, lambda text: values.read_integer(text, "int"), {"2147483647.9": 2**31 - 1, "2147483648": None})
 
@@ -47,7 +48,8 @@ def test_integer_text_has_no_point_and_fits(spark):
 
 
 def test_year_month(spark):
-    check(spark, values.year_month, {"201906-trips.zip": 201906, "east-201906.csv": None, "20196": None, "+20196": None})
+    without_month = dict.fromkeys(["east-201906.csv", "20196", "+20196"])
+    check(spark, values.year_month, {"201906-trips.zip": 201906} | without_month)
 
 
 def test_read_clock(spark):
@@ -87,7 +89,8 @@ def test_coordinates_round_as_numpy_does(spark):
 
 
 def test_distance(spark):
-    along_equator = apply(spark, lambda lon: geo.distance_m(F.lit(0), F.lit(0), F.lit(0), lon), [0.0, 1.0, 180.0], "double")
+    zero = F.lit(0)
+    along_equator = apply(spark, lambda lon: geo.distance_m(zero, zero, zero, lon), [0.0, 1.0, 180.0], "double")
     assert along_equator == pytest.approx([0, 111_194.93, np.pi * geo.EARTH_RADIUS_M])
 
 
@@ -101,10 +104,11 @@ def test_split_lines_drops_only_empty_lines(spark):
 
 
 FIELDS = st.text(alphabet=' ,"\\aé\U0001f6b2\u2028', max_size=6)
+RECORDS = st.lists(st.lists(FIELDS, min_size=2, max_size=5), min_size=20)
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.lists(FIELDS, min_size=2, max_size=5), min_size=20), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(RECORDS, st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
 def test_split_fields_undoes_csv_quoting(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)

@@ -46,7 +46,8 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, tmp_path, large_
     write_files(tmp_path, awkward_files())
     years = [2013, 2014, 2015, 2016]
     on_disk = read_landing_folder(spark, f"{tmp_path}/raw", years, large_file_bytes)
-    actual, expected = (read_lines(select_trip_files(x, years)) for x in (on_disk, landing_frame(spark, awkward_files())))
+    in_table = landing_frame(spark, awkward_files())
+    actual, expected = (read_lines(select_trip_files(landing, years)) for landing in (on_disk, in_table))
     assert_same_rows(raw_trips(actual), raw_trips(expected))
     assert_same_rows(*(file_report(lines).select("path", "status", "row_count") for lines in (actual, expected)))
 
@@ -73,7 +74,7 @@ def test_a_load_reports_its_files_and_a_rerun_replaces_only_its_years(spark, tmp
             (2019, "201907-trips.zip", "unreadable", 0, 0, 0),
         ],
     )
-    assert set(rows_of(first.marts["rider_demographics"].where("trip_count > 0").select("age_bracket"))) == {("(45, 65]",)}
+    assert {cell.age_bracket for cell in first.marts["rider_demographics"].collect() if cell.trip_count} == {"(45, 65]"}
     (bikes,) = tmp_path.glob("out/bike_summary/batch_year=2019/*.csv")
     assert [row[0] for row in csv.reader(bikes.read_text().splitlines())] == ["bike_id", "9", "100"]
 
@@ -103,7 +104,8 @@ def test_a_dry_run_reads_a_drawn_sample_and_writes_nothing(spark, tmp_path):
 
 
 def test_the_sample_has_exact_sizes_and_only_rows_of_the_input(spark, data_dir):
-    rows, sample = Counter(rows_of(read_raw(spark, data_dir))), Counter(rows_of(loads.make_sample_folder(spark, data_dir)))
+    rows = Counter(rows_of(read_raw(spark, data_dir)))
+    sample = Counter(rows_of(loads.make_sample_folder(spark, data_dir)))
     assert sample <= rows
     sizes = Counter(row[-2:] for row in rows.elements())
     assert Counter(row[-2:] for row in sample.elements()) == {file: math.ceil(n / 100) for file, n in sizes.items()}

@@ -55,7 +55,8 @@ PREDICTED_ROWS = {
     ),
     predictions.predict_destination: (
         f"""SELECT DISTINCT start_station_id, half, place
-            FROM clean, unnest(['am', 'pm']) halves(half), range(1, 6) places(place) WHERE NOT {LATER} AND {KNOWN_ENDS}""",
+            FROM clean, unnest(['am', 'pm']) halves(half), range(1, 6) places(place)
+            WHERE NOT {LATER} AND {KNOWN_ENDS}""",
         (-(2**63), 2**63),
     ),
 }

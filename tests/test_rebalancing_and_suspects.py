@@ -44,18 +44,21 @@ def assert_drivable(plan, surplus, capacity: int) -> Counter:
 
 
 def test_surplus_is_what_a_station_gained_less_what_it_needs_next_day(spark):
-    trips = [trip(bike_id=bike) for bike in range(3)] + [trip(bike_id=bike, start_time="6/2/2019 8:00") for bike in (1, 2)]
+    trips = [trip(bike_id=bike) for bike in range(3)]
+    trips += [trip(bike_id=bike, start_time="6/2/2019 8:00") for bike in (1, 2)]
     morning = surplus_of(clean_frame(spark, trips)).where(f"service_date = '{DAY}'")
     assert_same_rows(morning.select("station_id", "surplus"), [(72, -2), (79, 3)])
 
 
-def test_neighbours_are_served_before_distant_stations(spark):
+def test_neighbours_get_a_van_of_their_own_only_if_they_fill_it(spark):
     stations = [(DAY, 1, 5, 40.701, -73.991), (DAY, 2, -3, 40.702, -73.992), (DAY, 3, -9, 40.802, -73.892)]
-    plan = plan_tours(literal_table(spark, stations, SURPLUS))
+    plan = plan_tours(literal_table(spark, stations, SURPLUS), van_capacity=3)
     assert_same_rows(
         plan.select("tour_number", "stop_number", "station_id", "action", "bike_count"),
         [(1, 1, 1, "pick up", 3), (1, 2, 2, "drop off", 3), (2, 1, 1, "pick up", 2), (2, 2, 3, "drop off", 2)],
     )
+    pooled = plan_tours(literal_table(spark, stations, SURPLUS), van_capacity=20)
+    assert_same_rows(pooled.select("tour_number", "station_id", "bike_count"), [(1, 1, 5), (1, 3, 5)])
 
 
 def test_a_city_gets_as_many_bikes_moved_as_it_can(spark, many_tasks):

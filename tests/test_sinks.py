@@ -48,6 +48,13 @@ def test_replacing_years_clears_emptied_ones_and_touches_no_other(spark, tmp_pat
     assert files_under(tmp_path / "table/year=1") == untouched
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path, counts):
+    table = Table(spark, f"{tmp_path}/table", COUNTS)
+    counts((1, "a", 1)).write.parquet(f"{table.path}/_temporary/0/task_0")
+    table.append(counts((1, "a", 1)))
+    assert_same_rows(table.read(), [(1, "a", 1)])
+
+
 def test_sorted_export_is_in_key_order_across_its_files(spark, tmp_path, many_tasks):
     ids = random.Random(0).sample(range(-50, 500), 300)
     rows = literal_table(spark, [("x", number) for number in (*ids, None)], "note string, id bigint").repartition(4)

@@ -99,4 +99,5 @@ def test_files_landing_in_a_folder_count_once(spark, tmp_path):
     daily = job.catch_up(land(files[1::2]))
     expected = load_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/unused", years, dry_run=True)
     assert_same_rows(daily, expected.marts["trips_daily"])
-    assert_same_rows(*(report.select("source_file", "status") for report in (job.file_report.read(), expected.file_report)))
+    reports = (job.file_report.read(), expected.file_report)
+    assert_same_rows(*(report.select("source_file", "status") for report in reports))

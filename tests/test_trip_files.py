@@ -59,8 +59,12 @@ def test_staged_months(spark, folder, loaded):
     months = defaultdict(list)
     for file in loaded:
         months[file.year, file.month] += file.rows
+
+    def distinct(rows, *names):
+        return len({tuple(row[name] for name in names) for row in rows})
+
     expected = [
-        (*month, len({row["source_file"] for row in rows}), len(rows), len({tuple(map(row.get, TRIP_FIELDS)) for row in rows}))
+        (*month, distinct(rows, "source_file"), len(rows), distinct(rows, *TRIP_FIELDS))
         for month, rows in months.items()
         if rows
     ]
@@ -113,10 +117,8 @@ def test_dry_run_reads_only_the_sample_folder(spark, folder, tmp_path):
 
 def test_years_and_name_pattern_select_the_files(spark):
     landing = landing_frame(spark, awkward_files())
-    assert_same_rows(select_trip_files(landing, [2014, 2012], "^2012|Trips").select("path"), [
-        ("raw/2012/201201-trips.csv",),
-        ("raw/2014/201401-Trips.csv",),
-    ])
+    chosen = select_trip_files(landing, [2014, 2012], "^2012|Trips").select("path")
+    assert_same_rows(chosen, [("raw/2012/201201-trips.csv",), ("raw/2014/201401-Trips.csv",)])
     assert select_trip_files(landing, []).isEmpty()
 
 
@@ -136,7 +138,7 @@ def test_no_damage_to_an_archive_stops_the_job_or_lets_wrong_rows_through():
     # The archives are corrupted on purpose, one random byte at a time.
     data, chance = sheet([trip()] * 3), random.Random(0)
     sound = archive({"a.csv": data})
-    damaged = [sound[:place] + chance.randbytes(1) + sound[place + 1 :] for place in range(len(sound)) for _ in range(8)]
+    damaged = [sound[:place] + chance.randbytes(1) + sound[place + 1 :] for place in [*range(len(sound))] * 8]
     batch = pa.record_batch({"path": ["a.zip"] * len(damaged), "content": damaged})
     blocks = pa.Table.from_batches(unpack_files([batch])).to_pylist()
     assert len(blocks) == len(damaged)

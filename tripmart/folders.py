@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system, so that they work wherever Spark can read."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,21 +28,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a marker."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a file that `write_text` wrote."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
+    """The rows in each row group of a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, parquet_file)
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return [group.getRowCount() for group in reader.getRowGroups()]
 
 
 class OwnFolder:

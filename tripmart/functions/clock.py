@@ -4,6 +4,8 @@ Trip times carry no zone, so everything here stays in `timestamp_ntz`, dates or
 the session's time zone nor daylight saving can move a value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +25,16 @@ _ANYTHING_ELSE = r"|(?s:.+)"
 _ISO_CLOCK = r"\A[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 
-def read_clock(text: Column) -> Column:
+def read_clock(text: Column, date_formats: Sequence[str] = ()) -> Column:
     """`2014-09-01 09:05:30.123` or `9/1/2014 9:05`, read to the whole second; null unless it is a real time.
 
     The usual ISO layout is cast directly. For the others, one replacement puts the parts in ISO order and
-    blanks any text that is no clock text.
+    blanks any text that is no clock text. `date_formats` are Spark patterns, such as `d.M.yyyy`, to try first.
     """
+    if date_formats:
+        date_text, time_text = split_clock(text)
+        date = F.coalesce(*(F.try_to_date(date_text, pattern) for pattern in date_formats))
+        text = F.coalesce(F.concat(date.cast("string"), F.lit(" "), time_text), text)
     reordered = F.regexp_replace(text, _CLOCK + _ANYTHING_ELSE, "$1$6-$2$4-$3$5 $7$8")
     iso_text = F.when(text.rlike(_ISO_CLOCK), F.substring_index(text, ".", 1)).otherwise(reordered)
     return iso_text.try_cast("timestamp_ntz")

@@ -26,3 +26,8 @@ def to_minutes(seconds: Column) -> Column:
 def total_minutes() -> Column:
     """The group's riding minutes: seconds are summed first and divided once."""
     return to_minutes(summed_seconds()).alias("total_minutes")
+
+
+def total_seconds() -> Column:
+    """The group's riding time in whole seconds; null if absurd durations overflow it."""
+    return F.try_sum("trip_duration").alias("total_seconds")

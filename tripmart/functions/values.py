@@ -26,11 +26,9 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Every cast is guarded by a pattern: Spark's casts also take `inf`, `1d` and `0x1p3`, and a
-# failing `try_cast` costs a JVM exception per row.
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_PLAIN_DECIMAL = r"\A *+[+-]?+\d++\.?+\d*+ *+\z"
-_DIGITS = r"\A *+[+-]?+\d++ *+\z"
+_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_PLAIN_DECIMAL = r"\A\s*+[+-]?+\d++\.?+\d*+\s*+\z"
+_DIGITS = r"\A\s*+[+-]?+\d++\s*+\z"
 
 
 def is_missing(text: Column) -> Column:
@@ -44,21 +42,34 @@ def present(text: Column) -> Column:
 
 
 def read_double(text: Column) -> Column:
-    """A finite decimal number, with optional sign, exponent and surrounding spaces."""
-    value = text.cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(F.abs(value) < float("inf"), value))
+    """A finite decimal number, with optional sign, exponent and white space around it.
+
+    The cast alone would also take `1d` and `0x1p3`. Matching a pattern costs several times as much as the
+    cast, so only the rare text with a letter in it is matched.
+    """
+    value = text.try_cast("double")
+    no_letters = F.lower(text) == F.upper(text)
+    return F.when((no_letters | text.rlike(_NUMBER)) & (F.abs(value) < float("inf")), value)
 
 
 def read_integer(text: Column, data_type: str = "bigint") -> Column:
     """A number truncated toward zero, so `72.0` and `72.9` are both 72; null if it overflows the type.
 
-    Plain decimals are cut at the point and never become doubles, which keeps long ids exact.
+    Plain decimals are cut at the point and never become doubles, which keeps long ids exact. Text without a
+    point needs no pattern, because the integer cast takes nothing but digits.
     """
-    return F.when(text.rlike(_PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast(data_type)).when(
-        text.rlike(_NUMBER), text.cast("double").try_cast(data_type)
+    may_be_plain = ~text.contains(".") | text.rlike(_PLAIN_DECIMAL)
+    return F.coalesce(
+        F.when(may_be_plain, F.substring_index(text, ".", 1).try_cast(data_type)),
+        F.when(text.rlike(rf"\A(?!{_PLAIN_DECIMAL}){_NUMBER}"), text.cast("double").try_cast(data_type)),
     )
 
 
+def is_number_text(text: Column) -> Column:
+    """True if `read_double` can read the text. It matches first, which suits columns that hold few numbers."""
+    return F.coalesce(text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < float("inf")), F.lit(False))
+
+
 def is_integer_text(text: Column) -> Column:
     """True for a number that is written without point or exponent and fits a bigint."""
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).isNotNull()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.graph.edges import both_directions, contract, nodes_of, smallest_members
+from tripmart.graph.edges import both_directions, collapse, nodes_of, smallest_members
 from tripmart.workspace import Workspace
 
 # A level ends when the moves still on offer would add less than this share to the modularity.
@@ -29,7 +29,7 @@ def louvain_communities(edges: DataFrame) -> DataFrame:
         contractions: list[DataFrame] = []
         while volume and (groups := _best_groups(links, volume, workspace)) is not None:
             contractions.append(groups)
-            links = workspace.save(_merge_parallel(contract(links, groups)))
+            links = workspace.save(_merge_parallel(collapse(links, groups)))
         return smallest_members(nodes_of(first_links), contractions)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.graph.edges import both_directions, contract, nodes_of, smallest_members
+from tripmart.graph.edges import both_directions, collapse, nodes_of, smallest_members
 from tripmart.workspace import Workspace
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not links.isEmpty():
             leaders = _leaders(links, seed=len(contractions))
             contractions.append(leaders)
-            links = workspace.save(contract(links, leaders).where(F.col("src") != F.col("dst")).distinct())
+            links = workspace.save(collapse(links, leaders).where(F.col("src") != F.col("dst")).distinct())
         return smallest_members(nodes_of(edges), contractions)
 
 

@@ -18,7 +18,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def collapse(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their `group`. `groups` must list every `node`."""
     for end in ("src", "dst"):
         renaming = groups.select(F.col("node").alias(end), "group")

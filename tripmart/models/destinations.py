@@ -42,7 +42,8 @@ class DestinationModel(Backtested):
         return lists
 
     def _rank(self, routes: DataFrame, popularity: DataFrame, favourites: list[int]) -> DataFrame:
-        fillers = routes.select("start_station_id").distinct().withColumn("end_station_id", F.explode(F.lit(favourites)))
+        stations = routes.select("start_station_id").distinct()
+        fillers = stations.withColumn("end_station_id", F.explode(F.lit(favourites)))
         weight = F.when(F.col("seen_in") == F.col("half_day"), 1.0).otherwise(_OTHER_HALF_WEIGHT)
         likeliest_first = Window.partitionBy("start_station_id", "half_day").orderBy(
             F.desc_nulls_last("evidence"), F.desc("popularity"), "end_station_id"

@@ -29,13 +29,18 @@ class CleaningRules:
     """The choices that a load can make.
 
     Attributes:
-        as_of_year: The year that ages refer to. An unknown birth year is booked as this year, at age 0.
+        as_of_year: The year that ages refer to.
         drop_unknown_destinations: Drop a trip whose end station id is missing instead of booking it on
             station 0.
+        unknown_birth_year: What an unknown birth year is booked as. By default it is `as_of_year`, which keeps
+            those riders at age 0 and in a bracket of their own.
+        date_formats: Spark patterns for dates that are written neither `2014-09-01` nor `9/1/2014`.
     """
 
     as_of_year: int = 2020
     drop_unknown_destinations: bool = False
+    unknown_birth_year: int | None = None
+    date_formats: tuple[str, ...] = ()
 
 
 DEFAULT_RULES = CleaningRules()
@@ -50,7 +55,7 @@ def read_field(field: str, text: Column, rules: CleaningRules = DEFAULT_RULES) -
     """The typed value of one raw field, or null if the field makes its row fail."""
     match field:
         case "start_time":
-            return read_clock(text)
+            return read_clock(text, rules.date_formats)
         case "trip_duration" | "bike_id":
             return read_integer(text)
         case "end_station_id" if rules.drop_unknown_destinations:
@@ -60,7 +65,8 @@ def read_field(field: str, text: Column, rules: CleaningRules = DEFAULT_RULES) -
         case "start_lat" | "start_lon" | "end_lat" | "end_lon":
             return round_coordinate(read_double(text))
         case "birth_year":
-            return F.when(is_birth_year_unknown(text), rules.as_of_year).otherwise(read_integer(text, "int"))
+            stand_in = rules.as_of_year if rules.unknown_birth_year is None else rules.unknown_birth_year
+            return F.when(is_birth_year_unknown(text), stand_in).otherwise(read_integer(text, "int"))
         case _:
             return present(text)
 

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import to_minutes, total_minutes, trip_count
+from tripmart.functions.measures import to_minutes, total_minutes, total_seconds, trip_count
 from tripmart.functions.riders import AGE_BRACKETS
 from tripmart.functions.values import is_missing
 from tripmart.operators.reuse import computed_once
@@ -35,9 +35,10 @@ def date_span() -> list[Column]:
     return [F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date")]
 
 
-def trips_daily(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
-    """Trips and riding minutes per day. A day without trips has no row."""
-    return _grouped(trips, by_batch, "start_date").agg(trip_count(), total_minutes())
+def trips_daily(trips: DataFrame, *, by_batch: bool = True, in_seconds: bool = False) -> DataFrame:
+    """Trips and riding time per day, in minutes unless `in_seconds`. A day without trips has no row."""
+    riding_time = total_seconds() if in_seconds else total_minutes()
+    return _grouped(trips, by_batch, "start_date").agg(trip_count(), riding_time)
 
 
 def trips_hourly(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.values import is_integer_text, is_missing, read_double
+from tripmart.functions.values import is_integer_text, is_missing, is_number_text
 from tripmart.operators.ordering import with_position
 
 
@@ -25,11 +25,12 @@ def count_per_column(
 
     All counts come from one aggregation; only its few result rows are turned on their side.
     """
+    # `count_if` would pull every condition into one generated method, too large for the JVM to compile.
     counts = (
         F.struct(
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
-            *(F.count_if(condition).alias(name) for name, condition in named.items()),
+            *(F.count(F.when(condition, 1)).alias(name) for name, condition in named.items()),
         )
         for column, named in conditions.items()
     )
@@ -69,7 +70,7 @@ def infer_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = cells.groupBy(*keys).agg(
         F.count(value).alias("text_count"),
         F.count_if(~is_missing(value)).alias("present_count"),
-        F.count(read_double(value)).alias("number_count"),
+        F.count_if(is_number_text(value)).alias("number_count"),
         F.count_if(is_integer_text(value)).alias("integer_count"),
     )
     present_count = F.col("present_count")

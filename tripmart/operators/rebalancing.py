@@ -1,25 +1,45 @@
 """Night tours on which vans carry bikes from stations that can spare them to stations that will run short.
 
-Stations are first served from their own neighbourhood. What is left over is matched across the district,
-and then across the city. All nights and areas are planned side by side, and no pairs of stations are formed:
-an area's spare bikes and its missing bikes are each laid end to end along a route, and every van takes the
-next vanload of both.
+A neighbourhood gets vans of its own for as many full loads as it can trade within itself. What is left over is
+pooled across the district, and then across the city. All nights and areas are planned side by side, and no pairs
+of stations are formed: an area's spare bikes and its missing bikes are each laid end to end along a route, and
+every van takes the next vanload of both.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import distance_m, is_on_map
-from tripmart.workspace import materialize
 
-# The width in degrees of the areas within which bikes are moved, from the smallest up. 0.01 is about 1 km.
-AREA_WIDTHS = (0.02, 0.08, 0.64)
 
-# A route sweeps its area in this many lanes, eastward and westward in turn.
-_LANES = 4
+@dataclass(frozen=True)
+class Grid:
+    """A division of the map into square areas within which bikes are moved.
+
+    Attributes:
+        width: The side of an area in degrees; 0.01 is about a kilometre.
+        full_loads_only: Leave what would not fill a van to the next grid.
+        shift: How far the borders are moved, as a share of the width.
+    """
+
+    width: float
+    full_loads_only: bool = False
+    shift: float = 0.0
+
+    def area(self) -> Column:
+        """The area that a station lies in."""
+        row, column = (F.floor(F.col(name) / self.width + self.shift) for name in ("station_lat", "station_lon"))
+        return F.struct(row.alias("row"), column.alias("column"))
+
+
+# Neighbourhood, district and city. The last grid joins the parts of a city that a border of the third cuts through.
+GRIDS = (Grid(0.02, full_loads_only=True), Grid(0.08, full_loads_only=True), Grid(0.64), Grid(0.64, shift=0.5))
+
+# A route sweeps its area in lanes of this many degrees, eastward and westward in turn.
+_LANE_WIDTH = 0.01
 
 
 def night_surplus(balance: DataFrame, stations: DataFrame) -> DataFrame:
@@ -44,24 +64,20 @@ def night_surplus(balance: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def plan_tours(surplus: DataFrame, van_capacity: int = 20, area_widths: Sequence[float] = AREA_WIDTHS) -> DataFrame:
+def plan_tours(surplus: DataFrame, van_capacity: int = 20, grids: Sequence[Grid] = GRIDS) -> DataFrame:
     """One row per stop of each night's tours, for the output of `night_surplus`.
 
     A van starts empty, makes its pickups, never holds more than `van_capacity`, and unloads everything at
     its drop-offs. No station gives more than it can spare or gets more than it lacks. Where an area cannot
     cover its needs, the largest are served first.
     """
-    allotted = surplus
-    for level, width in enumerate(area_widths):
-        allotted = _allot(allotted, width, f"bikes_{level}")
-    allotted = materialize(allotted, "rebalancing")
-    stops = reduce(
-        DataFrame.unionByName,
-        (
-            _cut_into_vanloads(allotted.withColumn("bikes", F.col(f"bikes_{level}")), width, van_capacity)
-            for level, width in enumerate(area_widths)
-        ),
-    )
+    stations, trades = surplus, []
+    for level, grid in enumerate(grids):
+        stations = _allot(stations, grid, van_capacity, f"bikes_{level}")
+        area = F.struct(F.lit(level).alias("level"), grid.area().alias("square"))
+        trades.append(F.struct(area.alias("area"), F.col(f"bikes_{level}").alias("bikes")))
+    stops = _cut_into_vanloads(stations.select("*", F.inline(F.array(*trades))), van_capacity)
+
     night = Window.partitionBy("service_date")
     tour = Window.partitionBy("service_date", "tour_number").orderBy("route_place")
     lat, lon = F.col("station_lat"), F.col("station_lon")
@@ -79,16 +95,13 @@ def plan_tours(surplus: DataFrame, van_capacity: int = 20, area_widths: Sequence
     )
 
 
-def _area(width: float) -> Column:
-    row, column = (F.floor(F.col(name) / width) for name in ("station_lat", "station_lon"))
-    return F.struct(F.lit(width).alias("width"), row.alias("row"), column.alias("column"))
-
-
-def _allot(stations: DataFrame, width: float, name: str) -> DataFrame:
+def _allot(stations: DataFrame, grid: Grid, van_capacity: int, name: str) -> DataFrame:
     """Move from `surplus` into the column `name` the bikes that each station trades within its area."""
     surplus = F.col("surplus")
     area = Window.partitionBy("service_date", "area")
     traded = F.least(*(F.sum(F.greatest(side, F.lit(0))).over(area) for side in (surplus, -surplus)))
+    if grid.full_loads_only:
+        traded -= traded % van_capacity
     largest_first = area.orderBy(F.abs(surplus).desc(), "station_id")
 
     def share(amount: Column) -> Column:
@@ -97,17 +110,17 @@ def _allot(stations: DataFrame, width: float, name: str) -> DataFrame:
         return F.greatest(F.least(amount, traded - served_before), F.lit(0))
 
     return (
-        stations.withColumn("area", _area(width))
+        stations.withColumn("area", grid.area())
         .withColumn(name, share(surplus) - share(-surplus))
         .withColumn("surplus", surplus - F.col(name))
         .drop("area")
     )
 
 
-def _cut_into_vanloads(stations: DataFrame, width: float, van_capacity: int) -> DataFrame:
+def _cut_into_vanloads(stations: DataFrame, van_capacity: int) -> DataFrame:
     """One stop per station and van. A van picks up along the area's route and drops off on the way back."""
     bikes, side = F.abs("bikes"), F.signum("bikes").cast("bigint")
-    lane = F.floor(F.col("station_lat") / width * _LANES)
+    lane = F.floor(F.col("station_lat") / _LANE_WIDTH)
     along_lane = F.when(lane % 2 == 0, F.col("station_lon")).otherwise(-F.col("station_lon"))
     route = Window.partitionBy("service_date", "area", side).orderBy(lane, along_lane, "station_id")
     first, last, van = F.col("last") - bikes, F.col("last"), F.col("van")
@@ -115,7 +128,6 @@ def _cut_into_vanloads(stations: DataFrame, width: float, van_capacity: int) ->
     on_this_van = F.least(last, (van + 1) * van_capacity) - F.greatest(first, van * van_capacity)
     return (
         stations.where(bikes > 0)
-        .withColumn("area", _area(width))
         .withColumn("last", F.sum(bikes).over(route))
         .withColumn("van", F.explode(vans))
         .select(

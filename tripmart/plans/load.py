@@ -122,8 +122,8 @@ def load_files(
     with Workspace(spark, "load") as workspace:
         parsed_lines = workspace.save(parsed_lines)
         parsed = parsed_lines.where("is_row")
-        require_complete(complete_trips(parsed, rules))
-        yearly = build_marts(parsed, rules, by_station_id=by_station_id)
+        check = partial(require_complete, complete_trips(parsed, rules))
+        _, yearly = run_together(spark, [check, partial(build_marts, parsed, rules, by_station_id=by_station_id)])
         run_together(
             spark,
             [

@@ -12,7 +12,7 @@ from tripmart.operators import cleaning
 from tripmart.operators.profiling import spellings
 from tripmart.plans.staging import with_year_month
 from tripmart.queries import shared_sql as sql
-from tripmart.queries.inputs import read_clean, read_parsed, read_raw
+from tripmart.queries.inputs import read_clean, read_for_parsing, read_parsed, read_raw
 from tripmart.queries.shared_sql import WITH_CLEAN
 from tripmart.schemas import FILE_KEY
 
@@ -42,7 +42,8 @@ SELECT * EXCLUDE (source_file, batch_year, raw, is_clean) FROM parsed WHERE is_c
 
 def drop_missing_end_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips when a missing end station id drops a trip instead of becoming 0."""
-    return cleaning.clean_trips(read_raw(spark, data_dir), cleaning.CleaningRules(drop_unknown_destinations=True))
+    rules = cleaning.CleaningRules(drop_unknown_destinations=True)
+    return cleaning.clean_trips(read_for_parsing(spark, data_dir), rules)
 
 
 DROP_MISSING_END_STATION_SQL = f"""
@@ -94,7 +95,9 @@ def _birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("birth_year", cleaning.read_field("birth_year", F.col("value")))
 
 
-_BIRTH_YEARS = f"(SELECT value, value_count, {sql.birth_year('value')} AS birth_year FROM {sql.spellings(['birth_year'])})"
+_BIRTH_YEARS = f"""(
+    SELECT value, value_count, {sql.birth_year("value")} AS birth_year FROM {sql.spellings(["birth_year"])}
+)"""
 
 
 def replace_birth_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +121,9 @@ def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, data_dir).groupBy("trip_duration", "trip_minutes").agg(trip_count())
 
 
-DURATION_MINUTES_SQL = f"{WITH_CLEAN} SELECT trip_duration, trip_minutes, count(*) AS trip_count FROM clean GROUP BY ALL"
+DURATION_MINUTES_SQL = f"""{WITH_CLEAN}
+SELECT trip_duration, trip_minutes, count(*) AS trip_count FROM clean GROUP BY ALL
+"""
 
 
 def file_year_month(spark: SparkSession, data_dir: str) -> DataFrame:

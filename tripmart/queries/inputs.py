@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.cleaning import clean_trips, parse_trips
 from tripmart.operators.rides import distinct_rides
 from tripmart.sources.landing import select_trip_files
-from tripmart.sources.tables import read_table
+from tripmart.sources.tables import read_table, spread_if_unsplittable
 
 # The year folders that a full load covers.
 LOAD_YEARS = range(2013, 2021)
@@ -16,14 +16,19 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trips, for work that costs much more per row than reading does."""
+    return spread_if_unsplittable(read_raw(spark, data_dir), "start_time")
+
+
 def read_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged trip, both typed and as text."""
-    return parse_trips(read_raw(spark, data_dir), keep_text=True)
+    return parse_trips(read_for_parsing(spark, data_dir), keep_text=True)
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips."""
-    return clean_trips(read_raw(spark, data_dir))
+    return clean_trips(read_for_parsing(spark, data_dir))
 
 
 def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import trip_count
 from tripmart.operators import marts
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tripmart.plans import staging
@@ -52,8 +51,7 @@ def load_marts_known_destinations(spark: SparkSession, data_dir: str) -> DataFra
 def dry_run_sample_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the load on the sample folder without writing; returns its trips and seconds per day."""
     trial = _load(spark, data_dir, [SAMPLE_YEAR], _KNOWN_DESTINATIONS, dry_run=True)
-    seconds = F.try_sum("trip_duration").alias("total_seconds")
-    return trial.trips.groupBy("batch_year", "start_date").agg(trip_count(), seconds)
+    return marts.trips_daily(trial.trips, in_seconds=True)
 
 
 def load_years_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

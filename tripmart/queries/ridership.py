@@ -10,7 +10,8 @@ from tripmart.sources.tables import read_table
 _WITH_DAYS = f"""{WITH_CLEAN},
 days AS (
     SELECT start_date, count(bike_id) AS trip_count, coalesce(sum(trip_duration), 0) / 60 AS total_minutes
-    FROM (SELECT unnest(generate_series(min(start_date), max(start_date), INTERVAL 1 DAY))::DATE AS start_date FROM clean)
+    FROM (SELECT unnest(generate_series(min(start_date), max(start_date), INTERVAL 1 DAY))::DATE AS start_date
+          FROM clean)
     LEFT JOIN clean USING (start_date) GROUP BY ALL
 )"""
 _MONTH_START = "date_trunc('month', start_date)::DATE"

@@ -29,20 +29,20 @@ def present(text: str) -> str:
 
 def number(text: str) -> str:
     """`text` as a finite double."""
-    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+    return rf"""CASE WHEN regexp_full_match({text}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
         AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:
     """`text` as a number truncated toward zero."""
-    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?\d+\.?\d* *')
+    return rf"""CASE WHEN regexp_full_match({text}, '\s*[+-]?\d+\.?\d*\s*')
         THEN TRY_CAST(regexp_extract({text}, '-?\d+') AS {data_type})
         ELSE TRY_CAST(trunc({number(text)}) AS {data_type}) END"""
 
 
 def integer_text(text: str) -> str:
     """True if `text` is a bigint written without point or exponent."""
-    return rf"(regexp_full_match({text}, ' *[+-]?\d+ *') AND TRY_CAST({text} AS BIGINT) IS NOT NULL)"
+    return rf"(regexp_full_match({text}, '\s*[+-]?\d+\s*') AND TRY_CAST({text} AS BIGINT) IS NOT NULL)"
 
 
 def coordinate(text: str) -> str:

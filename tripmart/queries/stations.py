@@ -16,7 +16,8 @@ def station_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATION_ROLES_SQL = f"""{WITH_ENDS}
-SELECT batch_year, {STATION}, count(*) FILTER (side = 'start') AS departures, count(*) FILTER (side = 'end') AS arrivals,
+SELECT batch_year, {STATION}, count(*) FILTER (side = 'start') AS departures,
+       count(*) FILTER (side = 'end') AS arrivals,
        CASE WHEN arrivals = 0 THEN 'origin' WHEN departures = 0 THEN 'destination' ELSE 'both' END AS role
 FROM ends GROUP BY batch_year, {STATION}
 """
@@ -36,7 +37,8 @@ counted AS (
     GROUP BY trip_year, side, station_id
 )
 SELECT trip_year, side, ranking,
-       row_number() OVER (PARTITION BY trip_year, side, ranking ORDER BY sign * trip_count, station_id)::INT AS position,
+       row_number() OVER (PARTITION BY trip_year, side, ranking ORDER BY sign * trip_count, station_id)::INT
+           AS position,
        station_id, station_name, trip_count
 FROM (SELECT *, unnest(['top', 'bottom']) AS ranking, unnest([-1, 1]) AS sign FROM counted) QUALIFY position <= 10
 """

@@ -32,6 +32,9 @@ YEARLY_MARTS = {
 }
 FINAL_STATIONS = "stations_final"
 
+# The marts whose size the calendar sets. The others grow with the stations or the bikes.
+_CALENDAR_MARTS = ("trips_daily", "trips_hourly", "rider_demographics")
+
 
 class MartStore:
     """The marts under one folder, each in a subfolder of its name and written in key order."""
@@ -48,7 +51,8 @@ class MartStore:
             return Table(self.spark, path, STATION_COLUMNS, self.file_format, sort_by=STATION_KEY)
         columns = YEARLY_MARTS[mart]
         key = [column.split()[0] for column in columns[0].split(",")]
-        return Table(self.spark, path, ", ".join(("batch_year int", *columns)), self.file_format, "batch_year", key)
+        schema = ", ".join(("batch_year int", *columns))
+        return Table(self.spark, path, schema, self.file_format, "batch_year", key, mart in _CALENDAR_MARTS)
 
     def read(self, mart: str) -> DataFrame:
         """A mart as it is stored; empty if it never was."""

@@ -1,5 +1,6 @@
 """A folder of Parquet or CSV files with a declared schema, which any tool can read as it is."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,7 @@ _OPTIONS = {
     "parquet": {},
     "csv": {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"},
 }
+_SMALL_PARTITION_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,8 @@ class Table:
         schema: The columns in order, as DDL text or a struct type.
         partition_by: An integer column, such as a year, whose values each get their own subfolder.
         sort_by: Columns in whose order the rows lie when a partition's files are read in name order.
+        small_partitions: Set only if something other than the number of trips, such as the calendar, bounds
+            a partition's rows. Each is then sorted into one file, which saves sampling the rows for ranges.
     """
 
     spark: SparkSession
@@ -37,6 +41,7 @@ class Table:
     file_format: FileFormat = "parquet"
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    small_partitions: bool = False
 
     @cached_property
     def struct(self) -> T.StructType:
@@ -52,7 +57,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all earlier ones."""
-        self._writer(rows).mode("append").save(self.path)
+        # Under Hadoop's default attempt number, the files that a killed append left behind would be committed too.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).mode("append").save(self.path, **attempt)
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> None:
         """Replace the whole table, or only `partitions`, by `rows`, which must not be read from it.
@@ -80,7 +87,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = [self.partition_by] if self.partition_by else []
         rows = self.conform(rows)
-        if self.sort_by:
+        if self.small_partitions:
+            rows = rows.repartition(_SMALL_PARTITION_TASKS, *partition).sortWithinPartitions(*partition, *self.sort_by)
+        elif self.sort_by:
             rows = rows.orderBy(*partition, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         return writer.partitionBy(*partition) if partition else writer

@@ -1,8 +1,11 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet`, a file or a folder of files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripmart import folders
 from tripmart.schemas import LANDING_FILES, RAW_TRIPS
 from tripmart.sources.whole_files import ANY_FILE_AGE
 
@@ -15,12 +18,30 @@ SCHEMAS = {
     "gender_labels": "gender string, gender_label string",
 }
 
+# One task gets through fewer rows than this before a shuffle would pay off.
+_WORTH_SPREADING = 100_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_if_unsplittable(table: DataFrame, by: str) -> DataFrame:
+    """Deal a Parquet table out to all cores by a hash of `by`, if one row group would keep the rest waiting.
+
+    Spark cannot split a row group, and tools that run on one machine often write only one or two. A table
+    with enough files or row groups, as every large one has, is returned as it is.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= min(cores, 16):
+        return table
+    sizes = [size for file in files for size in folders.row_group_sizes(spark, unquote(file))]
+    is_lumpy = max(sizes, default=0) > max(_WORTH_SPREADING, 3 * sum(sizes) / cores)
+    return table.repartition(cores, by) if is_lumpy else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, batch_bytes: int = 64 << 30) -> DataFrame:
     """Read a table as a stream that takes up new Parquet files, about `batch_bytes` of them at a time."""
     # The file source accepts only folders and patterns; as a pattern, the name matches a lone file too.

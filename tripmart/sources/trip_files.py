@@ -5,6 +5,7 @@ is skipped whole and reported; a line with the wrong number of fields is ragged
 """
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,12 @@ def _without_globs(locations: list[str]) -> list[str]:
 
 def raw_trips(lines: DataFrame) -> DataFrame:
     """The rows of `read_lines` as staged trips: missing values are null, all other text stays exactly."""
-    fields = (present(F.col(name)).alias(name) for name in TRIP_FIELDS)
-    return lines.where("is_row").select(*fields, "source_file", "batch_year")
+    return lines.where("is_row").select(*_present_fields(), "source_file", "batch_year")
+
+
+@cache
+def _present_fields() -> tuple[Column, ...]:
+    return tuple(present(F.col(name)).alias(name) for name in TRIP_FIELDS)
 
 
 def file_report(lines: DataFrame, *measures: Column, by: tuple[str, ...] = ()) -> DataFrame:

@@ -29,7 +29,8 @@ class FileIngest(FeedJob):
         super().__init__(spark, folder, rules)
         self.years = list(years)
         self.daily = MartStore(spark, folder, "parquet").table("trips_daily")
-        self.file_report = Table(spark, f"{folder}/file_report", f"{FILE_REPORT}, batch_id bigint", "parquet", "batch_id")
+        report_columns = f"{FILE_REPORT}, batch_id bigint"
+        self.file_report = Table(spark, f"{folder}/file_report", report_columns, partition_by="batch_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return select_trip_files(feed, self.years)

@@ -1,8 +1,5 @@
 """Spells of nearly continuous use of each bike."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +51,12 @@ class BikeSessions(UniqueTrips):
         spans = rides.groupBy("month").agg(*reach).drop("month").collect()
         if not spans:
             return []
-        earliest = min(first for first, _ in spans)
-        overlaps = ((F.col("ends") >= first) & (F.col("begins") <= last) for first, last in spans)
-        in_reach = self.sessions.read().where(F.col("end_month") >= _month(F.lit(earliest)))
-        in_reach = in_reach.where(reduce(operator.or_, overlaps))
+        firsts, lasts = (list(bounds) for bounds in zip(*spans))
+        overlaps = F.zip_with(
+            F.lit(firsts), F.lit(lasts), lambda first, last: (F.col("ends") >= first) & (F.col("begins") <= last)
+        )
+        recent = self.sessions.read().where(F.col("end_month") >= _month(F.lit(min(firsts))))
+        in_reach = recent.where(F.array_contains(overlaps, True))
         return touched_partitions(self.sessions, in_reach.select("end_month").union(rides.select("end_month")))
 
     def result(self) -> DataFrame:
