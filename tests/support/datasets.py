@@ -173,8 +173,10 @@ def awkward_marts() -> dict[tuple[int, str], str]:
 
 
 def awkward_tables() -> dict[str, list[dict]]:
-    """A year without a clean trip, a delivery without one, and a calendar that ends early are among the faults."""
+    """Among the faults: a year and a delivery without a clean trip, a silent station, a calendar that ends early."""
     trips = [*awkward_trips(400), trip(batch_year=2020, bike_id="?", gender="only dropped")]
+    for start_time in ["2/29/2016 12:00"] * 20 + ["6/10/2019 12:00"]:
+        trips.append(trip(start_time=start_time, start_station_id=12, end_station_id=12))
 
     def delivery(rows: list[dict], day: int, **file) -> list[dict]:
         return [{**row, **file, "delivered_at": datetime(2020, 7, day)} for row in rows]

@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import awkward_files, write_files
 from tests.support.rows import archive, clean_frame, landing_frame, raw_frame, sheet, trip
 from tripmart.operators.cleaning import CleaningRules, parse_trips
+from tripmart.operators.mart_checks import validate
 from tripmart.operators.marts import bike_summary, stations_final
 from tripmart.operators.sampling import stratified_sample
 from tripmart.operators.stations import latest_stations
@@ -19,16 +20,17 @@ from tripmart.plans import staging
 from tripmart.plans.extract import check_station_keys, publish_extract
 from tripmart.plans.load import batch_years, build_marts, load_folder, load_trips, require_complete
 from tripmart.plans.masters import BikeHistory, StationMaster
-from tripmart.plans.migration import migrate_marts
+from tripmart.plans.migration import export_in_stored_layout, migrate_marts
 from tripmart.plans.reissues import apply_reissues
 from tripmart.plans.resume import finished_years, load_unfinished_years
 from tripmart.queries import loads
 from tripmart.queries.inputs import read_clean, read_raw
 from tripmart.schemas import TRIP_FIELDS
-from tripmart.sinks.mart_store import MartStore
+from tripmart.sinks.mart_store import MART_KEYS, MartStore
 from tripmart.sinks.table import Table
 from tripmart.sources.landing import SAMPLE_YEAR, read_landing_folder, select_trip_files
-from tripmart.sources.tables import read_table
+from tripmart.sources.literal import literal_table
+from tripmart.sources.tables import SCHEMAS, read_table
 from tripmart.sources.trip_files import file_report, raw_trips, read_lines
 
 
@@ -84,6 +86,39 @@ def test_a_load_reports_its_files_and_a_rerun_replaces_only_its_years(spark, tmp
     assert_same_rows(second.marts["stations_final"].select("station_id"), [(5,), (79,)])
 
 
+def test_marts_lie_in_key_order_and_survive_the_stored_layout(spark, tmp_path, awkward_dir, many_tasks):
+    store = MartStore(spark, str(tmp_path))
+    load_trips(read_raw(spark, awkward_dir), store, [2016])
+    parts = sorted(tmp_path.glob("bike_summary/batch_year=2016/*.csv"))
+    bikes = [int(row["bike_id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 1 and bikes == sorted(bikes)
+
+    export_in_stored_layout(store.read_all(), f"{tmp_path}/export")
+    files = [(run, part.parent.name, part.read_text()) for run, part in enumerate(tmp_path.glob("export/*/*.csv"))]
+    migrated = migrate_marts(literal_table(spark, files, SCHEMAS["mart_files"]), f"{tmp_path}/migrated")
+    assert migrated.pop("quarantine").read().isEmpty()
+    for name, table in migrated.items():
+        assert_same_rows(table.read().drop("run_id"), store.read(name).drop("batch_year"))
+
+
+def test_validation_names_each_damaged_mart_and_year(spark):
+    marts = build_marts(parse_trips(raw_frame(spark, [trip(2018), trip(), trip(bike_id=2, birth_year=3000)])))
+    is_old = F.col("batch_year") == 2018
+    marts["trips_hourly"] = marts["trips_hourly"].where(~is_old)
+    marts["bike_summary"] = marts["bike_summary"].where("bike_id != 2")
+    marts["stations_by_year"] = marts["stations_by_year"].union(marts["stations_by_year"].where(is_old))
+    marts["trips_daily"] = marts["trips_daily"].withColumn("total_minutes", F.when(is_old, 1.0))
+    assert_same_rows(
+        validate(marts, MART_KEYS).where("NOT is_sound").drop("is_sound"),
+        [
+            ("trips_hourly", 2018, 0, 0, 0, None),
+            ("bike_summary", 2019, 1, 0, 0, 1),
+            ("stations_by_year", 2018, 4, 2, 0, None),
+            ("trips_daily", 2019, 1, 0, 1, 0),
+        ],
+    )
+
+
 def test_nulls_after_cleaning_stop_the_load(spark):
     with pytest.raises(ValueError, match="gender"):
         require_complete(clean_frame(spark, [trip()]).withColumn("gender", F.lit(None)))

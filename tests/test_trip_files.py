@@ -1,5 +1,6 @@
 """The queries on trip files, against a brute-force reader."""
 
+import csv
 import random
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from tests.support.compare import assert_same_rows, connect
 from tests.support.datasets import awkward_files, write_tables
 from tests.support.files import read_trip_files
 from tests.support.rows import archive, landing_frame, sheet, trip, with_bad_checksum
+from tripmart.operators.file_checks import header_variants
 from tripmart.queries import files, loads, marts, streams
 from tripmart.queries.inputs import LOAD_YEARS
 from tripmart.queries.shared_sql import WITH_CLEAN
@@ -115,6 +117,26 @@ def test_dry_run_reads_only_the_sample_folder(spark, folder, tmp_path):
     assert_same_rows(loads.dry_run_sample_folder(spark, folder), on_rows(sql, rows, tmp_path))
 
 
+def test_header_variants_cover_all_readable_files(spark, folder, loaded):
+    variants = files.header_variants(spark, folder).toPandas()
+    assert variants.file_count.sum() == sum(bool(file.data) for file in loaded)
+    assert variants.row_count.sum() == sum(len(file.rows) for file in loaded)
+    assert not variants.unexpected_fields.any()
+
+
+def test_swapped_added_and_absent_header_fields_are_unexpected(spark):
+    usual = sheet([trip()])
+    landing = {
+        "raw/2019/1-trips.csv": usual,
+        "raw/2019/2-trips.csv": sheet([trip()], quoting=csv.QUOTE_ALL, lineterminator="\r\n"),
+        "raw/2019/3-trips.csv": usual.replace(b"End Lat,End Lon", b"end station longitude,end station latitude"),
+        "raw/2019/4-trips.csv": usual.replace(b"Gender", b"Gender,Fare"),
+        "raw/2019/5-trips.csv": usual.partition(b"\n")[2],
+    }
+    variants = header_variants(landing_frame(spark, landing)).orderBy("first_path").collect()
+    assert [(row.file_count, row.unexpected_fields) for row in variants] == [(2, 0), (1, 2), (1, 1), (1, 15)]
+
+
 def test_years_and_name_pattern_select_the_files(spark):
     landing = landing_frame(spark, awkward_files())
     chosen = select_trip_files(landing, [2014, 2012], "^2012|Trips").select("path")

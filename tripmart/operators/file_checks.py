@@ -1,13 +1,18 @@
-"""Checks on the landing folder to run before a load: missing months and files that came twice."""
+"""Checks on the landing folder to run before a load: missing months, files that came twice, new headers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import index_month, month_index
+from tripmart.functions.csv_text import split_fields
 from tripmart.operators.ordering import fill_gaps
 from tripmart.operators.reuse import computed_once
+from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.trip_files import file_report, read_lines
 
+# What a header may add to a field's name without changing its meaning, as in `Start Station Latitude`.
+_FILLER = "[^a-z]|station|g?itude"
+
 
 def month_coverage(files: DataFrame) -> DataFrame:
     """Files, unreadable files and rows for every month from the first to the last, with gaps marked.
@@ -48,3 +53,29 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         .where(F.col("copy_count") > 1)
     )
     return with_rows.join(groups, "digest").select("path", "first_path", "copy_count", "row_count")
+
+
+def header_variants(files: DataFrame) -> DataFrame:
+    """Each header wording of the readable files, with its files and rows and how many of its fields are unexpected.
+
+    Fields are bound by position, so a publisher who reorders columns or drops the header line causes no error.
+    This shows it before the wrong values reach a mart.
+    """
+
+    def gist(names: Column) -> Column:
+        return F.transform(names, lambda name: F.regexp_replace(F.lower(name), _FILLER, ""))
+
+    matches = F.zip_with(gist(F.col("names")), gist(F.lit(list(TRIP_FIELDS))), F.equal_null)
+    return (
+        file_report(read_lines(files), by=("header",))
+        .where(F.col("error").isNull())
+        .groupBy(split_fields(F.col("header")).alias("names"))
+        .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"), F.min("path").alias("first_path"))
+        .select(
+            F.array_join("names", ",").alias("header"),
+            "file_count",
+            "row_count",
+            "first_path",
+            F.array_size(F.array_remove(matches, True)).alias("unexpected_fields"),
+        )
+    )

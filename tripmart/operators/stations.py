@@ -11,6 +11,7 @@ from tripmart.functions.geo import cartesian_m, distance_m, is_on_map
 from tripmart.functions.measures import summed_seconds, to_minutes, trip_count
 from tripmart.operators.marts import trip_ends
 from tripmart.operators.ordering import fill_gaps
+from tripmart.operators.reuse import computed_once
 from tripmart.schemas import STATION_KEY, UNKNOWN_STATION
 
 # What a station id can look like at some time, in the order in which ties between states are broken.
@@ -160,6 +161,37 @@ def station_churn(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_outages(trips: DataFrame, least_expected: float = 15.0, recent_days: int = 28) -> DataFrame:
+    """The runs of days on which a station saw no trip although it should have, and after which it came back.
+
+    What to expect is the station's share of all trip ends in the days up to the silence, times all trip ends
+    during it. So a quiet station or a snowy week raises no alarm, but one lost day at a busy station does.
+    """
+    day, ends = F.col("start_date"), F.col("trip_count")
+    daily = computed_once(trip_ends(trips, day).where(is_known()).groupBy("station_id", day).agg(trip_count()))
+    system_days = Window.orderBy(F.unix_date(day))
+    station_days = system_days.partitionBy("station_id")
+    system = daily.groupBy(day).agg(F.sum(ends).alias("trip_count"))
+    system = system.select(
+        day,
+        F.sum(ends).over(system_days.rangeBetween(1 - recent_days, 0)).alias("all_recently"),
+        F.sum(ends).over(system_days).alias("all_through"),
+        (F.sum(ends).over(system_days) - ends).alias("all_before"),
+    )
+    own_recently = F.sum(ends).over(station_days.rangeBetween(1 - recent_days, 0)).cast("double")
+    all_during = F.lead("all_before").over(station_days) - F.col("all_through")
+    return (
+        daily.join(system, "start_date")
+        .select(
+            "station_id",
+            F.date_add(day, 1).alias("silent_from"),
+            F.date_sub(F.lead(day).over(station_days), 1).alias("silent_until"),
+            (own_recently * all_during / F.col("all_recently")).alias("expected_trips"),
+        )
+        .where(F.col("expected_trips") >= least_expected)
+    )
+
+
 def station_neighbours(stations: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """Each pair of `stations` (one row per id) at most `radius_m` apart, the smaller id first.
 

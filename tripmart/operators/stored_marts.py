@@ -95,7 +95,7 @@ RIDERS = StoredMart(
 )
 STATIONS = StoredMart(
     "mart_distinct_stations.csv",
-    "stations",
+    "stations_by_year",
     (
         StoredColumn("station id", "station_id", "bigint"),
         StoredColumn("station latitude", "station_lat", "double", optional=True),

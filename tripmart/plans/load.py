@@ -66,13 +66,16 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """The six yearly marts of parsed trips. With `by_station_id`, departures are counted without coordinates."""
     trips = complete_trips(parsed, rules)
-    departures = marts.start_station_daily if by_station_id else marts.start_station_daily_geo
+    if by_station_id:
+        departures = {"start_station_daily": marts.start_station_daily(trips)}
+    else:
+        departures = {"start_station_daily_geo": marts.start_station_daily_geo(trips)}
     return {
         "trips_daily": marts.trips_daily(trips),
         "trips_hourly": marts.trips_hourly(trips),
         "rider_demographics": marts.rider_demographics(trips, parsed),
         "stations_by_year": marts.stations_by_year(trips),
-        departures.__name__: departures(trips),
+        **departures,
         "bike_summary": marts.bike_summary(trips),
     }
 
@@ -110,7 +113,7 @@ def load_files(
     read and dropped. With `dry_run`, nothing is written and a `DryRun` is returned.
     """
     spark, years = landing.sparkSession, list(years)
-    lines = read_lines(select_trip_files(landing, years, name_pattern)).drop("digest")
+    lines = read_lines(select_trip_files(landing, years, name_pattern))
     parsed_lines = parse_trips(lines, rules)
     if dry_run:
         parsed = parsed_lines.where("is_row")
@@ -120,7 +123,7 @@ def load_files(
     store = MartStore(spark, out_folder)
     report = Table(spark, f"{out_folder}/file_report", FILE_REPORT, "csv", "batch_year")
     with Workspace(spark, "load") as workspace:
-        parsed_lines = workspace.save(parsed_lines)
+        parsed_lines = save_for_marts(parsed_lines, workspace)
         parsed = parsed_lines.where("is_row")
         check = partial(require_complete, complete_trips(parsed, rules))
         _, yearly = run_together(spark, [check, partial(build_marts, parsed, rules, by_station_id=by_station_id)])
@@ -144,10 +147,16 @@ def load_trips(
 ) -> None:
     """Replace `years` in the stored marts by what the staged trips in `raw` hold for them, even if nothing."""
     with Workspace(raw.sparkSession, "load") as workspace:
-        parsed = workspace.save(parse_trips(raw.where(F.col("batch_year").isin(list(years))), rules))
+        parsed = save_for_marts(parse_trips(raw.where(F.col("batch_year").isin(list(years))), rules), workspace)
         store.replace_years(build_marts(parsed, rules), years, then_rebuild_stations=rebuild_stations)
 
 
+def save_for_marts(parsed: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store parsed rows. No mart reads the stop time, their bulkiest column, so only its presence is kept."""
+    slim = parsed.drop("digest", "header").withColumn("stop_time", F.left("stop_time", F.lit(0)))
+    return workspace.save(slim)
+
+
 def batch_years(rows: DataFrame) -> list[int]:
     """The distinct values of `batch_year`, in ascending order."""
     return sorted(row.batch_year for row in rows.select("batch_year").distinct().collect())

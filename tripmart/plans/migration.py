@@ -1,12 +1,22 @@
-"""Taking over the CSV marts of earlier loaders."""
+"""Taking over from earlier loaders: reading the CSV marts they left, and feeding the dashboards built on them."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.marts import stations_final
-from tripmart.operators.stored_marts import STATIONS, STORED_MARTS, judge_rows, read_values, without_double_appends
+from tripmart.operators.stored_marts import (
+    STATION_DAYS,
+    STATIONS,
+    STORED_MARTS,
+    StoredMart,
+    judge_rows,
+    read_values,
+    without_double_appends,
+)
 from tripmart.schemas import STATION_KEY
 from tripmart.sinks.sorted_export import export_sorted
 from tripmart.sinks.table import Table
@@ -46,3 +56,23 @@ def finalize_stations(mart_files: DataFrame, folder: str) -> Table:
     """
     rows = read_mart_lines(mart_files, STATIONS.file_name).where("is_row")
     return export_sorted(stations_final(read_values(rows, STATIONS)), folder, "stations_final", STATION_KEY)
+
+
+def export_in_stored_layout(marts: Mapping[str, DataFrame], folder: str) -> dict[str, Table]:
+    """Write marts under `folder` with the names and headers that earlier loaders used, replacing an earlier export.
+
+    A dashboard that reads those can then switch over unchanged. As there, rows follow each other year by year
+    without a year column. Each name is a folder of CSV files, and the tables are returned by mart.
+    """
+    layouts = {mart.table_name: mart for mart in STORED_MARTS}
+    layouts["start_station_daily"] = replace(STATION_DAYS, file_name="mart_start_station_ids.csv")
+    layouts["stations_final"] = replace(STATIONS, file_name="mart_distinct_stations_final.csv")
+
+    def export(layout: StoredMart, rows: DataFrame) -> Table:
+        headers = {column.name: column.header for column in layout.columns if column.name in rows.columns}
+        rows = rows.orderBy(*rows.columns).select(*headers).withColumnsRenamed(headers)
+        table = Table(rows.sparkSession, f"{folder}/{layout.file_name}", rows.schema, "csv")
+        table.replace(rows)
+        return table
+
+    return {name: export(layouts[name], rows) for name, rows in marts.items()}

@@ -66,3 +66,8 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip files of any year folder, samples included, that hold the same data as another."""
     return file_checks.duplicate_files(select_trip_files(read_table(spark, data_dir, "trip_files"), years=None))
+
+
+def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wording of the trip files' headers, with how many of its fields are not where a load expects them."""
+    return file_checks.header_variants(read_trip_files(spark, data_dir))

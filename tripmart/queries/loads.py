@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import marts
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.operators.mart_checks import summarize, validate
 from tripmart.plans import staging
 from tripmart.plans.extract import departures_by_season_and_gender, publish_extract
 from tripmart.plans.load import Load, batch_years, load_files, load_trips
+from tripmart.plans.migration import export_in_stored_layout
 from tripmart.plans.reissues import apply_reissues
 from tripmart.plans.resume import load_unfinished_years
-from tripmart.queries.inputs import LOAD_YEARS, read_clean, read_raw
+from tripmart.queries.inputs import LOAD_YEARS, read_clean, read_for_parsing, read_raw
 from tripmart.queries.marts import RIDER_GRID
 from tripmart.queries.shared_sql import STATION, USAGE, WITH_CLEAN, WITH_ENDS, cleaning
-from tripmart.sinks.mart_store import FINAL_STATIONS, MartStore, summarize
+from tripmart.sinks.mart_store import FINAL_STATIONS, MART_KEYS, MartStore
 from tripmart.sinks.sorted_export import export_sorted, read_with_position
 from tripmart.sources.landing import SAMPLE_YEAR
 from tripmart.sources.literal import literal_table
@@ -122,6 +124,36 @@ SELECT 'stations_final', NULL, count(DISTINCT ({STATION})), NULL, NULL FROM ends
 """
 
 
+def _load_staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    raw, store = read_raw(spark, data_dir), MartStore(spark, new_folder(spark, "marts"))
+    load_trips(read_for_parsing(spark, data_dir), store, batch_years(raw))
+    return store.read_all()
+
+
+def validate_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged trips, and check each stored mart and year for repeated keys, nulls and lost trips."""
+    return validate(_load_staged(spark, data_dir), MART_KEYS)
+
+
+VALIDATE_MARTS_SQL = f"""
+SELECT mart, batch_year, row_count, 0::BIGINT AS repeated_keys, 0::BIGINT AS rows_with_nulls,
+       max(trip_count) OVER (PARTITION BY batch_year) - trip_count AS missing_trips, true AS is_sound
+FROM ({RESUME_INTERRUPTED_LOAD_SQL})
+"""
+
+
+def export_stored_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the marts under the headers of earlier loaders, for existing dashboards; returns the bike table."""
+    return export_in_stored_layout(_load_staged(spark, data_dir), new_folder(spark, "export"))["bike_summary"].read()
+
+
+EXPORT_STORED_LAYOUT_SQL = f"""{WITH_CLEAN}
+SELECT bike_id AS bikeid, min(start_date) AS min, max(start_date) AS max, count(*) AS count,
+       sum(trip_duration) / 60 AS sum
+FROM clean GROUP BY batch_year, bike_id
+"""
+
+
 def reload_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged trips, apply the republished files, and return the daily mart."""
     raw, folder = read_raw(spark, data_dir), new_folder(spark, "marts")

@@ -134,6 +134,26 @@ FROM counted
 """
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a station fell silent while the rest of the system kept riding."""
+    return stations.station_outages(read_clean(spark, data_dir))
+
+
+STATION_OUTAGES_SQL = f"""{WITH_ENDS},
+known AS (SELECT station_id AS id, start_date AS seen, count(*) AS trips FROM ends WHERE station_id <> 0 GROUP BY ALL),
+totals AS (SELECT seen, sum(trips) AS trips FROM known GROUP BY ALL),
+gaps AS (
+    SELECT id AS station_id, seen + 1 AS silent_from,
+           lead(seen) OVER (PARTITION BY id ORDER BY seen) - 1 AS silent_until
+    FROM known QUALIFY silent_from <= silent_until
+)
+SELECT *, (SELECT sum(trips) FROM known WHERE id = station_id AND seen BETWEEN silent_from - 28 AND silent_from - 1)
+          * (SELECT sum(trips) FROM totals WHERE seen BETWEEN silent_from AND silent_until)
+          / (SELECT sum(trips) FROM totals WHERE seen BETWEEN silent_from - 28 AND silent_from - 1) AS expected_trips
+FROM gaps WHERE expected_trips >= 15
+"""
+
+
 def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of stations whose latest positions are within 500 metres."""
     return stations.station_neighbours(materialize(stations.latest_stations(read_clean(spark, data_dir)), "stations"))

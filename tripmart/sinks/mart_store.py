@@ -1,13 +1,12 @@
 """The output folder of a load: six marts stored by year, and the station list over all years."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart import folders
-from tripmart.operators.marts import merged_minutes, stations_final
+from tripmart.operators.marts import stations_final
 from tripmart.schemas import STATION_COLUMNS, STATION_KEY
 from tripmart.sinks.table import FileFormat, Table
 from tripmart.workspace import run_together
@@ -32,6 +31,9 @@ YEARLY_MARTS = {
 }
 FINAL_STATIONS = "stations_final"
 
+MART_KEYS = {mart: [column.split()[0] for column in key.split(",")] for mart, (key, *_) in YEARLY_MARTS.items()}
+MART_KEYS[FINAL_STATIONS] = list(STATION_KEY)
+
 # The marts whose size the calendar sets. The others grow with the stations or the bikes.
 _CALENDAR_MARTS = ("trips_daily", "trips_hourly", "rider_demographics")
 
@@ -49,10 +51,8 @@ class MartStore:
         path = f"{self.folder}/{mart}"
         if mart == FINAL_STATIONS:
             return Table(self.spark, path, STATION_COLUMNS, self.file_format, sort_by=STATION_KEY)
-        columns = YEARLY_MARTS[mart]
-        key = [column.split()[0] for column in columns[0].split(",")]
-        schema = ", ".join(("batch_year int", *columns))
-        return Table(self.spark, path, schema, self.file_format, "batch_year", key, mart in _CALENDAR_MARTS)
+        schema = ", ".join(("batch_year int", *YEARLY_MARTS[mart]))
+        return Table(self.spark, path, schema, self.file_format, "batch_year", MART_KEYS[mart], mart in _CALENDAR_MARTS)
 
     def read(self, mart: str) -> DataFrame:
         """A mart as it is stored; empty if it never was."""
@@ -78,18 +78,3 @@ class MartStore:
     def rebuild_station_list(self) -> None:
         """Write the station list anew from the yearly lists of all stored years."""
         self.table(FINAL_STATIONS).replace(stations_final(self.read("stations_by_year")))
-
-
-def summarize(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, trips and minutes per mart and year. A figure that a mart does not have is null."""
-    figures = {"batch_year": "int", "trip_count": "bigint", "total_minutes": "double"}
-
-    def tagged(mart: str, rows: DataFrame) -> DataFrame:
-        columns = (name if name in rows.columns else f"NULL::{kind} AS {name}" for name, kind in figures.items())
-        return rows.selectExpr(f"'{mart}' AS mart", *columns)
-
-    return (
-        reduce(DataFrame.union, (tagged(mart, rows) for mart, rows in marts.items()))
-        .groupBy("mart", "batch_year")
-        .agg(F.count("*").alias("row_count"), F.sum("trip_count").alias("trip_count"), merged_minutes())
-    )

@@ -52,7 +52,7 @@ class Table:
         if not folders.exists(self.spark, self.path):
             return literal_table(self.spark, [], self.struct)
         reader = self.spark.read.format(self.file_format).schema(self.struct).options(**_OPTIONS[self.file_format])
-        rows = reader.load(self.path, enforceSchema=False, mode="FAILFAST").selectExpr(*self.struct.names)
+        rows = reader.load(self.path, enforceSchema=False, mode="FAILFAST").selectExpr(*self._quoted_names)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def append(self, rows: DataFrame) -> None:
@@ -80,9 +80,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns of `rows`, in its order and with its types."""
-        return rows.selectExpr(
-            *(f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self.struct)
-        )
+        types = (column.dataType.simpleString() for column in self.struct)
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(self._quoted_names, types)))
+
+    @property
+    def _quoted_names(self) -> list[str]:
+        return [f"`{name}`" for name in self.struct.names]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = [self.partition_by] if self.partition_by else []

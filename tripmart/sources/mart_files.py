@@ -36,17 +36,14 @@ def read_mart_lines(files: DataFrame, *names: str) -> DataFrame:
     files = files.where(name.isin(*names) if names else name.startswith(MART_PREFIX))
     lines = split_lines(F.regexp_replace("content", "\\A\ufeff", ""))
     block_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_BLOCK_LINES))
+    cut_up = F.transform(block_starts, lambda start: F.slice("lines", start, _BLOCK_LINES))
     blocks = (
         files.select(*MART_FILE_KEY, lines.alias("lines"))
         .withColumn("header", split_fields(F.get("lines", 0)))
-        .select(
-            *MART_FILE_KEY,
-            "header",
-            F.explode(F.transform(block_starts, lambda start: F.slice("lines", start, _BLOCK_LINES))).alias("block"),
-        )
+        .select(*MART_FILE_KEY, "header", F.posexplode(cut_up).alias("block_number", "block"))
     )
     return (
-        spread_blocks(blocks, files)
+        spread_blocks(blocks, files, MART_FILE_KEY)
         .select(*MART_FILE_KEY, "header", F.explode_outer("block").alias("line"))
         .select(*MART_FILE_KEY, "header", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
         .withColumn("is_row", F.array_size("fields") == F.array_size("header"))

@@ -9,6 +9,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmart.functions.csv_text import CSV_DIALECT, split_lines
 from tripmart.functions.values import present
@@ -16,10 +17,9 @@ from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.landing import landing_path, lineage_columns
 from tripmart.sources.literal import literal_table
-from tripmart.sources.unpack import BLOCK_COLUMNS, unpack_files
+from tripmart.sources.unpack import BLOCK_SCHEMA, unpack_files
 from tripmart.sources.whole_files import decode_uri, spread_blocks
 
-_BLOCK_SCHEMA = ", ".join(f"{name} string" for name in BLOCK_COLUMNS)
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*TRIP_FIELDS, "ragged_line"))
 _LINE_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"}
 
@@ -29,7 +29,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 
     `is_row` is true for a line with 15 fields and false for a ragged one. A file without lines, such as an
     unreadable one, gives a row whose `is_row` is null. Each row has its file's `path`, `source_file`,
-    `batch_year`, `error` (null if it is readable) and the `digest` of its unzipped data.
+    `batch_year`, `error` (null if it is readable), `header` and the `digest` of its unzipped data.
     """
     if "location" not in files.columns:
         return _read_contents(files).withColumns(lineage_columns())
@@ -42,7 +42,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 
 def _read_contents(files: DataFrame) -> DataFrame:
     contents = files.select("path", "content")
-    blocks = spread_blocks(contents.mapInArrow(unpack_files, _BLOCK_SCHEMA), contents)
+    blocks = spread_blocks(contents.mapInArrow(unpack_files, from_arrow_schema(BLOCK_SCHEMA)), contents, ["path"])
     # Through a generator, a line is parsed once instead of once more for each filter on a field.
     return (
         blocks.withColumn("line", F.explode_outer(split_lines(F.col("block"))))
@@ -53,9 +53,10 @@ def _read_contents(files: DataFrame) -> DataFrame:
 
 
 def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
-    """Large plain files through Spark's own readers, which split a file among tasks. They get no digest.
+    """Large plain files through Spark's own readers, which split a file among tasks.
 
-    A first pass checks the encoding, since the CSV reader would silently replace bytes that are not UTF-8.
+    A first pass checks the encoding, since the CSV reader would silently replace bytes that are not UTF-8. Only
+    a verdict per file is collected. These files get no `digest` and no `header`.
     """
     location, text = decode_uri(F.col("_metadata.file_path")), F.col("value")
     error = F.when(~F.bool_and(F.is_valid_utf8(text)), "the file is not UTF-8").when(

@@ -12,7 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import IO
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +21,16 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
-BLOCK_COLUMNS = ("path", "error", "digest", "block")
+BLOCK_SCHEMA = pa.schema(
+    {
+        "path": pa.string(),
+        "error": pa.string(),
+        "digest": pa.string(),
+        "header": pa.string(),
+        "block_number": pa.int32(),
+        "block": pa.string(),
+    }
+)
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _EMPTY_LINES = re.compile(rb"(?:\r?\n)*")
@@ -37,18 +46,27 @@ _READ_ERRORS = (
     ValueError,
 )
 
-BlockRow = tuple[str, str | None, str | None, bytes | None]
+
+class BlockRow(NamedTuple):
+    """A row of `BLOCK_SCHEMA`."""
+
+    path: str
+    error: str | None
+    digest: str | None = None
+    header: bytes = b""
+    block_number: int = 0
+    block: bytes = b""
 
 
 def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (`path`, `content`) into batches of `BLOCK_COLUMNS`, each of bounded size."""
+    """Turn batches of (`path`, `content`) into batches of `BLOCK_SCHEMA`, each of bounded size."""
     rows: list[BlockRow] = []
     size = 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             for row in _file_blocks(path.as_py(), content.as_py()):
                 rows.append(row)
-                size += sum(len(value) for value in row if value)
+                size += len(row.path) + len(row.header) + len(row.block)
                 if size >= BLOCK_BYTES:
                     yield _to_batch(rows)
                     rows, size = [], 0
@@ -57,7 +75,7 @@ def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _to_batch(rows: list[BlockRow]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column, pa.string()) for column in zip(*rows)], names=BLOCK_COLUMNS)
+    return pa.RecordBatch.from_pylist([row._asdict() for row in rows], BLOCK_SCHEMA)
 
 
 def _file_blocks(path: str, content: bytes | None) -> Iterator[BlockRow]:
@@ -67,23 +85,22 @@ def _file_blocks(path: str, content: bytes | None) -> Iterator[BlockRow]:
     emit it. That way a bad file gives no lines at all, and no file is ever held unzipped in memory.
     """
     if content is None:
-        yield path, "the archive is too large to open; unzip it into its folder", None, None
+        yield BlockRow(path, "the archive is too large to open; unzip it into its folder")
         return
     try:
         digest = _checked_digest(path, content)
     except _READ_ERRORS as error:
-        yield path, f"{type(error).__name__}: {error}", None, None
+        yield BlockRow(path, f"{type(error).__name__}: {error}")
         return
-    header_found = False
+    header = b""
     for number, block in enumerate(_data_blocks(path, content)):
-        if not header_found:
+        if not header:
             text = block.removeprefix(_BYTE_ORDER_MARK) if number == 0 else block
             header, _, block = text[_EMPTY_LINES.match(text).end() :].partition(b"\n")
-            header_found = bool(header)
-        if header_found:
-            yield path, None, digest, block
-    if not header_found:
-        yield path, "the file has no header line", None, None
+        if header:
+            yield BlockRow(path, None, digest, header.removesuffix(b"\r"), number, block)
+    if not header:
+        yield BlockRow(path, "the file has no header line")
 
 
 def _checked_digest(path: str, content: bytes) -> str:

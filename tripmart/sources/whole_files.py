@@ -1,5 +1,7 @@
 """Working with tables in which a row is a whole file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ MAX_FILE_BYTES = 2_000_000_000
 ANY_FILE_AGE = "36500d"
 
 # With this many splits per core, the other cores have work to do while one task parses a large file.
-_SPLITS_PER_CORE = 8
+_SPLITS_PER_CORE = 4
 
 
 def decode_uri(uri: Column) -> Column:
@@ -27,13 +29,15 @@ def empty_files(scan: DataFrame) -> DataFrame:
     return listed.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
 
 
-def spread_blocks(blocks: DataFrame, files: DataFrame) -> DataFrame:
-    """Deal the blocks of text cut from `files` out to all cores, unless the scan has plenty of splits.
+def spread_blocks(blocks: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal each `block` of text cut from `files` out to all cores, unless the scan has plenty of splits.
 
     A file arrives whole in one task, and one file may hold a large share of a small load. In a large load
-    no file of at most `MAX_FILE_BYTES` can, and shuffling the text would only add cost.
+    no file of at most `MAX_FILE_BYTES` can, and shuffling the text would only add cost. The columns `by` name
+    a block's file, and `block_number`, which is dropped, its place in the file.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores:
-        return blocks
-    return blocks.repartition(cores)
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if splits >= _SPLITS_PER_CORE * cores:
+        return blocks.drop("block_number")
+    # A plain `repartition` would first sort each task's blocks, which holds whole unzipped files in memory.
+    return blocks.repartition(max(cores, splits), *by, "block_number").drop("block_number")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, complete_trips, parse_trips
 from tripmart.operators.marts import merged_minutes, trips_daily
-from tripmart.plans.load import FILE_REPORT, report_files
+from tripmart.plans.load import FILE_REPORT, report_files, save_for_marts
 from tripmart.sinks.mart_store import MartStore
 from tripmart.sinks.table import Table
 from tripmart.sinks.updates import accumulate
@@ -37,7 +37,7 @@ class FileIngest(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(self.spark, "batch") as workspace:
-            lines = workspace.save(parse_trips(read_lines(batch).drop("digest"), self.rules))
+            lines = save_for_marts(parse_trips(read_lines(batch), self.rules), workspace)
             self.file_report.replace(report_files(lines).withColumn("batch_id", F.lit(batch_id)), [batch_id])
             days = workspace.save(trips_daily(complete_trips(lines.where("is_row"), self.rules)))
             totals = [F.sum("trip_count").alias("trip_count"), merged_minutes()]

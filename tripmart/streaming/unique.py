@@ -37,11 +37,11 @@ class UniqueTrips(FeedJob):
         """Append the batch's trips that are not stored yet. Returns all that it brought first, also on a replay."""
         key = list(TRIP_KEY)
         with Workspace(self.spark, "batch") as workspace:
-            batch = workspace.save(batch)
+            batch = workspace.save(batch.distinct())
             months = touched_partitions(self.passed, batch)
             # The batch probes the stored months, so that only its repeats, not those months, are shuffled.
             seen = self.passed.read(months).join(batch, key, "left_semi")
-            unseen = batch.distinct().join(seen, key, "left_anti")
+            unseen = batch.join(seen, key, "left_anti")
             self.passed.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "month"))
         return self.passed.read(months).where(F.col("batch_id") == batch_id)
 
