@@ -119,7 +119,7 @@ def awkward_files() -> dict[str, bytes]:
         "raw/2013/201311-trips.csv.zip": archive({"d/": b"", "d/a.csv": quoted, "m/._a.csv": b"\xff", "a.txt": b""}),
         "raw/2014/201401-trips.csv": b"\xef\xbb\xbf\r\n\n" + quoted,
         "raw/2014/east trips+1%.csv": sheets[2],
-        "raw/2014/201413-trips.csv": sheets[3],
+        "raw/2014/201413-trips.csv": sheets[3] + b"x," * 30_000,
         "raw/2014/201402-trips.zip": archive({"a.csv": sheets[2]})[:-30],
         "raw/2014/201403-trips.zip": with_bad_checksum(sheets[2]),
         "raw/2014/201404-trips.zip": archive({"a.csv": sheets[2], "b.csv": sheets[3]}),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import clean_frame, raw_frame, trip
-from tripmart.operators import marts, profiling
+from tripmart.operators import marts, profiling, rides
 from tripmart.operators.cleaning import CleaningRules, clean_trips, parse_trips, rejected_trips
 from tripmart.queries.marts import sort_stations
 
@@ -70,6 +70,12 @@ def test_absurd_durations_do_not_overflow_the_sum(spark):
     assert_same_rows(marts.trips_daily(trips), [(2019, DAY, 2, 2**64 / 60)])
 
 
+def test_an_absurd_duration_ends_with_the_calendar(spark):
+    trips = clean_frame(spark, [trip(trip_duration=2**63 - 1), trip(start_time="1/1/2200 0:00")])
+    overlaps = rides.overlapping_rides(rides.distinct_rides(trips))
+    assert_same_rows(overlaps.selectExpr("overlap_count", "string(busy_until)"), [(1, "9999-12-31 23:59:59")])
+
+
 def test_padded_and_unpadded_hours_are_one_hour(spark):
     trips = clean_frame(spark, [trip(start_time="6/1/2019 9:05"), trip(start_time="2019-06-01 09:59:59.9")])
     assert_same_rows(marts.trips_hourly(trips), [(2019, DAY, 9, 2, 23.0)])

@@ -18,6 +18,7 @@ from tripmart.queries import predictions
 from tripmart.queries.inputs import read_clean
 from tripmart.queries.predictions import FIRST_HELD_OUT_MONDAY, HELD_OUT_FROM
 from tripmart.queries.shared_sql import TRIP, WITH_CLEAN
+from tripmart.sources.literal import literal_table
 from tripmart.sources.tables import read_table
 
 LATER = f"start_date >= '{HELD_OUT_FROM}'"
@@ -97,6 +98,11 @@ def test_daily_forecast_beats_last_week_and_does_not_see_ahead(spark, data_dir,
     assert error == pytest.approx(np.mean([abs(actual - guess) for _, actual, guess in days]))
     assert error <= 0.85 * baseline
 
+    recent = [(day, count) for day, count, _ in days[-29:-1]] + [(days[-1][0], None)]
+    reloaded = DailyRidershipForecast(spark, str(tmp_path), read_table(spark, data_dir, "calendar_days"))
+    tomorrow = max(rows_of(reloaded.predict(literal_table(spark, recent, "start_date date, trip_count bigint"))))
+    assert tomorrow[2] == pytest.approx(days[-1][2])
+
     changed_from = date(2019, 6, 20)
     doubled = model.backtest(trips.union(trips.where(F.col("start_date") >= changed_from)), HELD_OUT_FROM)
     assert [day[2] for day in sorted(rows_of(doubled))[:20]] == pytest.approx([day[2] for day in days[:20]])

@@ -48,6 +48,14 @@ def test_previous_row_equals_lag(events, chunk_width):
     )
 
 
+def test_a_hot_key_is_shared_among_the_tasks(spark):
+    rows = spark.range(20_000).withColumn("key", F.lit(0))
+    totals = with_earlier_totals(rows, ["key"], ["id"], F.floor(F.col("id") / 50), sums={"before": F.lit(1)})
+    loads = totals.where("before = id").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(rows for _, rows in loads) == 20_000
+    assert max(rows for _, rows in loads) < 4_000
+
+
 @pytest.mark.parametrize("within", [[], ["key"], ["amount"]])
 def test_position_equals_row_number(events, within):
     expected = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("time")))

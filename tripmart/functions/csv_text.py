@@ -25,6 +25,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def count_fields(line: Column) -> Column:
+    """The number of fields in a line."""
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, _ENCLOSING_QUOTES, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

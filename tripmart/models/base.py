@@ -40,7 +40,7 @@ class Backtested(ABC):
         return self.predictions.read()
 
     def _no_predictions(self) -> DataFrame:
-        return literal_table(self.spark, [], self.prediction_columns)
+        return self._keep(literal_table(self.spark, [], self.prediction_columns))
 
     def _report(self, held_out: DataFrame, metric: str, model_score: Column, baseline_score: Column) -> None:
         """Store two aggregates over the held-out rows: the model's score, and that of a naive rule."""

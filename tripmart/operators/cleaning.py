@@ -101,10 +101,15 @@ def parse_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, keep_te
     return computed_once(typed, list(TYPED_NAMES.values())).withColumn("is_clean", is_clean)
 
 
+def with_derived_columns(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add each parsed row's file month, date, hour, minutes, age and age bracket."""
+    return parsed.withColumns(dict(_derived_columns(rules)))
+
+
 def complete_trips(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The clean rows of `parse_trips`, with their file month, date, hour, minutes, age and age bracket."""
+    """The clean rows of `parse_trips`, with the derived columns."""
     trips = parsed.where("is_clean").selectExpr(*TYPED_NAMES.values(), "source_file", "batch_year")
-    return trips.withColumns(dict(_derived_columns(rules)))
+    return with_derived_columns(trips, rules)
 
 
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,7 @@
 """Estimates from summaries of bounded size, for questions whose exact answer would shuffle every trip."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,11 @@ FLEET_SKETCHES = "start_station_id bigint, batch_year int, trip_count bigint, bi
 _REGISTER_BITS = 13
 
 # Quantile summaries are off by at most one row in this many.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
-# A frequent-items sketch of this many routes is off by less than 0.011% of all trips.
-_TRACKED_ROUTES = 24_576
-_ROUTE_SHARDS = 16
+# Spark aggregates up to 128 sketches per task without sorting its rows.
+_ROUTE_SHARDS = 100
 
 
 def fleet_sketches(trips: DataFrame) -> DataFrame:
@@ -47,15 +48,16 @@ def busy_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The routes that carry at least `min_share` of all trips, and perhaps some just below it.
 
     Routes are hashed into shards with one frequent-items sketch each, so no task merges them all. A sketch
-    never undercounts a route that it reports, so a route that reaches the share is never missed.
+    never undercounts a route that it reports. It overcounts by a few times its shard's light traffic divided by
+    its size, which comes to about a twentieth of `min_share`.
     """
     start, end = F.col("start_station_id"), F.col("end_station_id")
-    most_routes = min(int(1 / min_share) * 2, _TRACKED_ROUTES)
+    tracked = math.ceil(0.75 / min_share)
     shards = (
         between_known_stations(trips)
         .select(F.concat_ws(" ", start, end).alias("route"))
         .groupBy(F.pmod(F.xxhash64("route"), F.lit(_ROUTE_SHARDS)))
-        .agg(trip_count(), F.expr(f"approx_top_k(route, {most_routes}, {_TRACKED_ROUTES})").alias("routes"))
+        .agg(trip_count(), F.expr(f"approx_top_k(route, {tracked}, {tracked})").alias("routes"))
     )
     ends = F.split("item", " ").cast("array<bigint>")
     return (

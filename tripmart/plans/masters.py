@@ -20,6 +20,8 @@ STORED_YEAR = -(2**31)
 
 
 class _Master:
+    """A table with the columns `figures` per `key`, which the aggregates `totals` make from its yearly figures."""
+
     def __init__(self, spark: SparkSession, path: str, key: str, figures: str, totals: Sequence[Column]) -> None:
         self.table = Table(spark, path, f"{key} bigint, {figures}, years array<struct<batch_year int, {figures}>>")
         self._key = key
@@ -63,7 +65,7 @@ class BikeHistory(_Master):
         totals = (
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-            F.sum("trip_count").alias("trip_count"),
+            F.try_sum("trip_count").alias("trip_count"),
             F.sum("total_minutes").alias("total_minutes"),
         )
         figures = "first_date date, last_date date, trip_count bigint, total_minutes double"

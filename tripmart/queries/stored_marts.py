@@ -137,7 +137,7 @@ FROM stations
 def migrate_stored_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the stored marts into typed tables, and total the hourly one over all runs."""
     tables = migrate_marts(read_table(spark, data_dir, "mart_files"), new_folder(spark, "migrated"))
-    totals = (F.sum(name).alias(name) for name in ("trip_count", "total_minutes"))
+    totals = (F.try_sum(name).alias(name) for name in ("trip_count", "total_minutes"))
     return tables[stored_marts.HOURLY.table_name].read().groupBy("start_date", "start_hour").agg(*totals)
 
 

@@ -5,13 +5,14 @@ is skipped whole and reported; a line with the wrong number of fields is ragged
 """
 
 import re
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.functions.csv_text import CSV_DIALECT, split_lines
+from tripmart.functions.csv_text import CSV_DIALECT, count_fields, split_lines
 from tripmart.functions.values import present
 from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
@@ -23,6 +24,9 @@ from tripmart.sources.whole_files import decode_uri, spread_blocks
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*TRIP_FIELDS, "ragged_line"))
 _LINE_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"}
 
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+_PARSER_FIELD_LIMIT = 20_480
+
 
 def read_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header of each of the landed `files`.
@@ -43,11 +47,14 @@ def read_lines(files: DataFrame) -> DataFrame:
 def _read_contents(files: DataFrame) -> DataFrame:
     contents = files.select("path", "content")
     blocks = spread_blocks(contents.mapInArrow(unpack_files, from_arrow_schema(BLOCK_SCHEMA)), contents, ["path"])
+    line = F.col("line")
+    is_overlong = (F.octet_length(line) >= _PARSER_FIELD_LIMIT) & (count_fields(line) > len(TRIP_FIELDS))
+    fields = F.from_csv(F.when(is_overlong, "ragged").otherwise(line), _LINE_SCHEMA, _LINE_OPTIONS)
     # Through a generator, a line is parsed once instead of once more for each filter on a field.
     return (
         blocks.withColumn("line", F.explode_outer(split_lines(F.col("block"))))
-        .select("*", F.inline(F.array(F.from_csv("line", _LINE_SCHEMA, _LINE_OPTIONS))))
-        .withColumn("is_row", F.when(F.col("line").isNotNull(), F.col("ragged_line").isNull()))
+        .select("*", F.inline(F.array(fields)))
+        .withColumn("is_row", F.when(line.isNotNull(), F.col("ragged_line").isNull()))
         .drop("block", "line", "ragged_line")
     )
 
@@ -62,12 +69,13 @@ def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
     error = F.when(~F.bool_and(F.is_valid_utf8(text)), "the file is not UTF-8").when(
         F.bool_and(text == ""), "the file has no header line"
     )
-    verdicts = spark.read.text(_without_globs(locations)).groupBy(location).agg(error).collect()
-    lines = literal_table(spark, verdicts, "location string, error string").select(
-        landing_path(F.col("location")), "error"
-    )
-    if sound := [place for place, fault in verdicts if fault is None]:
-        reader = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS, header=True)
+    longest = F.max(F.octet_length(text))
+    verdicts = spark.read.text(_without_globs(locations)).groupBy(location).agg(error, longest).collect()
+    lines = literal_table(spark, verdicts, "location string, error string, longest int")
+    lines = lines.select(landing_path(F.col("location")), "error")
+    if sound := {place: length for place, fault, length in verdicts if fault is None}:
+        field_limit = max(_PARSER_FIELD_LIMIT, *sound.values()) + 1
+        reader = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS, header=True, maxColumns=field_limit)
         rows = reader.csv(_without_globs(sound)).select(
             landing_path(location), *TRIP_FIELDS, F.col("ragged_line").isNull().alias("is_row")
         )
@@ -76,7 +84,7 @@ def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
     return lines
 
 
-def _without_globs(locations: list[str]) -> list[str]:
+def _without_globs(locations: Iterable[str]) -> list[str]:
     return [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
 
 
