@@ -3,7 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,6 +48,11 @@ def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
         return [group.getRowCount() for group in reader.getRowGroups()]
 
 
+def estimated_bytes(scan: DataFrame) -> int:
+    """Spark's estimate of a scan's size, which it takes from the sizes of the files without reading them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class OwnFolder:
     """A folder with a fresh random name. It is the only kind of path that this library removes."""
 

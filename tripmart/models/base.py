@@ -51,8 +51,8 @@ class Backtested(ABC):
 class LinearModel(Backtested):
     """A Spark ML linear model over features that are plain column expressions.
 
-    Least squares needs one pass over the rows, however many there are. A new object on the folder of a
-    trained model predicts without being trained again.
+    Least squares needs no iterations, however many rows there are. A new object on the folder of a trained
+    model predicts without being trained again.
     """
 
     model_type: type = LinearRegressionModel

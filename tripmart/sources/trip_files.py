@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.functions.csv_text import CSV_DIALECT, count_fields, split_lines
+from tripmart.functions.csv_text import CSV_DIALECT, count_fields
 from tripmart.functions.values import present
 from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
@@ -36,12 +36,12 @@ def read_lines(files: DataFrame) -> DataFrame:
     `batch_year`, `error` (null if it is readable), `header` and the `digest` of its unzipped data.
     """
     if "location" not in files.columns:
-        return _read_contents(files).withColumns(lineage_columns())
+        return _read_contents(files)
     is_large = F.col("location").isNotNull()
     lines = _read_contents(files.where(~is_large))
     if locations := [file.location for file in files.where(is_large).select("location").collect()]:
         lines = lines.unionByName(_read_in_parts(files.sparkSession, locations), allowMissingColumns=True)
-    return lines.withColumns(lineage_columns())
+    return lines
 
 
 def _read_contents(files: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def _read_contents(files: DataFrame) -> DataFrame:
     fields = F.from_csv(F.when(is_overlong, "ragged").otherwise(line), _LINE_SCHEMA, _LINE_OPTIONS)
     # Through a generator, a line is parsed once instead of once more for each filter on a field.
     return (
-        blocks.withColumn("line", F.explode_outer(split_lines(F.col("block"))))
+        blocks.withColumns(lineage_columns())
+        .withColumn("line", F.explode_outer(F.array_remove(F.split("block", "\n"), "")))
         .select("*", F.inline(F.array(fields)))
         .withColumn("is_row", F.when(line.isNotNull(), F.col("ragged_line").isNull()))
         .drop("block", "line", "ragged_line")
@@ -81,7 +82,7 @@ def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
         )
         # If columns were pruned, the reader would not notice a wrong number of fields.
         lines = lines.unionByName(computed_once(rows), allowMissingColumns=True)
-    return lines
+    return lines.withColumns(lineage_columns())
 
 
 def _without_globs(locations: Iterable[str]) -> list[str]:

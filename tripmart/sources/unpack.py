@@ -1,6 +1,6 @@
 """The one step that Spark has no built-in for: opening ZIP archives and checking that a file is sound.
 
-This runs in Python workers. It hands the text back in blocks of whole lines, which the JVM splits and parses.
+This runs in Python workers. It hands the text back in blocks of whole LF lines, which the JVM splits and parses.
 """
 
 import hashlib
@@ -98,7 +98,7 @@ def _file_blocks(path: str, content: bytes | None) -> Iterator[BlockRow]:
             text = block.removeprefix(_BYTE_ORDER_MARK) if number == 0 else block
             header, _, block = text[_EMPTY_LINES.match(text).end() :].partition(b"\n")
         if header:
-            yield BlockRow(path, None, digest, header.removesuffix(b"\r"), number, block)
+            yield BlockRow(path, None, digest, header.removesuffix(b"\r"), number, block.replace(b"\r\n", b"\n"))
     if not header:
         yield BlockRow(path, "the file has no header line")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart import folders
 from tripmart.sources.literal import literal_table
 
 # The most that one binary value can hold.
@@ -13,8 +14,8 @@ MAX_FILE_BYTES = 2_000_000_000
 # By default a file stream ignores files whose time stamp is a week behind the newest, such as restored ones.
 ANY_FILE_AGE = "36500d"
 
-# With this many splits per core, the other cores have work to do while one task parses a large file.
-_SPLITS_PER_CORE = 4
+# With this much input per core, the other cores have work to do while one task parses a large file.
+_PLENTY_PER_CORE = 512 << 20
 
 
 def decode_uri(uri: Column) -> Column:
@@ -30,14 +31,14 @@ def empty_files(scan: DataFrame) -> DataFrame:
 
 
 def spread_blocks(blocks: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal each `block` of text cut from `files` out to all cores, unless the scan has plenty of splits.
+    """Deal each `block` of text cut from `files` out to all cores, unless they have plenty to do anyway.
 
     A file arrives whole in one task, and one file may hold a large share of a small load. In a large load
     no file of at most `MAX_FILE_BYTES` can, and shuffling the text would only add cost. The columns `by` name
     a block's file, and `block_number`, which is dropped, its place in the file.
     """
-    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
-    if splits >= _SPLITS_PER_CORE * cores:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if folders.estimated_bytes(files) >= _PLENTY_PER_CORE * cores:
         return blocks.drop("block_number")
     # A plain `repartition` would first sort each task's blocks, which holds whole unzipped files in memory.
-    return blocks.repartition(max(cores, splits), *by, "block_number").drop("block_number")
+    return blocks.repartition(cores, *by, "block_number").drop("block_number")
