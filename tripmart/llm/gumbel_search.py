@@ -16,6 +16,9 @@ import numpy as np
 
 from tripmart.llm.piece_lattice import Lattice, Walk
 
+# Gumbel noise in double precision spans less than this, so it cannot lift a set that lies further behind.
+_NOISE_RANGE = 60
+
 
 class Sample(NamedTuple):
     """A path, its log probability, and the log of the probability that the sample includes it."""
@@ -68,7 +71,8 @@ def _branches(
 ) -> Iterator[_PathSet]:
     """Split what is left of `parent` by the step at which it leaves `path`; only the `most` best can matter."""
     first = len(parent.prefix)
-    mass = so_far[first:-1] + lattice.log_alternatives[path[first:]]
+    end = np.count_nonzero(so_far[:-1] > so_far[first] - _NOISE_RANGE)
+    mass = so_far[first:end] + lattice.log_alternatives[path[first:end]]
     if parent.taken:
         remaining = _open_siblings(lattice, path[first], (*parent.taken, path[first]))
         mass[0] = so_far[first] + np.logaddexp.reduce(lattice.log_probability[remaining])
@@ -86,6 +90,6 @@ def _open_siblings(lattice: Lattice, edge: int, taken: tuple[int, ...]) -> list[
 
 def _log_inclusion(margin: float) -> float:
     """The log probability that Gumbel noise lifts a path over a threshold that it exceeds by `margin`."""
-    if margin < -40:
+    if margin < -_NOISE_RANGE:
         return margin
-    return math.log(-math.expm1(-math.exp(min(margin, 40))))
+    return math.log(-math.expm1(-math.exp(min(margin, _NOISE_RANGE))))

@@ -1,7 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell words with it."""
 
 from collections.abc import Sequence
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +14,33 @@ from tripmart.llm.arrays import GOLDEN_RATIO, offsets, scramble
 
 _SPACE_MARK = "▁"
 _CHARACTER_BITS = 21
-_END_OF_WORD = (1 << _CHARACTER_BITS) - 1
 _UNKNOWN_PENALTY = 10.0
 
 
+class Endings:
+    """The distinct endings of some words, numbered by length from the empty one, 0.
+
+    Ending `e` is `character[e]` followed by the ending `rest[e]`. Those of one length lie between two
+    consecutive `length_bounds`, and word `w` as a whole is the ending `of_word[w]`.
+    """
+
+    def __init__(self, words: Sequence[str]) -> None:
+        bounds = offsets(np.fromiter(map(len, words), np.int64))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<i4")
+        self.of_word = np.zeros(len(words), np.int64)
+        self.length_bounds = [1]
+        keys = [np.zeros(1, np.int64)]
+        word, place = np.arange(len(words)), bounds[1:] - 1
+        while len(word):
+            codes, distinct = pd.factorize(self.of_word[word] << _CHARACTER_BITS | characters[place])
+            self.of_word[word] = codes + self.length_bounds[-1]
+            self.length_bounds.append(self.length_bounds[-1] + len(distinct))
+            keys.append(distinct)
+            longer = np.flatnonzero(place > bounds[word])
+            word, place = word[longer], place[longer] - 1
+        self.rest, self.character = np.divmod(np.concatenate(keys), 1 << _CHARACTER_BITS)
+
+
 class PieceModel:
     """The pieces of a SentencePiece model with their log probabilities, and a trie to find them in text.
 
@@ -27,7 +50,7 @@ class PieceModel:
     def __init__(self, model_file: bytes) -> None:
         self._processor = processor = SentencePieceProcessor(model_proto=model_file)
         self._adds_space = processor.normalize("a").startswith(_SPACE_MARK)
-        self._byte_ids: dict[int, int] = {}
+        self._byte_ids = np.full(256, -1, np.int32)
         spellings: dict[int, str] = {}
         surfaces = [b""] * processor.get_piece_size()
         for piece_id in range(len(surfaces)):
@@ -57,34 +80,37 @@ class PieceModel:
         """The text as the model's own rules prepare it, with plain spaces."""
         return self._processor.normalize(text).replace(_SPACE_MARK.encode(), b" ") if text else b""
 
-    def find_pieces(self, characters: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Start, end and id of every occurrence of a piece, longest first. An unknown character has id -1."""
-        start = np.flatnonzero(characters != _END_OF_WORD)
-        node = np.zeros(len(start), np.int64)
+    def find_pieces(self, endings: Endings) -> tuple[np.ndarray, ...]:
+        """Every piece that an ending starts with, longest first: the ending, what follows the piece, and its id.
+
+        A first character that no piece spells counts as a piece with id -1.
+        """
+        source = rest = np.arange(1, len(endings.rest))
+        node = np.zeros(len(source), np.int64)
         found = []
-        for length in count(1):
-            node = self._trie.get_indexer(node << _CHARACTER_BITS | characters[start + length - 1]) + 1
-            piece = self._piece_at[node]
-            hits = np.flatnonzero((piece >= 0) | (length == 1))
-            found.append((start[hits], start[hits] + length, piece[hits]))
-            alive = np.flatnonzero(node)
-            if not len(alive):
-                return tuple(map(np.concatenate, zip(*reversed(found))))
-            start, node = start[alive], node[alive]
-
-    def fall_back(self, labels: np.ndarray) -> np.ndarray:
-        """Piece ids for the labels of a path: an unknown character becomes its bytes, or else the unknown piece."""
-        if labels.min(initial=0) >= 0:
-            return labels
-        ids = []
-        for label in labels.tolist():
-            if label >= 0:
-                ids.append(label)
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in chr(~label).encode())
-            else:
-                ids.append(self._processor.unk_id())
-        return np.array(ids, np.int32)
+        while len(source) or not found:
+            node = self._trie.get_indexer(node << _CHARACTER_BITS | endings.character[rest]) + 1
+            piece, rest = self._piece_at[node], endings.rest[rest]
+            hits = np.flatnonzero(piece >= 0) if found else slice(None)
+            found.append((source[hits], rest[hits], piece[hits]))
+            alive = np.flatnonzero((node > 0) & (rest > 0))
+            source, rest, node = source[alive], rest[alive], node[alive]
+        return tuple(map(np.concatenate, zip(*reversed(found))))
+
+    def piece_ids(self, paths: Sequence[np.ndarray]) -> pa.ListArray:
+        """The ids for the labels of each path: an unknown character becomes its bytes, or else the unknown piece."""
+        ids, bounds = np.concatenate(paths), offsets([len(path) for path in paths])
+        unknown = np.flatnonzero(ids < 0)
+        if self._byte_ids.min() < 0:
+            ids[unknown] = self._processor.unk_id()
+        else:
+            spelled = np.frombuffer((~ids[unknown]).astype("<i4").tobytes().decode("utf-32-le").encode(), np.uint8)
+            is_lead = spelled & 0xC0 != 0x80
+            ids[unknown] = self._byte_ids[spelled[is_lead]]
+            after = unknown[is_lead.cumsum()[~is_lead] - 1]
+            ids = np.insert(ids, after + 1, self._byte_ids[spelled[~is_lead]])
+            bounds += np.searchsorted(after, bounds)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def decode(self, ids: pa.ListArray) -> list[bytes | None]:
         """The text of each list of ids; None for a null list, or one with a null or an id that no piece has."""
@@ -118,47 +144,41 @@ class Walk(NamedTuple):
 
 
 class Lattice:
-    """Every segmentation of some distinct words, as edges between character positions.
+    """Every segmentation of some distinct words. An edge is a piece, and leads from an ending to a shorter one.
 
-    No piece reaches into the next word, so the lattice of a text is that of its words in a row, and a word's is
-    built once however often it occurs. A path weighs the product of its pieces' probabilities to the power
+    No piece reaches into the next word, so the lattice of a text is that of its words in a row, and an ending's
+    is built once however often it occurs. A path weighs the product of its pieces' probabilities to the power
     `alpha`. Summing those weights backwards gives each edge its exact probability among the edges that leave its
-    position, which are the edges `first_sibling[edge]` to before `end_sibling[edge]`.
+    ending, which are the edges `first_sibling[edge]` to before `end_sibling[edge]`.
+
+    An edge's `label` is its piece id, or the complement of a character that no piece spells. Its `next_edge` is
+    the first that can follow it, or -1 at the end of the word.
     """
 
     def __init__(self, model: PieceModel, words: Sequence[str], alpha: float) -> None:
-        sizes = np.fromiter(map(len, words), np.int64) + 1
-        bounds = offsets(sizes)
-        characters = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), "<i4").copy()
-        characters[bounds[1:] - 1] = _END_OF_WORD
-        to_word_end = np.repeat(bounds[1:], sizes) - np.arange(len(characters))
-
-        source, target, piece = model.find_pieces(characters)
+        endings = Endings(words)
+        source, target, piece = model.find_pieces(endings)
         order = np.argsort(source, kind="stable")
-        depth_type = np.min_scalar_type(sizes.max(initial=0))
-        order = order[np.argsort(to_word_end[source[order]].astype(depth_type), kind="stable")]
         source, target, piece = source[order], target[order], piece[order]
-        fan = np.flatnonzero(np.diff(source, prepend=-1, append=-1))
-        position, degree = source[fan[:-1]], np.diff(fan)
+        degree = np.bincount(source, minlength=1)
+        fan = offsets(degree)
 
         weight = alpha * model.log_probability[piece]
-        weight_to_end = np.zeros(len(characters))
-        for low, high in pairwise(np.flatnonzero(np.diff(to_word_end[position], prepend=-1, append=-1))):
+        weight_to_end = np.zeros(len(degree))
+        for low, high in pairwise(endings.length_bounds):
             edges = slice(fan[low], fan[high])
             onward = weight[edges] + weight_to_end[target[edges]]
-            weight_to_end[position[low:high]] = np.logaddexp.reduceat(onward, fan[low:high] - fan[low])
-
-        first_edge = np.full(len(characters), -1)
-        first_edge[position] = fan[:-1]
-        self._word_entry = first_edge[bounds[:-1]]
-        self.first_sibling, self.end_sibling = np.repeat(fan[:-1], degree), np.repeat(fan[1:], degree)
-        self.next_edge = first_edge[target]
-        self.label = np.where(piece >= 0, piece, ~characters[source])
+            weight_to_end[low:high] = np.logaddexp.reduceat(onward, fan[low:high] - fan[low])
+
+        self._word_entry = fan[endings.of_word]
+        self.first_sibling, self.end_sibling = fan[source], fan[source + 1]
+        self.next_edge = np.where(target > 0, fan[target], -1)
+        self.label = np.where(piece >= 0, piece, ~endings.character[source]).astype(np.int32)
         self.log_probability = np.minimum(weight + weight_to_end[target] - weight_to_end[source], 0)
         self.log_alternatives = np.log(np.maximum(-np.expm1(self.log_probability), np.finfo(float).eps))
         self.log_alternatives[fan[:-1][degree == 1]] = -np.inf
         self._share = np.exp(self.log_probability)
-        self._share[fan[1:] - 1] = np.inf
+        self._share[fan[2:] - 1] = np.inf
 
     def random_walk(self, words: np.ndarray, seeds: np.ndarray) -> Walk:
         """Draw a segmentation for each of `words`, all in step. Nothing but its seed decides a word's draw."""

@@ -95,8 +95,7 @@ def _encode(
     drawn = list(_search(lattice, first_word, codes, seeds, samples))
     owner, number = ranges(np.zeros(len(texts), np.int64), np.array([len(found) for found in drawn]))
     paths, log_probability, log_inclusion = zip(*(sample for found in drawn for sample in found))
-    ids = [model.fall_back(lattice.label[path]) for path in paths]
-    piece_ids = pa.ListArray.from_arrays(offsets([len(row) for row in ids], np.int32), np.concatenate(ids))
+    piece_ids = model.piece_ids([lattice.label[path] for path in paths])
     round_trip = [decoded == texts[text] for decoded, text in zip(model.decode(piece_ids), owner)]
     scores = [pa.array(values) for values in (log_probability, log_inclusion, round_trip)]
     return owner, [pa.array(number, pa.int32()), piece_ids, *scores]
