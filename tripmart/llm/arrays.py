@@ -41,9 +41,14 @@ def slices(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(sizes)]))
 
 
+def as_list(texts: pa.Array) -> list:
+    """The values of a binary or string array. Through NumPy this is several times faster than `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """The `slices` of a binary array without nulls, each with its texts."""
-    return ((rows, texts[rows].to_pylist()) for rows in slices(pc.binary_length(texts).to_numpy()))
+    return ((rows, as_list(texts[rows])) for rows in slices(pc.binary_length(texts).to_numpy()))
 
 
 def encode_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -92,7 +97,7 @@ class StretchHashes:
     """64-bit hashes of any stretches of consecutive words, each in constant time, from polynomial prefix sums."""
 
     def __init__(self, words: Words, normalise: Callable[[bytes], bytes]) -> None:
-        spellings = map(normalise, words.vocabulary.to_pylist())
+        spellings = map(normalise, as_list(words.vocabulary))
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.code]
         powers = np.full(len(word_hashes), GOLDEN_RATIO).cumprod()
         self._inverse_powers = np.full(len(word_hashes) + 1, _INVERSE_GOLDEN_RATIO).cumprod()

@@ -36,7 +36,7 @@ _RATIO_COST, _HIGHEST_RATIO = 2, 15
 
 MAX_DIFFERENCE = _BUCKETS * _OPPOSITE_COST + _LENGTH_COST * _MOST_LENGTH_STEPS + 2 * _RATIO_COST * _HIGHEST_RATIO
 # The mean difference of two random bodies: of 16 pairs of quartiles, 6 are one apart, 4 two, and 2 opposite.
-UNRELATED_DIFFERENCE = _BUCKETS * (6 * 1 + 4 * 2 + 2 * _OPPOSITE_COST) // 16
+RANDOM_DIFFERENCE = _BUCKETS * (6 * 1 + 4 * 2 + 2 * _OPPOSITE_COST) // 16
 
 
 def fingerprint(text: str | Column) -> Column:
@@ -76,8 +76,8 @@ def difference(left: str | Column, right: str | Column) -> Column:
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
-    """`difference` as a number up to 1 for equal digests, which falls to a tenth for unrelated ones."""
-    return F.pow(0.1, difference(left, right) / UNRELATED_DIFFERENCE)
+    """`difference` as a number up to 1 for equal digests, which falls to a tenth for random ones."""
+    return F.pow(0.1, difference(left, right) / RANDOM_DIFFERENCE)
 
 
 def _digests(texts: list[bytes]) -> list[str]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.arrays import encode_tokens, offsets, ranges, scramble, text_slices
-from tripmart.llm.frames import unused_name, utf8
+from tripmart.llm.arrays import as_list, encode_tokens, offsets, ranges, scramble, text_slices
+from tripmart.llm.frames import utf8
 from tripmart.llm.gumbel_search import Sample, sample_paths
 from tripmart.llm.piece_lattice import Lattice, PieceModel, Walk
 
@@ -54,21 +54,20 @@ def sample_segmentations(
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha not negative")
     model = PieceModel(Path(model_path).read_bytes())
-    work = unused_name("work", docs)
-    row_seed = F.xxhash64(F.lit(seed), id_column)
-    rows = docs.withColumn(work, F.struct(utf8(text_column).alias("text"), row_seed.alias("seed")))
-    rows = rows.drop(text_column, *_ADDED.names)
+    carried = docs.drop(text_column, *_ADDED.names).schema
+    # The other columns travel under their numbers, since Arrow functions do not take every name.
+    numbered = (F.struct("*")[column.name].alias(str(number)) for number, column in enumerate(carried))
+    rows = docs.select(utf8(text_column).alias("text"), F.xxhash64(F.lit(seed), id_column).alias("seed"), *numbered)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_texts, seeds = batch[work].flatten()
-            carried = batch.drop_columns(work)
-            for part, texts in text_slices(all_texts):
-                owner, added = _encode(model, texts, seeds[part].to_numpy().view(np.uint64), samples, alpha)
-                columns = [column[part].take(owner) for column in carried.columns]
-                yield pa.record_batch([*columns, *added], names=[*carried.schema.names, *_ADDED.names])
+            seeds = batch["seed"].to_numpy().view(np.uint64)
+            for part, texts in text_slices(batch["text"]):
+                owner, added = _encode(model, texts, seeds[part], samples, alpha)
+                columns = [column[part].take(owner) for column in batch.columns[2:]]
+                yield pa.record_batch([*columns, *added], names=[*carried.names, *_ADDED.names])
 
-    return rows.mapInArrow(encode, T.StructType([*rows.drop(work).schema, *from_arrow_schema(_ADDED)]))
+    return rows.mapInArrow(encode, T.StructType([*carried, *from_arrow_schema(_ADDED)]))
 
 
 def decode_pieces(piece_ids: str | Column, model_path: str) -> Column:
@@ -110,8 +109,7 @@ def _split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]
     is_bound[text_bounds] = True
     word_bounds = np.flatnonzero(is_bound)
     codes, words = encode_tokens(data, word_bounds)
-    spellings = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    return np.searchsorted(word_bounds, text_bounds), codes, spellings
+    return np.searchsorted(word_bounds, text_bounds), codes, as_list(words.view(pa.large_string()))
 
 
 def _search(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import folders
-from tripmart.llm.arrays import Words, text_slices
+from tripmart.llm.arrays import Words, as_list, text_slices
 from tripmart.llm.frames import Steps, attach, document_key, store, text_or_empty, utf8
 
 _CACHE_COLUMNS = "digest binary, n_tokens bigint"
@@ -118,7 +118,7 @@ def _count_whole(texts: list[bytes], encode: Callable[[list[str]], list[int]]) -
 
 def _count_by_word(texts: list[bytes], encode: Callable[[list[str]], list[int]], known: dict[bytes, int]) -> np.ndarray:
     words = Words(texts)
-    vocabulary = words.vocabulary.to_pylist()
+    vocabulary = as_list(words.vocabulary)
     unseen = [word for word in vocabulary if word not in known]
     fresh = dict(zip(unseen, _count_whole(unseen, encode)))
     counts = np.array([fresh[word] if word in fresh else known[word] for word in vocabulary], np.int64)
