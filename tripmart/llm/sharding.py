@@ -5,11 +5,12 @@ key. A shard takes rows up to its capacity, and the rest go on clockwise to the
 are therefore bounded for any keys, and a change in the rows or in the number of shards moves few other rows.
 """
 
+import json
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import Steps, draw, part_of_range, shuffle_partitions
@@ -18,6 +19,8 @@ _RING_SIZE = 1 << 62
 # The ring is broadcast, and this bounds it.
 MAX_RING_NODES = 1 << 21
 
+_BLOCK_COLUMNS = "shard int, block bigint, first_slot bigint, end_slot bigint, capacity bigint"
+
 
 def assign_shards(
     docs: DataFrame,
@@ -42,7 +45,7 @@ def assign_shards(
         raise ValueError(f"the ring needs 1 to {MAX_RING_NODES} nodes, and slack must not be negative")
     spark, steps = docs.sparkSession, Steps(docs.sparkSession, "overflow")
     even, rest = divmod(math.ceil(docs.count() * (1 + Fraction(str(slack)))), shards)
-    capacity = F.lit(even).cast("long") + (F.col("shard") < rest).cast("long")
+    capacities, loads = [even + (shard < rest) for shard in range(shards)], [0] * shards
     blocks_per_shard = math.ceil(2 * shuffle_partitions(spark) / shards)
 
     waiting = docs.select(
@@ -50,19 +53,21 @@ def assign_shards(
         draw(F.lit(seed), F.lit("point"), key_column or id_column).alias("point"),
         draw(F.lit(seed), F.lit("priority"), id_column).alias("priority"),
     ).withColumn("block", part_of_range("priority", blocks_per_shard))
-    loads = spark.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"), F.lit(0).alias("load"))
-    admitted = []
+    slot, capacity, admitted = F.col("slot"), F.col("capacity"), []
     while True:
-        arrivals = _walk_clockwise(waiting, loads.where(F.col("load") < capacity), shards, virtual_nodes, seed)
-        blocks = steps.save(_slot_ranges(arrivals))
-        arrivals = arrivals.join(F.broadcast(blocks), ["shard", "block"])
-        admitted.append(_with_slots(arrivals.where(F.col("first_slot") < capacity)).where(F.col("slot") < capacity))
-        if blocks.where(F.col("end_slot") > capacity).isEmpty():
+        open_shards = [(shard,) for shard in range(shards) if loads[shard] < capacities[shard]]
+        arrivals = _walk_clockwise(waiting, _small_table(spark, open_shards, "shard int"), shards, virtual_nodes, seed)
+        # There are a few blocks per shard or per task. Each gets a range of slots, and is then sorted on its own.
+        blocks = []
+        for shard, block, size in sorted(arrivals.groupBy("shard", "block").count().collect()):
+            blocks.append((shard, block, loads[shard], loads[shard] + size, capacities[shard]))
+            loads[shard] += size
+        arrivals = arrivals.join(F.broadcast(_small_table(spark, blocks, _BLOCK_COLUMNS)), ["shard", "block"])
+        admitted.append(_with_slots(arrivals.where(F.col("first_slot") < capacity)).where(slot < capacity))
+        if all(end_slot <= limit for *_, end_slot, limit in blocks):
             break
-        overflow = _with_slots(arrivals.where(F.col("end_slot") > capacity)).where(F.col("slot") >= capacity)
+        overflow = _with_slots(arrivals.where(F.col("end_slot") > capacity)).where(slot >= capacity)
         waiting = steps.save(overflow.select(*waiting.columns))
-        reached = loads.union(blocks.select("shard", "end_slot"))
-        loads = steps.save(reached.groupBy("shard").agg(F.max("load").alias("load")))
 
     placed = reduce(DataFrame.unionByName, admitted)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
@@ -79,7 +84,7 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
 
 
 def _walk_clockwise(rows: DataFrame, open_shards: DataFrame, shards: int, virtual_nodes: int, seed: int) -> DataFrame:
-    """Add the first open `shard` clockwise from each row's `point`, with its `load`.
+    """Add the first open `shard` clockwise from each row's `point`.
 
     The ring is cut into as many equal sectors as it has nodes, which turns the search into an equi-join. It is
     laid out twice in a row, so that the first node also owns the arc after the last.
@@ -90,16 +95,17 @@ def _walk_clockwise(rows: DataFrame, open_shards: DataFrame, shards: int, virtua
     arcs = nodes.withColumn("low", F.lag("high", default=-1).over(Window.orderBy("high", "shard")) + 1)
     low, high, sectors = F.col("low"), F.least("high", F.lit(_RING_SIZE - 1)), shards * virtual_nodes
     sector = F.explode(F.sequence(part_of_range(low, sectors), part_of_range(high, sectors))).alias("sector")
-    ring = arcs.where(low <= high).select("shard", "load", "low", "high", sector)
+    ring = arcs.where(low <= high).select("shard", "low", "high", sector)
     on_arc = (part_of_range("point", sectors) == F.col("sector")) & F.col("point").between(low, F.col("high"))
-    return rows.join(F.broadcast(ring), on_arc).select(*rows.columns, "shard", "load")
+    return rows.join(F.broadcast(ring), on_arc).select(*rows.columns, "shard")
 
 
-def _slot_ranges(arrivals: DataFrame) -> DataFrame:
-    """The slots that each block of a shard's arrivals asks for. There are a few blocks per shard or per task."""
-    sizes = arrivals.groupBy("shard", "load", "block").count()
-    end = F.col("load") + F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
-    return sizes.select("shard", "block", (end - F.col("count")).alias("first_slot"), end.alias("end_slot"))
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], columns: str) -> DataFrame:
+    """Rows of integers as a constant of the plan."""
+    values = F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")).alias("values")
+    typed = enumerate(map(str.split, columns.split(",")))
+    table = spark.range(1, numPartitions=1).select(values)
+    return table.select(*(F.col("values")[place].cast(kind).alias(name) for place, (name, kind) in typed))
 
 
 def _with_slots(arrivals: DataFrame) -> DataFrame:
