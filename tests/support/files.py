@@ -10,9 +10,14 @@ from pathlib import PurePosixPath
 
 import pyarrow.parquet as pq
 
-from tripmart.functions.values import MISSING_TOKENS
 from tripmart.schemas import TRIP_FIELDS
 
+# Spelled out apart from the library's list, so that a token lost there fails a test.
+MISSING = {
+    *("", "NULL", "null", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan"),
+    *("None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+}
+
 
 @dataclass
 class TripFile:
@@ -51,7 +56,7 @@ def _read(file: TripFile, data: bytes) -> None:
     file.data = data
     for line in lines:
         if len(line) == len(TRIP_FIELDS):
-            values = (None if text in MISSING_TOKENS else text for text in line)
+            values = (None if text in MISSING else text for text in line)
             file.rows.append({**dict(zip(TRIP_FIELDS, values)), "source_file": file.name, "batch_year": file.year})
         else:
             file.ragged += 1

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.support.files import MISSING
 from tripmart.functions import clock, geo, riders, values
 from tripmart.functions.csv_text import split_fields, split_lines
 from tripmart.sources.literal import literal_table
@@ -25,12 +26,13 @@ def check(spark, function, cases: dict, data_type="string") -> None:
 
 
 def test_missing_values_are_matched_exactly(spark):
-    missing = dict.fromkeys([None, *values.MISSING_TOKENS], True)
+    assert set(values.MISSING_TOKENS) == MISSING
+    missing = dict.fromkeys([None, *MISSING], True)
     check(spark, values.is_missing, missing | dict.fromkeys([" ", "Null", " NA", "\\N", "0"], False))
 
 
 def test_read_double(spark):
-    numbers = {"72": 72.0, " -41.25\t": -41.25, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
+    numbers = {"72": 72.0, " -41.25 ": -41.25, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
     others = ["", " ", ".", "inf", "Infinity", "NaN", "1e999", "1d", "1f", "0x1p3", "12,5", "1.2.3", "7 41", "٧"]
     others.append("9" * 400)
     check(spark, values.read_double, numbers | dict.fromkeys(others))
@@ -43,6 +45,20 @@ def test_read_integer_truncates_and_stays_exact(spark):
     check(spark, lambda text: values.read_integer(text, "int"), {"2147483647.9": 2**31 - 1, "2147483648": None})
 
 
+def test_exponents_are_read_without_rounding(spark):
+    exact = {"9007199254740993e0": 2**53 + 1, "9.223372036854775807e18": 2**63 - 1, "9.223372036854775808e18": None}
+    check(spark, values.read_integer, exact | {"-1.99e0": -1, "1e-999999999": 0, "0e999999999": 0, " 5E+1 ": 50})
+
+
+def test_all_readers_agree_that_only_spaces_may_surround_a_number(spark):
+    padded = [text for pad in "\x00\x01\t\n\x7f\xa0" for text in (f"72{pad}", f"{pad}72", f" {pad}72", f"72.0{pad}")]
+    verdicts = dict.fromkeys(padded, False) | dict.fromkeys(["72", " 72  ", "+072"], True)
+    check(spark, lambda text: values.read_double(text).isNotNull(), verdicts)
+    check(spark, lambda text: values.read_integer(text).isNotNull(), verdicts)
+    check(spark, values.is_number_text, verdicts)
+    check(spark, values.is_integer_text, verdicts)
+
+
 def test_integer_text_has_no_point_and_fits(spark):
     check(spark, values.is_integer_text, {"09": True, " -3 ": True, "3.0": False, "1e2": False, str(2**63): False})
 
