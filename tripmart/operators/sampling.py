@@ -12,6 +12,9 @@ from tripmart.workspace import Workspace
 # Copies of one row are given their tickets in runs of at most this many, spread over all tasks.
 _RUN_LENGTH = 1 << 16
 
+# A row with at most this many copies is kept or passed over where it is read, by trying that many tickets.
+_FEW_COPIES = 4
+
 # A stratum's shortlist is sorted in this many separate ranges of tickets.
 _RANGES = 4096
 
@@ -28,17 +31,16 @@ def stratified_sample(
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {share}")
-    exact, workspace = Fraction(share).limit_denominator(10**6), Workspace(df.sparkSession, "sample")
+    workspace = Workspace(df.sparkSession, "sample")
     quota, ticket, limit = F.col("_quota"), F.col("_ticket"), F.col("_limit")
-    quotas = workspace.save(
-        df.groupBy(*strata).agg(
-            F.count("*").alias("_size"),
-            F.expr(f"(count(*) * {exact.numerator} + {exact.denominator - 1}) div {exact.denominator} AS _quota"),
-        )
-    )
+    quotas = workspace.save(df.groupBy(*strata).agg(F.count("*").alias("_size"), _quota(share)))
+    # A hash skips nulls, so where they are is hashed as well.
+    hashed = df.withColumn("_content", F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns)))
+    crowds = hashed.groupBy("_content").agg((F.count("*") > _FEW_COPIES).alias("_is_crowd"))
+    crowds = workspace.save(crowds.where("_is_crowd"))
     while True:
         limits = quotas.withColumn("_limit", (quota + margin * (F.sqrt(quota) + margin)) / F.col("_size"))
-        shortlist = workspace.save(_shortlist(df, strata, limits, seed))
+        shortlist = workspace.save(_shortlist(_contenders(hashed.join(limits, list(strata)), crowds)))
         if shortlist.groupBy(*strata, quota).count().where(F.col("count") >= quota).count() == quotas.count():
             break
         margin = 2 * margin + 1
@@ -48,24 +50,32 @@ def stratified_sample(
     return ranked.where(F.col("_ahead") < quota).select(*df.columns)
 
 
-def _shortlist(df: DataFrame, strata: Sequence[str], limits: DataFrame, seed: int) -> DataFrame:
-    """The rows whose `_ticket` is under their stratum's limit. Each copy of a row has its own ticket."""
-    copies, first, limit = F.col("_copies"), F.col("_first"), F.col("_limit")
-    # A hash skips nulls, so where they are is hashed as well.
-    content = F.xxhash64(F.lit(seed), *df.columns, *(F.isnull(name) for name in df.columns))
+def _quota(share: float) -> Column:
+    """ceil(share * rows) in decimals. A denominator beyond their range gives 1, as the largest within it does."""
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
+    rows = "CAST(count(*) AS decimal(19))"
+    return F.expr(f"({rows} * {numerator}BD - 1) div {min(denominator, 10**37)}BD + 1 AS _quota")
 
-    def ticket(copy: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("bigint")), 11) / 2**53
 
+def _ticket(copy: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("bigint")), 11) / 2**53
+
+
+def _contenders(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The rows of which some copy may hold a ticket under the limit. Only these few are ever grouped in full."""
+    best = F.least(*(_ticket(F.lit(copy)) for copy in range(1, _FEW_COPIES + 1)))
+    return rows.join(crowds, "_content", "left").where(F.col("_is_crowd") | (best < F.col("_limit")))
+
+
+def _shortlist(contenders: DataFrame) -> DataFrame:
+    """The rows whose `_ticket` is under their stratum's limit. Each copy of a row has its own ticket."""
+    copies, first = F.col("_copies"), F.col("_first")
     return (
-        df.groupBy(*df.columns)
+        contenders.groupBy(*contenders.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", content)
-        .join(limits, list(strata))
-        .where((copies > 1) | (ticket(F.lit(1)) < limit))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_RUN_LENGTH))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_content", first)
+        .repartition(contenders.sparkSession.sparkContext.defaultParallelism, "_content", first)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _RUN_LENGTH - 1, copies))))
-        .select(*df.columns, "_quota", limit, ticket(F.col("_copy")).alias("_ticket"))
-        .where(F.col("_ticket") < limit)
+        .withColumn("_ticket", _ticket(F.col("_copy")))
+        .where(F.col("_ticket") < F.col("_limit"))
     )
