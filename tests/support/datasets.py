@@ -19,6 +19,14 @@ SCHEMAS = {
     "mart_files": [("run_id", pa.int64()), ("file_name", pa.string()), ("content", pa.string())],
     "calendar_days": [("cal_date", pa.date32()), ("season", pa.string()), ("holiday_name", pa.string())],
     "gender_labels": [("gender", pa.string()), ("gender_label", pa.string())],
+    "station_stock": [
+        *(("station_id", pa.int64()), ("stock_date", pa.date32()), ("zone_id", pa.int64())),
+        *(("lat", pa.float64()), ("lon", pa.float64()), ("docks", pa.int32()), ("bikes", pa.int32())),
+    ],
+    "trip_incidents": [
+        *(("case_id", pa.int64()), ("bike_id", pa.int64()), ("start_ts", pa.timestamp("us"))),
+        *(("kind", pa.string()), ("status", pa.string()), ("reported_at", pa.timestamp("us"))),
+    ],
 }
 
 # Two networks of (id, name, latitude, longitude), with renamed, moved and renumbered stations.
@@ -172,6 +180,24 @@ def awkward_marts() -> dict[tuple[int, str], str]:
     }
 
 
+def awkward_stock() -> list[dict]:
+    chance = random.Random(0)
+    return [
+        {
+            "station_id": station_id,
+            "stock_date": time.date() + timedelta(days),
+            "zone_id": chance.choice([1] * 8 + [2, None]),
+            "lat": chance.choice([40.7, 40.71, 40.8] * 3 + [91.0]),
+            "lon": -73.99,
+            "docks": chance.choice([-1, 0, 1, 2, 2, 5, 5, 40]),
+            "bikes": chance.choice([None, 0, 0, 1, 3, 9]),
+        }
+        for time in _BUSY_TIMES
+        for days in (0, 1)
+        for station_id in range(9)
+    ]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """Among the faults: a year and a delivery without a clean trip, a silent station, a calendar that ends early."""
     trips = [*awkward_trips(400), trip(batch_year=2020, bike_id="?", gender="only dropped")]
@@ -204,4 +230,5 @@ def awkward_tables() -> dict[str, list[dict]]:
             for day in (first_day + timedelta(days) for days in range(1280))
         ],
         "gender_labels": [{"gender": code, "gender_label": f"label {code}"} for code in "0123"],
+        "station_stock": awkward_stock(),
     }

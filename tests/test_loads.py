@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import awkward_files, write_files
-from tests.support.rows import archive, clean_frame, landing_frame, raw_frame, sheet, trip
-from tripmart.operators.cleaning import CleaningRules, parse_trips
-from tripmart.operators.mart_checks import validate
+from tests.support.datasets import write_files
+from tests.support.rows import archive, clean_frame, raw_frame, sheet, trip
+from tripmart.operators import sampling
+from tripmart.operators.cleaning import CleaningRules, complete_trips, parse_trips
+from tripmart.operators.mart_checks import control_totals, validate
 from tripmart.operators.marts import bike_summary, stations_final
 from tripmart.operators.sampling import stratified_sample
 from tripmart.operators.stations import latest_stations
+from tripmart.operators.stored_marts import audit_files
 from tripmart.plans import staging
 from tripmart.plans.extract import check_station_keys, publish_extract
-from tripmart.plans.load import batch_years, build_marts, load_folder, load_trips, require_complete
+from tripmart.plans.load import batch_years, build_marts, load_folder, load_trips, save_for_marts
 from tripmart.plans.masters import BikeHistory, StationMaster
 from tripmart.plans.migration import export_in_stored_layout, migrate_marts
 from tripmart.plans.reissues import apply_reissues
@@ -28,10 +30,10 @@ from tripmart.queries.inputs import read_clean, read_raw
 from tripmart.schemas import TRIP_FIELDS
 from tripmart.sinks.mart_store import MART_KEYS, MartStore
 from tripmart.sinks.table import Table
-from tripmart.sources.landing import SAMPLE_YEAR, read_landing_folder, select_trip_files
-from tripmart.sources.literal import literal_table
-from tripmart.sources.tables import SCHEMAS, read_table
-from tripmart.sources.trip_files import file_report, raw_trips, read_lines
+from tripmart.sources.landing import SAMPLE_YEAR, NoTripFilesError
+from tripmart.sources.mart_files import read_mart_folder, read_mart_lines
+from tripmart.sources.tables import read_table
+from tripmart.workspace import Workspace
 
 
 def assert_store_holds(store: MartStore, raw) -> None:
@@ -43,22 +45,25 @@ def assert_store_holds(store: MartStore, raw) -> None:
         assert_same_rows(store.read(name), rows)
 
 
-@pytest.mark.parametrize("large_file_bytes", [1 << 20, 1])
-def test_a_real_folder_reads_like_the_table_of_its_files(spark, tmp_path, large_file_bytes):
-    write_files(tmp_path, awkward_files())
-    years = [2013, 2014, 2015, 2016]
-    on_disk = read_landing_folder(spark, f"{tmp_path}/raw", years, large_file_bytes)
-    in_table = landing_frame(spark, awkward_files())
-    actual, expected = (read_lines(select_trip_files(landing, years)) for landing in (on_disk, in_table))
-    assert_same_rows(raw_trips(actual), raw_trips(expected))
-    assert_same_rows(*(file_report(lines).select("path", "status", "row_count") for lines in (actual, expected)))
-
-
 def test_a_missing_landing_folder_is_an_error_and_empties_no_mart(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_folder(spark, f"{tmp_path}/mistyped", f"{tmp_path}/out", [2019])
 
 
+def test_a_year_without_trip_files_stops_the_job_before_any_write(spark, tmp_path):
+    write_files(tmp_path, {"raw/2019/201906-city-tripdata.zip": archive({"a.csv": sheet([trip()])}), "bare/note": b""})
+    raw, bare, out = (f"{tmp_path}/{name}" for name in ("raw", "bare", "out"))
+    assert load_folder(spark, raw, out, [2019, 2020]).marts["trips_daily"].count() == 1
+    assert staging.stage_folder(spark, raw, out, [2019, 2020]).read().count() == 1
+    stored = set(tmp_path.glob("out/**/*"))
+    for job in (load_folder, staging.stage_folder):
+        for folder, pattern in ((raw, "rides"), (bare, "tripdata")):
+            with pytest.raises(NoTripFilesError, match="2019"):
+                job(spark, folder, out, [2019], name_pattern=pattern)
+    assert set(tmp_path.glob("out/**/*")) == stored
+    assert load_folder(spark, bare, out, [2019], allow_empty_years=True).marts["trips_daily"].isEmpty()
+
+
 def test_a_load_reports_its_files_and_a_rerun_replaces_only_its_years(spark, tmp_path):
     files = {
         "raw/2018/201812-trips.zip": archive({"a.csv": sheet([trip(start_station_id=5)])}),
@@ -94,34 +99,53 @@ def test_marts_lie_in_key_order_and_survive_the_stored_layout(spark, tmp_path, a
     assert len(parts) > 1 and bikes == sorted(bikes)
 
     export_in_stored_layout(store.read_all(), f"{tmp_path}/export")
-    files = [(run, part.parent.name, part.read_text()) for run, part in enumerate(tmp_path.glob("export/*/*.csv"))]
-    migrated = migrate_marts(literal_table(spark, files, SCHEMAS["mart_files"]), f"{tmp_path}/migrated")
+    files = read_mart_folder(spark, f"{tmp_path}/export")
+    assert [row.status for row in audit_files(read_mart_lines(files)).collect()] == ["ok"] * 6
+    riders = [part.read_text().splitlines() for part in sorted(tmp_path.glob("export/mart_customers.csv/*.csv"))]
+    assert {part[0] for part in riders} == {",startdate,gender,age bracket,usertype,count"}
+    numbers = [int(line.partition(",")[0]) for part in riders for line in part[1:]]
+    assert numbers == list(range(len(numbers)))
+    migrated = migrate_marts(files, f"{tmp_path}/migrated")
     assert migrated.pop("quarantine").read().isEmpty()
     for name, table in migrated.items():
         assert_same_rows(table.read().drop("run_id"), store.read(name).drop("batch_year"))
 
 
 def test_validation_names_each_damaged_mart_and_year(spark):
-    marts = build_marts(parse_trips(raw_frame(spark, [trip(2018), trip(), trip(bike_id=2, birth_year=3000)])))
+    parsed = parse_trips(raw_frame(spark, [trip(2018), trip(), trip(bike_id=2, birth_year=3000)]))
+    marts = build_marts(parsed)
     is_old = F.col("batch_year") == 2018
-    marts["trips_hourly"] = marts["trips_hourly"].where(~is_old)
+    marts["trips_hourly"] = marts["trips_hourly"].where(~is_old).withColumn("total_minutes", F.lit(0.0))
     marts["bike_summary"] = marts["bike_summary"].where("bike_id != 2")
     marts["stations_by_year"] = marts["stations_by_year"].union(marts["stations_by_year"].where(is_old))
-    marts["trips_daily"] = marts["trips_daily"].withColumn("total_minutes", F.when(is_old, 1.0))
+    marts["trips_daily"] = marts["trips_daily"].withColumn("total_minutes", F.when(is_old, 11.5))
+    emptied = F.when(is_old, 0).otherwise(F.col("trip_count"))
+    marts["rider_demographics"] = marts["rider_demographics"].withColumn("trip_count", emptied)
     assert_same_rows(
-        validate(marts, MART_KEYS).where("NOT is_sound").drop("is_sound"),
+        validate(marts, MART_KEYS, control_totals(complete_trips(parsed))).where("NOT is_sound").drop("is_sound"),
         [
-            ("trips_hourly", 2018, 0, 0, 0, None),
-            ("bike_summary", 2019, 1, 0, 0, 1),
-            ("stations_by_year", 2018, 4, 2, 0, None),
-            ("trips_daily", 2019, 1, 0, 1, 0),
+            ("trips_hourly", 2018, 0, 0, 0, 1, 11.5),
+            ("trips_hourly", 2019, 1, 0, 0, 0, 23.0),
+            ("bike_summary", 2019, 1, 0, 0, 1, 11.5),
+            ("stations_by_year", 2018, 4, 2, 0, None, None),
+            ("trips_daily", 2019, 1, 0, 1, 0, 23.0),
+            ("rider_demographics", 2018, 7, 0, 0, 1, None),
         ],
     )
 
 
+def test_validation_expects_all_seven_marts(spark, tmp_path):
+    parsed, store = parse_trips(raw_frame(spark, [trip()])), MartStore(spark, str(tmp_path))
+    store.replace_years({"trips_daily": build_marts(parsed)["trips_daily"]}, [2019])
+    store.control_totals.replace(control_totals(complete_trips(parsed)), [2019])
+    verdicts = dict(store.validate().select("mart", "is_sound").collect())
+    assert verdicts == {mart: mart == "trips_daily" for mart in MART_KEYS if mart != "start_station_daily"}
+
+
 def test_nulls_after_cleaning_stop_the_load(spark):
-    with pytest.raises(ValueError, match="gender"):
-        require_complete(clean_frame(spark, [trip()]).withColumn("gender", F.lit(None)))
+    parsed = parse_trips(raw_frame(spark, [trip()])).withColumn("gender", F.lit(None).cast("string"))
+    with Workspace(spark, "test") as workspace, pytest.raises(ValueError, match="gender"):
+        save_for_marts(parsed, workspace)
 
 
 def test_a_dry_run_reads_a_drawn_sample_and_writes_nothing(spark, tmp_path):
@@ -131,6 +155,7 @@ def test_a_dry_run_reads_a_drawn_sample_and_writes_nothing(spark, tmp_path):
     assert_same_rows(trial.raw.select(*TRIP_FIELDS), sample.select(*TRIP_FIELDS))
     assert len(trial.marts) == 6
     assert trial.marts["trips_daily"].first().trip_count == 11
+    assert {mart.first().asDict().get("total_seconds") for mart in trial.marts.values()} == {11 * 690, 690, None}
     assert trial.first_rows().count() == 5
     assert ("gender", "1", 11, 1) in rows_of(trial.value_counts())
     assert ("birth_year", 11, 11) in rows_of(trial.null_counts())
@@ -158,6 +183,24 @@ def test_the_sample_is_repeatable_and_fair_to_identical_rows(spark, many_tasks):
     assert drawn == draw(table.repartition(3), seed=1) != draw(table, seed=2)
 
 
+@pytest.mark.parametrize(("share", "drawn"), [(1e-7, 1), (5e-324, 1), (0.07, 7), (0.0700001, 8), (1, 100)])
+def test_a_share_is_rounded_up_exactly(spark, share, drawn):
+    table = spark.range(300).withColumn("file", F.col("id") % 3)
+    assert Counter(row.file for row in stratified_sample(table, ["file"], share, 0).collect()) == dict.fromkeys(range(3), drawn)
+
+
+def test_only_a_few_times_the_sample_is_shuffled_in_full(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows, shortlist=sampling._shortlist):
+        shuffled.append(rows.count())
+        return shortlist(rows)
+
+    monkeypatch.setattr(sampling, "_shortlist", counting)
+    assert stratified_sample(spark.range(200_000).withColumn("file", F.lit(1)), ["file"], 0.01, 0).count() == 2_000
+    assert sum(shuffled) < 11_000
+
+
 def test_a_shortlist_that_falls_short_changes_no_winner(spark):
     table = spark.range(4_000).withColumn("file", F.col("id") % 20)
     assert_same_rows(*(stratified_sample(table, ["file"], 0.02, seed=3, margin=margin) for margin in (0, 8)))

@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -9,8 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tripmart.operators.ordering import fill_gaps, with_earlier_totals, with_position, with_previous
+from tripmart.operators.ordering import counted_chunks, fill_gaps, with_earlier_totals, with_position, with_previous
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
+from tripmart.operators.rides import overlapping_rides, with_ride_times
+from tripmart.schemas import TRIP_KEY, TRIP_KEY_COLUMNS
 from tripmart.sources.literal import literal_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -77,3 +81,20 @@ def test_exact_quantiles_equal_sorting_each_group(events):
         quantiles = (values[math.ceil(share * len(values)) - 1] for share in shares.values())
         expected.append((key, len(values), sum(values) / len(values), *quantiles))
     assert_same_rows(exact_quantiles(table, ["amount"], "value", shares), expected)
+
+
+def test_a_bike_with_a_third_of_all_rides_in_one_hour_is_spread_over_chunks(spark):
+    chance, start = random.Random(2), datetime(2019, 6, 3)
+    starts = [(7, chance.randrange(3_600)) for _ in range(1_000)]
+    starts += [(chance.randrange(50), chance.randrange(10**7)) for _ in range(2_000)]
+    trips = sorted({(bike, start + timedelta(seconds=second), chance.randint(1, 9), 1, 2) for bike, second in starts})
+    rides = with_ride_times(literal_table(spark, trips, TRIP_KEY_COLUMNS))
+    chunks = [row[0] for row in rides.where("bike_id = 7").select(counted_chunks(rides, TRIP_KEY)).collect()]
+    assert chunks == sorted(chunks) and len(set(chunks)) > 12 and max(Counter(chunks).values()) < 300
+
+    expected = []
+    for place, (bike, begins, *rest) in enumerate(trips):
+        ends = [other[1] + timedelta(seconds=other[2]) for other in trips[:place] if other[0] == bike]
+        if still_out := [end for end in ends if end > begins]:
+            expected.append((bike, begins, *rest, len(still_out), max(still_out)))
+    assert_same_rows(overlapping_rides(rides), expected)

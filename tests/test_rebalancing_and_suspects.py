@@ -11,60 +11,67 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import clean_frame, trip
 from tripmart.operators.rebalancing import night_surplus, plan_tours
 from tripmart.operators.rides import distinct_rides, station_daily_balance
-from tripmart.operators.stations import latest_stations
 from tripmart.operators.suspects import score_suspect_trips
 from tripmart.queries import fleet
-from tripmart.queries.inputs import read_clean
+from tripmart.queries.inputs import read_clean, read_stock
 from tripmart.schemas import TRIP_KEY
 from tripmart.sources.literal import literal_table
+from tripmart.sources.tables import SCHEMAS
 
-SURPLUS = "service_date date, station_id bigint, surplus bigint, station_lat double, station_lon double"
+SURPLUS = "service_date date, station_id bigint, surplus bigint, station_lat double, station_lon double, zone_id bigint"
 DAY = date(2019, 6, 2)
 
 
-def surplus_of(trips):
-    return night_surplus(station_daily_balance(distinct_rides(trips)), latest_stations(trips))
+def surplus_of(trips, stock):
+    return night_surplus(station_daily_balance(distinct_rides(trips)), stock)
 
 
 def assert_drivable(plan, surplus, capacity: int) -> Counter:
-    """Check every tour and every station's limit. Returns the bikes taken from each station and night."""
-    taken = Counter()
-    for _, tour in groupby(sorted(plan.collect()), key=lambda stop: stop[:2]):
+    """Check every tour, every station's limit and what is left short. Returns the bikes taken by place."""
+    taken, rows = Counter(), plan.collect()
+    stations = {(row.service_date, row.station_id): row for row in surplus.collect()}
+    for _, tour in groupby(sorted(row for row in rows if row.tour_number), key=lambda stop: stop[:2]):
         stops = list(tour)
         changes = [stop.bike_count if stop.action == "pick up" else -stop.bike_count for stop in stops]
         assert [stop.stop_number for stop in stops] == list(range(1, len(stops) + 1))
         assert [stop.load_after for stop in stops] == list(accumulate(changes))
         assert all(0 <= stop.load_after <= capacity and stop.bike_count > 0 for stop in stops)
         assert stops[-1].load_after == 0
+        assert len({stations[stop.service_date, stop.station_id].zone_id for stop in stops}) == 1
         for stop, change in zip(stops, changes):
             taken[stop.service_date, stop.station_id] += change
-    limits = {(row.service_date, row.station_id): row.surplus for row in surplus.collect()}
-    assert all(0 < bikes / limits[station] <= 1 for station, bikes in taken.items())
+    assert all(0 < bikes / stations[place].surplus <= 1 for place, bikes in taken.items())
+    unmet = {(row.service_date, row.station_id): row.bike_count for row in rows if row.action == "left short"}
+    assert unmet == +Counter({place: taken[place] - station.surplus for place, station in stations.items()})
     return taken
 
 
-def test_surplus_is_what_a_station_gained_less_what_it_needs_next_day(spark):
-    trips = [trip(bike_id=bike) for bike in range(3)]
-    trips += [trip(bike_id=bike, start_time="6/2/2019 8:00") for bike in (1, 2)]
-    morning = surplus_of(clean_frame(spark, trips)).where(f"service_date = '{DAY}'")
-    assert_same_rows(morning.select("station_id", "surplus"), [(72, -2), (79, 3)])
+def test_a_night_is_planned_from_the_stock_and_the_needs_of_the_week_before(spark):
+    starts = ["5/25/2019 8:00"] * 9 + ["5/26/2019 8:00"] * 3 + ["6/1/2019 8:00"] + ["6/2/2019 8:00"] * 6
+    trips = clean_frame(spark, [trip(bike_id=bike, start_time=start) for bike, start in enumerate(starts)])
+    after_last_trip = DAY + timedelta(1)
+    counts = [(72, DAY, 20, 1), (79, DAY, 20, 7), (72, after_last_trip, 7, 1)]
+    stock = literal_table(spark, [(*row[:2], 1, 40.7, -74.0, *row[2:]) for row in counts], SCHEMAS["station_stock"])
+    surplus = surplus_of(trips, stock).select("service_date", "station_id", "surplus")
+    assert_same_rows(surplus, [(DAY, 72, 1 - (3 + 2)), (DAY, 79, 7 - 2), (after_last_trip, 72, 1 - 7)])
 
 
 def test_neighbours_get_a_van_of_their_own_only_if_they_fill_it(spark):
-    stations = [(DAY, 1, 5, 40.701, -73.991), (DAY, 2, -3, 40.702, -73.992), (DAY, 3, -9, 40.802, -73.892)]
+    stations = [(DAY, 1, 5, 40.701, -73.991, 1), (DAY, 2, -3, 40.702, -73.992, 1), (DAY, 3, -9, 40.802, -73.892, 1)]
     plan = plan_tours(literal_table(spark, stations, SURPLUS), van_capacity=3)
     assert_same_rows(
-        plan.select("tour_number", "stop_number", "station_id", "action", "bike_count"),
+        plan.dropna().select("tour_number", "stop_number", "station_id", "action", "bike_count"),
         [(1, 1, 1, "pick up", 3), (1, 2, 2, "drop off", 3), (2, 1, 1, "pick up", 2), (2, 2, 3, "drop off", 2)],
     )
+    left_short = [(None, 2, 3), (None, 3, 4)]
     pooled = plan_tours(literal_table(spark, stations, SURPLUS), van_capacity=20)
-    assert_same_rows(pooled.select("tour_number", "station_id", "bike_count"), [(1, 1, 5), (1, 3, 5)])
+    assert_same_rows(pooled.select("tour_number", "station_id", "bike_count"), [(1, 1, 5), (1, 3, 5), *left_short])
 
 
 def test_a_city_gets_as_many_bikes_moved_as_it_can(spark, many_tasks):
     chance = random.Random(0)
     stations = [
-        (DAY, station, chance.randint(-30, 25), chance.uniform(40.6, 40.8), chance.uniform(-74.1, -73.9))
+        (DAY, station, chance.randint(-30, 25), chance.uniform(40.6, 40.8), chance.uniform(-74.1, -73.9), 1)
         for station in range(200)
     ]
     surplus = literal_table(spark, stations, SURPLUS)
@@ -76,7 +83,8 @@ def test_a_city_gets_as_many_bikes_moved_as_it_can(spark, many_tasks):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_the_whole_plan_is_drivable(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert assert_drivable(fleet.rebalancing_plan(spark, data_dir), surplus_of(read_clean(spark, data_dir)), 20)
+    surplus = surplus_of(read_clean(spark, data_dir), read_stock(spark, data_dir))
+    assert assert_drivable(fleet.rebalancing_plan(spark, data_dir), surplus, 20)
 
 
 def test_planted_faults_are_the_only_suspects(spark):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_same_rows, connect
 from tests.support.datasets import awkward_files, awkward_tables, write_files, write_table
 from tests.support.rows import trip
+from tripmart.operators.marts import trips_daily
 from tripmart.plans.load import load_folder
 from tripmart.queries import streams
 from tripmart.sources.landing import stream_landing_folder
@@ -87,17 +88,38 @@ def test_a_record_hour_can_span_two_months_that_arrive_apart(spark, tmp_path, ar
     assert_same_rows(result, [(72, 2019, datetime(2019, 5, 31, 23, 15), 2)])
 
 
+def test_a_late_trip_reads_its_own_cell_and_rewrites_nothing(spark, tmp_path, arrive):
+    def ride(bike_id, day, time="8:00"):
+        return trip(bike_id=bike_id, start_time=f"6/{day}/2019 {time}")
+
+    job = BikeSessions(spark, f"{tmp_path}/out")
+    job.catch_up(arrive([ride(bike_id, day) for bike_id in range(64) for day in range(1, 29)]))
+    stored = set(tmp_path.glob("out/*/period=*/*"))
+    assert job.catch_up(arrive([ride(7, 15, "8:30")])).count() == 64 * 28
+    assert stored < set(tmp_path.glob("out/*/period=*/*"))
+    written = job.sessions.read().where("batch_id = 1").select("bike_id", "ride_count", "is_withdrawn")
+    assert_same_rows(written, [(7, 1, True), (7, 2, False)])
+    probed = job.passed.read_cells(job.passed.read().where("batch_id = 1")).collect()
+    assert {row.start_ts.day for row in probed} == {15} and len(probed) < 16
+
+
+def test_a_late_ride_joins_a_session_that_began_months_before(spark, tmp_path, arrive):
+    job = BikeSessions(spark, f"{tmp_path}/out")
+    job.catch_up(arrive([trip(start_time="1/1/2019 0:00", trip_duration=200 * 86_400)]))
+    assert_same_rows(job.catch_up(arrive([trip()])), [(10001, datetime(2019, 1, 1), datetime(2019, 7, 20), 2)])
+
+
 def test_files_landing_in_a_folder_count_once(spark, tmp_path):
-    files, years = [(path, data) for path, data in awkward_files().items() if data], [2013, 2014]
+    files, years, raw = list(awkward_files().items()), [2013, 2014], f"{tmp_path}/raw"
 
     def land(some_files):
         write_files(tmp_path, dict(some_files))
-        return stream_landing_folder(spark, f"{tmp_path}/raw", large_file_bytes=3_300)
-
-    stop_before_commit(FileIngest(spark, f"{tmp_path}/out", years), land(files[::2]))
-    job = FileIngest(spark, f"{tmp_path}/out", years)
-    daily = job.catch_up(land(files[1::2]))
-    expected = load_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/unused", years, dry_run=True)
-    assert_same_rows(daily, expected.marts["trips_daily"])
-    reports = (job.file_report.read(), expected.file_report)
-    assert_same_rows(*(report.select("source_file", "status") for report in reports))
+        return stream_landing_folder(spark, raw)
+
+    stop_before_commit(FileIngest(spark, f"{tmp_path}/out", years, raw_folder=raw), land(files[1::2]))
+    job = FileIngest(spark, f"{tmp_path}/out", years, raw_folder=raw)
+    job.catch_up(land(files[::2]))
+    daily = job.catch_up(land([("raw/2013/201312-trips.csv", b"")]))
+    expected = load_folder(spark, raw, f"{tmp_path}/unused", years, dry_run=True)
+    assert_same_rows(daily, trips_daily(expected.trips))
+    assert_same_rows(job.file_report.read().select(*expected.file_report.columns), expected.file_report)

@@ -18,7 +18,7 @@ from tripmart.queries.shared_sql import WITH_CLEAN
 from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.landing import SAMPLE_YEAR, select_trip_files
 from tripmart.sources.trip_files import file_report, read_lines
-from tripmart.sources.unpack import BLOCK_BYTES, unpack_files
+from tripmart.sources.unpack import BLOCK_BYTES, unpack_archives
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -162,6 +162,6 @@ def test_no_damage_to_an_archive_stops_the_job_or_lets_wrong_rows_through():
     sound = archive({"a.csv": data})
     damaged = [sound[:place] + chance.randbytes(1) + sound[place + 1 :] for place in [*range(len(sound))] * 8]
     batch = pa.record_batch({"path": ["a.zip"] * len(damaged), "content": damaged})
-    blocks = pa.Table.from_batches(unpack_files([batch])).to_pylist()
+    blocks = pa.Table.from_batches(unpack_archives([batch])).to_pylist()
     assert len(blocks) == len(damaged)
     assert {row["block"] for row in blocks if not row["error"]} == {data.decode().partition("\n")[2]}

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file system, so that they work wherever Spark can read."""
 
 from contextlib import closing
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, as Spark's listings write it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -48,6 +55,19 @@ def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
         return [group.getRowCount() for group in reader.getRowGroups()]
 
 
+def first_files(scan: DataFrame, most: int) -> list[str]:
+    """The URIs of up to `most` files that a scan reads."""
+    return list(islice(scan._jdf.inputFiles(), most))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def estimated_bytes(scan: DataFrame) -> int:
     """Spark's estimate of a scan's size, which it takes from the sizes of the files without reading them."""
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -15,8 +15,8 @@ _ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text that are not empty, without their LF or CRLF."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    """The lines of a text that are not empty, without their LF or CRLF. The last line may lack the LF."""
+    return F.array_remove(F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_fields(line: Column) -> Column:

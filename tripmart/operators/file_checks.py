@@ -9,19 +9,20 @@ from tripmart.operators.ordering import fill_gaps
 from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.trip_files import file_report, read_lines
+from tripmart.workspace import Workspace
 
 # What a header may add to a field's name without changing its meaning, as in `Start Station Latitude`.
 _FILLER = "[^a-z]|station|g?itude"
 
 
-def month_coverage(files: DataFrame) -> DataFrame:
+def month_coverage(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Files, unreadable files and rows for every month from the first to the last, with gaps marked.
 
     `files` are selected trip files. A file's month comes from its name; one without a month is ignored.
     """
     files = files.withColumn("month", month_index(F.col("year_month"))).where(F.col("month").isNotNull())
     months = (
-        file_report(read_lines(files))
+        file_report(read_lines(files, workspace, check_first=False))
         .join(files.select("path", "month", "modified_at"), "path")
         .groupBy("month")
         .agg(
@@ -40,12 +41,12 @@ def month_coverage(files: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
+def duplicate_files(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """The files with rows whose unzipped data equals another's, each with its group's first path and size.
 
     Files are compared by the SHA-256 of their data, so neither contents nor pairs of files are shuffled.
     """
-    report = file_report(read_lines(files), by=("digest",))
+    report = file_report(read_lines(files, workspace, check_first=False, with_digest=True), by=("digest",))
     with_rows = computed_once(report.select("path", "digest", "row_count")).where(F.col("row_count") > 0)
     groups = (
         with_rows.groupBy("digest")
@@ -55,7 +56,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     return with_rows.join(groups, "digest").select("path", "first_path", "copy_count", "row_count")
 
 
-def header_variants(files: DataFrame) -> DataFrame:
+def header_variants(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Each header wording of the readable files, with its files and rows and how many of its fields are unexpected.
 
     Fields are bound by position, so a publisher who reorders columns or drops the header line causes no error.
@@ -67,7 +68,7 @@ def header_variants(files: DataFrame) -> DataFrame:
 
     matches = F.zip_with(gist(F.col("names")), gist(F.lit(list(TRIP_FIELDS))), F.equal_null)
     return (
-        file_report(read_lines(files), by=("header",))
+        file_report(read_lines(files, workspace, check_first=False), by=("header",))
         .where(F.col("error").isNull())
         .groupBy(split_fields(F.col("header")).alias("names"))
         .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"), F.min("path").alias("first_path"))

@@ -5,17 +5,22 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.measures import total_minutes, trip_count
 from tripmart.operators.marts import merged_minutes
 from tripmart.operators.reuse import computed_once
 
+CONTROL_TOTALS = "batch_year int, trip_count bigint, total_minutes double, unbracketed_count bigint"
+
 _FIGURES = {"batch_year": "int", "trip_count": "bigint", "total_minutes": "double"}
 
 
 def _tagged(mart: str, rows: DataFrame, *others: str) -> DataFrame:
     """A mart's name and figures on each of its rows. A figure that it does not have is null."""
+    if "total_seconds" in rows.columns:
+        rows = rows.withColumn("total_minutes", F.col("total_seconds") / 60)
     figures = (name if name in rows.columns else f"NULL::{kind} AS {name}" for name, kind in _FIGURES.items())
     return rows.selectExpr(f"'{mart}' AS mart", *figures, *others)
 
@@ -29,11 +34,18 @@ def summarize(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def validate(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per mart and year: rows, repeated keys, rows with nulls, and trips that it lacks against the year's most.
+def control_totals(trips: DataFrame) -> DataFrame:
+    """What each year's marts must add up to: the clean trips, their minutes, and those without an age bracket."""
+    unbracketed = F.count_if(F.isnull("age_bracket")).alias("unbracketed_count")
+    return trips.groupBy("batch_year").agg(trip_count(), total_minutes(), unbracketed)
+
 
-    A mart is sound without any of these faults. Only the rider mart may lack trips, those without an age
-    bracket. A year that a mart has lost altogether shows up with 0 rows.
+def validate(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], totals: DataFrame) -> DataFrame:
+    """Per mart and year: rows, repeated keys, rows with nulls, and what it lacks against the `control_totals`.
+
+    A mart is sound if it has rows and none of these faults. The rider mart is not expected to hold the trips
+    without an age bracket. Every mart is expected to have every year that the totals or another mart have, and a
+    year without totals has nothing that it should add up to.
     """
 
     def inspected(mart: str, rows: DataFrame) -> DataFrame:
@@ -41,30 +53,46 @@ def validate(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]])
         rows = rows.withColumns({"key": F.to_json(F.struct(*keys[mart])), "has_null": has_null})
         return _tagged(mart, rows, "key", "has_null")
 
-    def place(mart: str, rows: DataFrame) -> Column:
-        year = F.col("batch_year") if "batch_year" in rows.columns else F.lit(None).cast("int")
-        return F.struct(F.lit(mart).alias("mart"), year.alias("batch_year"))
+    def due(mart: str, rows: DataFrame) -> Column:
+        trips = F.col("trip_count") - (F.col("unbracketed_count") if "age_bracket" in rows.columns else 0)
+        figures = {"batch_year": F.col("batch_year"), "trip_count": trips, "total_minutes": F.col("total_minutes")}
+        own = (F.when(F.lit(name in rows.columns), figure).alias(name) for name, figure in figures.items())
+        return F.struct(F.lit(mart).alias("mart"), *own)
 
     counts = ["row_count", "repeated_keys", "rows_with_nulls"]
-    found = (
+    found = computed_once(
         reduce(DataFrame.union, starmap(inspected, marts.items()))
         .groupBy("mart", "batch_year")
         .agg(
             F.count("*").alias("row_count"),
             (F.count("*") - F.count_distinct("key")).alias("repeated_keys"),
             F.count_if("has_null").alias("rows_with_nulls"),
-            F.sum("trip_count").alias("trip_count"),
+            F.sum("trip_count").alias("found_trips"),
+            merged_minutes().alias("found_minutes"),
         )
     )
-    found = computed_once(found)
-    expected = found.dropna(subset="batch_year").select(F.inline(F.array(*starmap(place, marts.items()))))
-    missing = F.max("trip_count").over(Window.partitionBy("batch_year")) - F.col("trip_count")
-    has_all_trips = (F.coalesce(missing, F.lit(0)) == 0) | (F.col("mart") == "rider_demographics")
-    is_sound = (F.col("row_count") > 0) & (F.col("repeated_keys") + F.col("rows_with_nulls") == 0) & has_all_trips
+    years = totals.unionByName(found.select("batch_year").dropna(), allowMissingColumns=True).fillna(0)
+    expected = years.select(F.inline(F.array(*starmap(due, marts.items()))))
+    figures = [*counts, "found_trips", "found_minutes"]
+    missing_trips = F.col("trip_count") - F.col("found_trips")
+    missing_minutes = F.col("total_minutes") - F.col("found_minutes")
+    faults = [
+        F.col("row_count") == 0,
+        F.col("repeated_keys") + F.col("rows_with_nulls") > 0,
+        missing_trips != 0,
+        F.abs(missing_minutes) > 1e-12 * F.abs("total_minutes"),
+    ]
     return (
         found.unionByName(expected, allowMissingColumns=True)
         .groupBy("mart", "batch_year")
-        .agg(*(F.max(name).alias(name) for name in (*counts, "trip_count")))
-        .fillna(0, counts)
-        .select("mart", "batch_year", *counts, missing.alias("missing_trips"), is_sound.alias("is_sound"))
+        .agg(*(F.max(name).alias(name) for name in (*figures, "trip_count", "total_minutes")))
+        .fillna(0, figures)
+        .select(
+            "mart",
+            "batch_year",
+            *counts,
+            missing_trips.alias("missing_trips"),
+            missing_minutes.alias("missing_minutes"),
+            (~F.greatest(*faults)).alias("is_sound"),
+        )
     )

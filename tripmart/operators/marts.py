@@ -21,6 +21,9 @@ SIDES: tuple[Side, Side] = ("start", "end")
 
 _RIDER_CELL = ("gender", "age_bracket", "user_type")
 
+# A year's rider grid is built in this many separate tasks.
+_GRID_SALTS = 32
+
 
 def _batch(by_batch: bool) -> list[str]:
     return ["batch_year"] if by_batch else []
@@ -30,6 +33,10 @@ def _grouped(trips: DataFrame, by_batch: bool, *keys: str) -> GroupedData:
     return trips.groupBy(*_batch(by_batch), *keys)
 
 
+def _usage(in_seconds: bool) -> list[Column]:
+    return [trip_count(), total_seconds() if in_seconds else total_minutes()]
+
+
 def date_span() -> list[Column]:
     """The group's `first_date` and `last_date`."""
     return [F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date")]
@@ -37,13 +44,12 @@ def date_span() -> list[Column]:
 
 def trips_daily(trips: DataFrame, *, by_batch: bool = True, in_seconds: bool = False) -> DataFrame:
     """Trips and riding time per day, in minutes unless `in_seconds`. A day without trips has no row."""
-    riding_time = total_seconds() if in_seconds else total_minutes()
-    return _grouped(trips, by_batch, "start_date").agg(trip_count(), riding_time)
+    return _grouped(trips, by_batch, "start_date").agg(*_usage(in_seconds))
 
 
-def trips_hourly(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
-    """Trips and riding minutes per day and hour. A trip belongs wholly to the hour it starts in."""
-    return _grouped(trips, by_batch, "start_date", "start_hour").agg(trip_count(), total_minutes())
+def trips_hourly(trips: DataFrame, *, by_batch: bool = True, in_seconds: bool = False) -> DataFrame:
+    """Trips and riding time per day and hour. A trip belongs wholly to the hour it starts in."""
+    return _grouped(trips, by_batch, "start_date", "start_hour").agg(*_usage(in_seconds))
 
 
 def start_station_daily(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
@@ -76,7 +82,9 @@ def rider_demographics(
         for name in ("gender", "user_type")
     )
     cells = genders.join(user_types, "batch_year").withColumn("age_bracket", F.explode(F.lit(list(AGE_BRACKETS))))
-    grid = counts.select("batch_year", *period).distinct().join(cells, "batch_year")
+    cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_GRID_SALTS - 1))))
+    periods = counts.select("batch_year", *period).distinct().withColumn("salt", F.pmod(F.hash(*period), _GRID_SALTS))
+    grid = periods.join(cells, ["batch_year", "salt"]).drop("salt")
     return grid.join(counts, ["batch_year", *period, *_RIDER_CELL], "left").fillna(0, ["trip_count"])
 
 
@@ -114,9 +122,9 @@ def stations_final(stations: DataFrame) -> DataFrame:
     return stations.select(*STATION_KEY).distinct()
 
 
-def bike_usage(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
-    """Trips and riding minutes per bike."""
-    return _grouped(trips, by_batch, "bike_id").agg(trip_count(), total_minutes())
+def bike_usage(trips: DataFrame, *, by_batch: bool = True, in_seconds: bool = False) -> DataFrame:
+    """Trips and riding time per bike."""
+    return _grouped(trips, by_batch, "bike_id").agg(*_usage(in_seconds))
 
 
 def bike_service_span(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
@@ -124,9 +132,9 @@ def bike_service_span(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
     return _grouped(trips, by_batch, "bike_id").agg(*date_span())
 
 
-def bike_summary(trips: DataFrame, *, by_batch: bool = True) -> DataFrame:
+def bike_summary(trips: DataFrame, *, by_batch: bool = True, in_seconds: bool = False) -> DataFrame:
     """Service span and usage of each bike, from one aggregation instead of a join of two."""
-    return _grouped(trips, by_batch, "bike_id").agg(*date_span(), trip_count(), total_minutes())
+    return _grouped(trips, by_batch, "bike_id").agg(*date_span(), *_usage(in_seconds))
 
 
 def merged_minutes() -> Column:

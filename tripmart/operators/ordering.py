@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators.reuse import computed_once
 from tripmart.workspace import checkpoint
@@ -18,6 +19,24 @@ Running = tuple[Callable[[str], Column], Callable[[Column, Column], Column]]
 _SUM: Running = (F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
 _MAX: Running = (F.max, F.greatest)
 
+_CHUNKS_PER_TASK = 8
+
+
+def counted_chunks(stored: DataFrame, order: Sequence[str]) -> Column:
+    """A `chunk` that cuts rows into several ranges of `order` per task, about equally full however dense a key is.
+
+    The limits are the rows with the lowest hashes, a few for each task. Finding them reads `stored` at once.
+    """
+    count = _CHUNKS_PER_TASK * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = stored.select(*order)
+    place = F.struct(*order)
+    (drawn,) = places.orderBy(F.xxhash64(*order)).limit(count).agg(F.to_json(F.collect_list(place))).first()
+    limits = F.sort_array(F.from_json(F.lit(drawn), T.ArrayType(places.schema)))
+    strides = F.lit([1 << power for power in reversed(range(count.bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda at, stride: at + F.when(F.get(limits, at + stride) <= place, stride).otherwise(0)
+    )
+
 
 def with_earlier_totals(
     df: DataFrame,

@@ -17,15 +17,16 @@ _BAND_BITS = 16
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction], weight: str | None = None
 ) -> DataFrame:
     """Per group: its `size`, its `mean` and one column per quantile of the integer column `value`.
 
     Quantile q is the value at place ceil(q * size) in ascending order, so q = 1 is the maximum. A null
     key is a group of its own. Rows are counted per value, the counts per band of values locate each wanted
-    place, and only the bands that hold one are sorted.
+    place, and only the bands that hold one are sorted. With `weight`, a row stands for that many.
     """
-    histogram = computed_once(df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))).select(
+    rows = F.sum(weight) if weight else F.count("*")
+    histogram = computed_once(df.groupBy(*keys, value).agg(rows.alias("_rows"))).select(
         F.struct(*keys).alias("_group"), F.shiftright(value, _BAND_BITS).alias("_band"), value, "_rows"
     )
     group = Window.partitionBy("_group")

@@ -1,7 +1,7 @@
 """Night tours on which vans carry bikes from stations that can spare them to stations that will run short.
 
 A neighbourhood gets vans of its own for as many full loads as it can trade within itself. What is left over is
-pooled across the district, and then across the city. All nights and areas are planned side by side, and no pairs
+pooled across the district, and then across the service zone. All nights and areas are planned side by side, and no pairs
 of stations are formed: an area's spare bikes and its missing bikes are each laid end to end along a route, and
 every van takes the next vanload of both.
 """
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.geo import distance_m, is_on_map
+from tripmart.operators.reuse import computed_once
 
 
 @dataclass(frozen=True)
 class Grid:
-    """A division of the map into square areas within which bikes are moved.
+    """A division of each zone into square areas within which bikes are moved.
 
     Attributes:
         width: The side of an area in degrees; 0.01 is about a kilometre.
@@ -32,50 +33,56 @@ class Grid:
     def area(self) -> Column:
         """The area that a station lies in."""
         row, column = (F.floor(F.col(name) / self.width + self.shift) for name in ("station_lat", "station_lon"))
-        return F.struct(row.alias("row"), column.alias("column"))
+        return F.struct("zone_id", row.alias("row"), column.alias("column"))
 
 
-# Neighbourhood, district and city. The last grid joins the parts of a city that a border of the third cuts through.
-GRIDS = (Grid(0.02, full_loads_only=True), Grid(0.08, full_loads_only=True), Grid(0.64), Grid(0.64, shift=0.5))
+# Neighbourhood, district, and one square that holds the whole map.
+GRIDS = (Grid(0.02, full_loads_only=True), Grid(0.08, full_loads_only=True), Grid(720, shift=0.5))
 
 # A route sweeps its area in lanes of this many degrees, eastward and westward in turn.
 _LANE_WIDTH = 0.01
 
 
-def night_surplus(balance: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and `service_date`, the bikes it can spare that morning, or as a negative number lacks.
+def night_surplus(balance: DataFrame, stock: DataFrame, recent_days: int = 7, reserve: int = 2) -> DataFrame:
+    """Per station and `service_date`, the bikes it can spare that midnight, or as a negative number lacks.
 
-    That is what it gained the day before, less what it needs to get through the day. `balance` is the daily
-    station balance: observed, to cost past nights, or forecast, to plan coming ones. `stations` has one
-    position per id; a van cannot visit a station that is not on the map.
+    A station should start the day with the most that it needed on any of the `recent_days` before, plus a
+    `reserve`, as far as its docks go. Nothing of the day itself is used, so the coming night is planned like any
+    other. `balance` is the daily station balance and `stock` the usable midnight stock; a van cannot visit a
+    station that is not on the map.
     """
-    gained = F.greatest(F.col("arrivals") - F.col("departures"), F.lit(0))
-    entries = F.array(
-        F.struct(F.date_add("event_date", 1).alias("service_date"), gained.alias("bikes")),
-        F.struct(F.col("event_date").alias("service_date"), (-F.col("bikes_needed")).alias("bikes")),
-    )
-    lat, lon = F.col("station_lat"), F.col("station_lon")
-    return (
-        balance.select("station_id", F.inline(entries))
-        .groupBy("service_date", "station_id")
-        .agg(F.sum("bikes").alias("surplus"))
-        .where(F.col("surplus") != 0)
-        .join(stations.where(is_on_map(lat, lon)).select("station_id", lat, lon), "station_id")
+    days_after = F.sequence(F.date_add("event_date", 1), F.date_add("event_date", recent_days))
+    needs = (
+        balance.select("station_id", F.explode(days_after).alias("stock_date"), "bikes_needed")
+        .groupBy("station_id", "stock_date")
+        .agg(F.max("bikes_needed").alias("need"))
     )
+    wanted = F.least(F.coalesce("need", F.lit(0)) + reserve, "docks")
+    stations = stock.where(is_on_map(F.col("lat"), F.col("lon"))).join(needs, ["station_id", "stock_date"], "left")
+    return stations.select(
+        F.col("stock_date").alias("service_date"),
+        "station_id",
+        (F.col("bikes") - wanted).alias("surplus"),
+        F.col("lat").alias("station_lat"),
+        F.col("lon").alias("station_lon"),
+        "zone_id",
+    ).where(F.col("surplus") != 0)
 
 
 def plan_tours(surplus: DataFrame, van_capacity: int = 20, grids: Sequence[Grid] = GRIDS) -> DataFrame:
     """One row per stop of each night's tours, for the output of `night_surplus`.
 
-    A van starts empty, makes its pickups, never holds more than `van_capacity`, and unloads everything at
-    its drop-offs. No station gives more than it can spare or gets more than it lacks. Where an area cannot
-    cover its needs, the largest are served first.
+    A van stays in one zone. It starts empty, makes its pickups, never holds more than `van_capacity`, and unloads
+    everything at its drop-offs. No station gives more than it can spare or gets more than it lacks. Where an area
+    cannot cover its needs, the largest are served first. What a station still lacks then is a row without a tour,
+    whose action is `left short`.
     """
     stations, trades = surplus, []
     for level, grid in enumerate(grids):
         stations = _allot(stations, grid, van_capacity, f"bikes_{level}")
         area = F.struct(F.lit(level).alias("level"), grid.area().alias("square"))
         trades.append(F.struct(area.alias("area"), F.col(f"bikes_{level}").alias("bikes")))
+    stations = computed_once(stations)
     stops = _cut_into_vanloads(stations.select("*", F.inline(F.array(*trades))), van_capacity)
 
     night = Window.partitionBy("service_date")
@@ -83,7 +90,7 @@ def plan_tours(surplus: DataFrame, van_capacity: int = 20, grids: Sequence[Grid]
     lat, lon = F.col("station_lat"), F.col("station_lon")
     leg_m = distance_m(F.lag(lat).over(tour), F.lag(lon).over(tour), lat, lon)
     stop_number = F.row_number().over(tour)
-    return stops.withColumn("tour_number", F.dense_rank().over(night.orderBy("area", "van"))).select(
+    tours = stops.withColumn("tour_number", F.dense_rank().over(night.orderBy("area", "van"))).select(
         "service_date",
         "tour_number",
         stop_number.alias("stop_number"),
@@ -93,6 +100,10 @@ def plan_tours(surplus: DataFrame, van_capacity: int = 20, grids: Sequence[Grid]
         F.sum("bikes").over(tour).alias("load_after"),
         F.when(stop_number > 1, leg_m / 1000).otherwise(0.0).alias("leg_km"),
     )
+    unmet = stations.where(F.col("surplus") < 0).select(
+        "service_date", "station_id", F.lit("left short").alias("action"), (-F.col("surplus")).alias("bike_count")
+    )
+    return tours.unionByName(unmet, allowMissingColumns=True)
 
 
 def _allot(stations: DataFrame, grid: Grid, van_capacity: int, name: str) -> DataFrame:

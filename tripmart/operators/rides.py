@@ -2,7 +2,7 @@
 
 A ride is a distinct trip of positive duration, under way from its start, included, to its end, excluded.
 Nothing here puts all rides of a bike into one task: a default id that a faulty dock writes on a third of
-all trips is worked through week by week like any other.
+all trips is cut into ranges of equally many rides, even if they all lie in one week.
 """
 
 from fractions import Fraction
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import SECONDS_PER_DAY, floor_seconds, from_seconds, seconds_later, to_seconds
-from tripmart.operators.ordering import with_earlier_totals, with_previous
+from tripmart.operators.ordering import counted_chunks, with_earlier_totals, with_previous
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.operators.stations import is_known
 from tripmart.schemas import TRIP_KEY
+from tripmart.workspace import materialize
 
 _RIDE_ORDER = TRIP_KEY[1:]
 
@@ -64,11 +65,13 @@ def overlapping_rides(rides: DataFrame) -> DataFrame:
 
     A running count of starts and ends gives the number of open rides, so no pairs of rides are formed.
     """
+    events = _events(materialize(rides, "rides"), *TRIP_KEY, "ends")
+    order = ["second", "change", *_RIDE_ORDER]
     swept = with_earlier_totals(
-        _events(rides, *TRIP_KEY, "ends"),
+        events,
         keys=["bike_id"],
-        order=["second", "change", *_RIDE_ORDER],
-        chunk=_week("second"),
+        order=order,
+        chunk=counted_chunks(events, ["bike_id", *order]),
         sums={"overlap_count": F.col("change")},
         maxima={"latest_end": F.col("ends")},
     )
@@ -109,9 +112,48 @@ def station_daily_balance(rides: DataFrame) -> DataFrame:
     )
 
 
+def station_availability(rides: DataFrame, stock: DataFrame) -> DataFrame:
+    """Replay each day's rides against its usable midnight `stock`: the riders failed, and the time empty and full.
+
+    The level stays between 0 and the docks, and what would take it further is missed. That is no running sum, so
+    a station's day is folded in order. Events are first netted per second, which leaves it at most 86,400 steps.
+    """
+    step = F.struct(
+        F.pmod("second", F.lit(SECONDS_PER_DAY)).alias("at"), (F.col("arrivals") - F.col("departures")).alias("net")
+    )
+    days = (
+        _per_second(_events(rides).where(is_known()), "station_id")
+        .groupBy("station_id", _date("second").alias("stock_date"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    )
+    docks, zero = F.col("docks").cast("bigint"), F.lit(0).cast("bigint")
+    figures = ("missed_departures", "missed_returns", "empty_seconds", "full_seconds")
+
+    def state(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(("level", "since", *figures), values, strict=True)))
+
+    def advance(day: Column, step: Column) -> Column:
+        wanted, elapsed = day["level"] + step["net"], step["at"] - day["since"]
+        return state(
+            F.least(F.greatest(wanted, zero), docks),
+            step["at"],
+            day["missed_departures"] + F.greatest(-wanted, zero),
+            day["missed_returns"] + F.greatest(wanted - docks, zero),
+            day["empty_seconds"] + F.when(day["level"] == 0, elapsed).otherwise(zero),
+            day["full_seconds"] + F.when(day["level"] == docks, elapsed).otherwise(zero),
+        )
+
+    midnight = F.array(F.struct((zero + SECONDS_PER_DAY).alias("at"), zero.alias("net")))
+    steps = F.coalesce(F.concat("steps", midnight), midnight)
+    replay = F.aggregate(steps, state(F.least("bikes", docks), *[zero] * 5), advance)
+    key = ["station_id", "stock_date"]
+    return stock.join(days, key, "left").select(*key, F.inline(F.array(replay))).select(*key, *figures)
+
+
 def _pauses(rides: DataFrame) -> DataFrame:
     """The gaps between a bike's successive rides: where it was left, where it was next taken, and how long after."""
-    paired = with_previous(rides, ["bike_id"], _RIDE_ORDER, _week("begins"), ["end_station_id", "ends"])
+    rides = materialize(rides, "rides")
+    paired = with_previous(rides, ["bike_id"], _RIDE_ORDER, counted_chunks(rides, TRIP_KEY), ["end_station_id", "ends"])
     return paired.select(
         "bike_id",
         "start_ts",
@@ -142,11 +184,11 @@ def bike_idle_time(rides: DataFrame) -> DataFrame:
 
 
 def merge_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join a bike's spells of use (`begins`, `ends`, `ride_count`) that lie at most `gap_seconds` apart.
+    """Join a bike's stored spells of use (`begins`, `ends`, `ride_count`) that lie at most `gap_seconds` apart.
 
     The result has the input's columns, so single rides and sessions merged earlier can be mixed freely.
     """
-    in_time = {"keys": ["bike_id"], "order": ["begins"], "chunk": _week("begins")}
+    in_time = {"keys": ["bike_id"], "order": ["begins"], "chunk": counted_chunks(spells, ["bike_id", "begins"])}
     extent = (F.max("ends").alias("ends"), F.sum("ride_count").alias("ride_count"))
     spells = spells.groupBy("bike_id", "begins").agg(*extent)
     spells = with_earlier_totals(spells, **in_time, maxima={"busy_until": F.col("ends")})

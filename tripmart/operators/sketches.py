@@ -1,11 +1,13 @@
 """Estimates from summaries of bounded size, for questions whose exact answer would shuffle every trip."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import trip_count
+from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.stations import between_known_stations
 
 FLEET_SKETCHES = "start_station_id bigint, batch_year int, trip_count bigint, bikes binary"
@@ -13,9 +15,7 @@ FLEET_SKETCHES = "start_station_id bigint, batch_year int, trip_count bigint, bi
 # 2**13 HyperLogLog registers: about 4 kB per sketch, with a standard error of 1.2%.
 _REGISTER_BITS = 13
 
-# Quantile summaries are off by at most one row in this many.
-_QUANTILE_ACCURACY = 2_000
-_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_QUANTILES = {f"p{percent}_seconds": Fraction(percent, 100) for percent in (50, 90, 99)}
 
 # Spark aggregates up to 128 sketches per task without sorting its rows.
 _ROUTE_SHARDS = 100
@@ -37,11 +37,15 @@ def active_fleet(sketches: DataFrame) -> DataFrame:
 
 
 def duration_quantiles(trips: DataFrame) -> DataFrame:
-    """The median and the tail of trip durations per start station, and under a null id for all trips."""
-    quantiles = F.percentile_approx("trip_duration", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return trips.rollup("start_station_id").agg(
-        trip_count(), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES))
-    )
+    """The median and the tail of trip durations per start station, and under a null id for all trips.
+
+    Durations are whole seconds, so their counts are a summary that is as small as a sketch and has no error.
+    Unlike one sketch per group, the counts of a busy station or of all trips are merged by many tasks.
+    """
+    counts = trips.groupBy("start_station_id", "trip_duration").agg(trip_count())
+    groups = counts.withColumn("start_station_id", F.explode(F.array("start_station_id", F.lit(None))))
+    quantiles = exact_quantiles(groups, ["start_station_id"], "trip_duration", _QUANTILES, weight="trip_count")
+    return quantiles.select("start_station_id", F.col("size").alias("trip_count"), *_QUANTILES)
 
 
 def busy_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -31,6 +31,11 @@ def between_known_stations(trips: DataFrame) -> DataFrame:
     return trips.where(is_known("start_station_id") & is_known("end_station_id"))
 
 
+def usable_stock(stock: DataFrame) -> DataFrame:
+    """The midnight counts of docks and bikes that are complete, not negative and at a possible position."""
+    return stock.dropna().where((F.least("docks", "bikes") >= 0) & (F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+
+
 def station_roles(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per year and station, and whether it is only an origin or only a destination."""
     side = F.col("side")
@@ -162,10 +167,11 @@ def station_churn(trips: DataFrame) -> DataFrame:
 
 
 def station_outages(trips: DataFrame, least_expected: float = 15.0, recent_days: int = 28) -> DataFrame:
-    """The runs of days on which a station saw no trip although it should have, and after which it came back.
+    """The runs of days on which a station saw no trip although it should have.
 
     What to expect is the station's share of all trip ends in the days up to the silence, times all trip ends
     during it. So a quiet station or a snowy week raises no alarm, but one lost day at a busy station does.
+    `silent_until` is null for a silence that lasts to the last day of the trips.
     """
     day, ends = F.col("start_date"), F.col("trip_count")
     daily = computed_once(trip_ends(trips, day).where(is_known()).groupBy("station_id", day).agg(trip_count()))
@@ -177,9 +183,10 @@ def station_outages(trips: DataFrame, least_expected: float = 15.0, recent_days:
         F.sum(ends).over(system_days.rangeBetween(1 - recent_days, 0)).alias("all_recently"),
         F.sum(ends).over(system_days).alias("all_through"),
         (F.sum(ends).over(system_days) - ends).alias("all_before"),
+        F.sum(ends).over(Window.partitionBy()).alias("all_ever"),
     )
     own_recently = F.sum(ends).over(station_days.rangeBetween(1 - recent_days, 0)).cast("double")
-    all_during = F.lead("all_before").over(station_days) - F.col("all_through")
+    all_during = F.coalesce(F.lead("all_before").over(station_days), "all_ever") - F.col("all_through")
     return (
         daily.join(system, "start_date")
         .select(

@@ -11,7 +11,7 @@ from tripmart.functions.geo import trip_distance_m
 from tripmart.operators.quality import clock_gap
 from tripmart.operators.quantiles import MEDIAN, exact_quantiles
 from tripmart.schemas import TRIP_KEY
-from tripmart.workspace import Workspace
+from tripmart.workspace import Workspace, materialize
 
 # Signals are scaled like standard deviations; from this score up, a trip is worth a look.
 SUSPECT_SCORE = 4.0
@@ -34,7 +34,28 @@ def score_suspect_trips(trips: DataFrame) -> DataFrame:
     riders of each type take over each distance, and which stations bikes leave again. The score is the length
     of the vector of signals, so several mild oddities add up.
     """
-    workspace = Workspace(trips.sparkSession, "suspects")
+    with Workspace(trips.sparkSession, "suspects") as workspace:
+        return materialize(_score(trips, workspace), "scores")
+
+
+def incident_recall(scored: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per `kind` of incident: the trips with a confirmed case, and how many of them the scores mark as suspect.
+
+    A case names its trip by bike and start. One that matches no clean trip is left out.
+    """
+    trip = ["bike_id", "start_ts"]
+    confirmed = incidents.where(F.col("status") == "confirmed").select("kind", *trip).distinct()
+    return (
+        scored.join(confirmed, trip)
+        .groupBy("kind", *trip)
+        .agg(F.bool_or("is_suspect").alias("is_suspect"))
+        .groupBy("kind")
+        .agg(F.count("*").alias("confirmed_count"), F.count_if("is_suspect").alias("suspect_count"))
+        .withColumn("recall", F.col("suspect_count") / F.col("confirmed_count"))
+    )
+
+
+def _score(trips: DataFrame, workspace: Workspace) -> DataFrame:
     km = F.col("km")
     distance_band = F.when(km.isNull(), -2).when(km == 0, -1).otherwise(F.floor(4 * F.log1p(4 * km)))
     trips = workspace.save(

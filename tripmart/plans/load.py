@@ -9,16 +9,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import marts, profiling
 from tripmart.operators.cleaning import DEFAULT_RULES, TYPED_NAMES, CleaningRules, complete_trips, parse_trips
+from tripmart.operators.mart_checks import control_totals
 from tripmart.schemas import FILE_KEY, TRIP_FIELDS, TRIP_KEY
 from tripmart.sinks.mart_store import FINAL_STATIONS, MartStore
 from tripmart.sinks.table import Table
-from tripmart.sources.landing import NAME_PATTERN, read_landing_folder, select_trip_files
-from tripmart.sources.trip_files import file_report, raw_trips, read_lines
+from tripmart.sources.landing import NAME_PATTERN, read_landing_folder, require_trip_files, select_trip_files
+from tripmart.sources.trip_files import file_report, raw_trips, read_lines, without_failed_files
 from tripmart.workspace import Workspace, run_together
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ class Load:
 
 @dataclass(frozen=True)
 class DryRun(Load):
-    """A load that wrote nothing. Its marts are computed on demand, and its data can be profiled."""
+    """A load that wrote nothing. Its marts are computed on demand, in seconds, and its data can be profiled."""
 
     raw: DataFrame
     trips: DataFrame
@@ -62,7 +63,7 @@ class DryRun(Load):
 
 
 def build_marts(
-    parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, by_station_id: bool = False
+    parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, by_station_id: bool = False, in_seconds: bool = False
 ) -> dict[str, DataFrame]:
     """The six yearly marts of parsed trips. With `by_station_id`, departures are counted without coordinates."""
     trips = complete_trips(parsed, rules)
@@ -71,12 +72,12 @@ def build_marts(
     else:
         departures = {"start_station_daily_geo": marts.start_station_daily_geo(trips)}
     return {
-        "trips_daily": marts.trips_daily(trips),
-        "trips_hourly": marts.trips_hourly(trips),
+        "trips_daily": marts.trips_daily(trips, in_seconds=in_seconds),
+        "trips_hourly": marts.trips_hourly(trips, in_seconds=in_seconds),
         "rider_demographics": marts.rider_demographics(trips, parsed),
         "stations_by_year": marts.stations_by_year(trips),
         **departures,
-        "bike_summary": marts.bike_summary(trips),
+        "bike_summary": marts.bike_summary(trips, in_seconds=in_seconds),
     }
 
 
@@ -86,15 +87,23 @@ def load_folder(
     out_folder: str,
     years: Iterable[int],
     rules: CleaningRules = DEFAULT_RULES,
+    *,
+    name_pattern: str = NAME_PATTERN,
+    allow_empty_years: bool = False,
     **options,
 ) -> Load:
     """Load `<raw_folder>/<year>/` for each of `years` into the marts under `out_folder`.
 
-    `rules` holds the year that ages refer to and the choice for missing end stations. The options are those
-    of `load_files`.
+    `rules` holds the year that ages refer to and the choice for missing end stations. Unless `allow_empty_years`,
+    nothing is written if a year's folder has files but no trip file, or if a stored year has no files any more.
+    The other options are those of `load_files`.
     """
     years = list(years)
-    return load_files(read_landing_folder(spark, raw_folder, years), out_folder, years, rules, **options)
+    landing = read_landing_folder(spark, raw_folder, years)
+    if not allow_empty_years:
+        stored_days = MartStore(spark, out_folder).table("trips_daily").read(years)
+        require_trip_files(landing, name_pattern, batch_years(stored_days))
+    return load_files(landing, out_folder, years, rules, name_pattern=name_pattern, **options)
 
 
 def load_files(
@@ -113,24 +122,22 @@ def load_files(
     read and dropped. With `dry_run`, nothing is written and a `DryRun` is returned.
     """
     spark, years = landing.sparkSession, list(years)
-    lines = read_lines(select_trip_files(landing, years, name_pattern))
-    parsed_lines = parse_trips(lines, rules)
+    files = select_trip_files(landing, years, name_pattern)
     if dry_run:
+        lines = read_lines(files)
+        parsed_lines = parse_trips(lines, rules)
         parsed = parsed_lines.where("is_row")
-        lazy_marts = build_marts(parsed, rules, by_station_id=by_station_id)
+        lazy_marts = build_marts(parsed, rules, by_station_id=by_station_id, in_seconds=True)
         return DryRun(lazy_marts, report_files(parsed_lines), raw_trips(lines), complete_trips(parsed, rules))
 
     store = MartStore(spark, out_folder)
     report = Table(spark, f"{out_folder}/file_report", FILE_REPORT, "csv", "batch_year")
     with Workspace(spark, "load") as workspace:
-        parsed_lines = save_for_marts(parsed_lines, workspace)
-        parsed = parsed_lines.where("is_row")
-        check = partial(require_complete, complete_trips(parsed, rules))
-        _, yearly = run_together(spark, [check, partial(build_marts, parsed, rules, by_station_id=by_station_id)])
-        run_together(
+        parsed_lines, parsed = read_and_save(files, workspace, rules)
+        yearly, _ = run_together(
             spark,
             [
-                partial(store.replace_years, yearly, years, then_rebuild_stations=True),
+                partial(store_marts, parsed, store, years, rules, by_station_id=by_station_id),
                 partial(_store_report, report, report_files(parsed_lines), years),
             ],
         )
@@ -148,13 +155,48 @@ def load_trips(
     """Replace `years` in the stored marts by what the staged trips in `raw` hold for them, even if nothing."""
     with Workspace(raw.sparkSession, "load") as workspace:
         parsed = save_for_marts(parse_trips(raw.where(F.col("batch_year").isin(list(years))), rules), workspace)
-        store.replace_years(build_marts(parsed, rules), years, then_rebuild_stations=rebuild_stations)
+        store_marts(parsed, store, years, rules, rebuild_stations=rebuild_stations)
+
+
+def store_marts(
+    parsed: DataFrame,
+    store: MartStore,
+    years: Sequence[int],
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    by_station_id: bool = False,
+    rebuild_stations: bool = True,
+) -> list[str]:
+    """Replace `years` in the marts and their control totals by the `parsed` rows. Returns the yearly marts' names."""
+    yearly = build_marts(parsed, rules, by_station_id=by_station_id)
+    run_together(
+        store.spark,
+        [
+            partial(store.replace_years, yearly, years, then_rebuild_stations=rebuild_stations),
+            partial(store.control_totals.replace, control_totals(complete_trips(parsed, rules)), years),
+        ],
+    )
+    return list(yearly)
+
+
+def read_and_save(files: DataFrame, workspace: Workspace, rules: CleaningRules) -> tuple[DataFrame, DataFrame]:
+    """Unzip, parse and store trip files in one pass. Returns all their lines, and the rows of the sound files."""
+    lines = save_for_marts(parse_trips(read_lines(files, workspace, check_first=False), rules), workspace)
+    return lines, without_failed_files(lines, workspace)
 
 
 def save_for_marts(parsed: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store parsed rows. No mart reads the stop time, their bulkiest column, so only its presence is kept."""
+    """Store parsed rows. No mart reads the stop time, their bulkiest column, so only its presence is kept.
+
+    Raises if a field of a clean row was null on the way: the marts' keys and sums rely on there being none.
+    """
+    nulls = Observation()
+    counts = (F.count_if(F.col("is_clean") & F.isnull(name)).alias(name) for name in TYPED_NAMES.values())
     slim = parsed.drop("digest", "header").withColumn("stop_time", F.left("stop_time", F.lit(0)))
-    return workspace.save(slim)
+    saved = workspace.save(slim.observe(nulls, *counts))
+    if found := {name: count for name, count in nulls.get.items() if count}:
+        raise ValueError(f"clean trips hold nulls: {found}")
+    return saved
 
 
 def batch_years(rows: DataFrame) -> list[int]:
@@ -164,16 +206,7 @@ def batch_years(rows: DataFrame) -> list[int]:
 
 def report_files(parsed_lines: DataFrame) -> DataFrame:
     """The `FILE_REPORT` of parsed lines."""
-    dropped = F.count_if(F.col("is_row") & ~F.col("is_clean")).alias("dropped_count")
-    return file_report(parsed_lines, dropped, by=FILE_KEY).drop("path")
-
-
-def require_complete(trips: DataFrame) -> None:
-    """Raise if any field of any trip is null: the marts' keys and sums rely on there being none."""
-    counts = profiling.null_counts(trips.select(*TYPED_NAMES.values()))
-    nulls = {row.column_name: row.null_count for row in counts.collect() if row.null_count}
-    if nulls:
-        raise ValueError(f"clean trips hold nulls: {nulls}")
+    return file_report(parsed_lines, by=FILE_KEY, dropped_count=F.col("is_row") & ~F.col("is_clean")).drop("path")
 
 
 def _store_report(table: Table, report: DataFrame, years: Sequence[int]) -> None:

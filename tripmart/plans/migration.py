@@ -7,8 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.csv_text import CSV_DIALECT
 from tripmart.operators.marts import stations_final
+from tripmart.operators.ordering import with_position
 from tripmart.operators.stored_marts import (
+    RIDERS,
     STATION_DAYS,
     STATIONS,
     STORED_MARTS,
@@ -58,21 +61,25 @@ def finalize_stations(mart_files: DataFrame, folder: str) -> Table:
     return export_sorted(stations_final(read_values(rows, STATIONS)), folder, "stations_final", STATION_KEY)
 
 
-def export_in_stored_layout(marts: Mapping[str, DataFrame], folder: str) -> dict[str, Table]:
+def export_in_stored_layout(marts: Mapping[str, DataFrame], folder: str) -> None:
     """Write marts under `folder` with the names and headers that earlier loaders used, replacing an earlier export.
 
-    A dashboard that reads those can then switch over unchanged. As there, rows follow each other year by year
-    without a year column. Each name is a folder of CSV files, and the tables are returned by mart.
+    As there, rows follow each other year by year without a year column, and the rider mart starts with an unnamed
+    row number. Unlike there, each name is a folder of CSV parts in row order, so that no task writes a whole mart.
+    A dashboard keeps its fields and formulas, but has to read the folder instead of one file.
     """
     layouts = {mart.table_name: mart for mart in STORED_MARTS}
     layouts["start_station_daily"] = replace(STATION_DAYS, file_name="mart_start_station_ids.csv")
-    layouts["stations_final"] = replace(STATIONS, file_name="mart_distinct_stations_final.csv")
+    layouts["stations_final"] = replace(STATIONS, file_name="distinct_stations_final.csv")
 
-    def export(layout: StoredMart, rows: DataFrame) -> Table:
-        headers = {column.name: column.header for column in layout.columns if column.name in rows.columns}
-        rows = rows.orderBy(*rows.columns).select(*headers).withColumnsRenamed(headers)
-        table = Table(rows.sparkSession, f"{folder}/{layout.file_name}", rows.schema, "csv")
-        table.replace(rows)
-        return table
+    def export(layout: StoredMart, rows: DataFrame) -> None:
+        columns = [F.col(column.name).alias(column.header) for column in layout.columns if column.name in rows.columns]
+        order = rows.columns
+        if layout is RIDERS:
+            rows = with_position(rows, order, within=["batch_year"])
+            columns.insert(0, (F.col("position") - 1).alias(""))
+        writer = rows.orderBy(*order).select(*columns).write.options(**CSV_DIALECT, emptyValue="")
+        writer.csv(f"{folder}/{layout.file_name}", mode="overwrite", header=True)
 
-    return {name: export(layouts[name], rows) for name, rows in marts.items()}
+    for name, rows in marts.items():
+        export(layouts[name], rows)

@@ -1,16 +1,15 @@
 """Queries on the landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.operators import file_checks
 from tripmart.plans.staging import stage_files, staged_months, with_year_month
-from tripmart.queries.inputs import LOAD_YEARS, read_trip_files
+from tripmart.queries.inputs import LOAD_YEARS, TRIP_NAMES, read_trip_files
 from tripmart.queries.shared_sql import YEAR_MONTH
 from tripmart.schemas import FILE_KEY
 from tripmart.sources.landing import select_trip_files
 from tripmart.sources.tables import read_table
-from tripmart.sources.trip_files import file_report, raw_trips, read_lines
+from tripmart.sources.trip_files import file_report, raw_trips, read_lines, read_plain_lines, read_zipped_lines
 from tripmart.workspace import new_folder
 
 
@@ -29,22 +28,23 @@ FROM trip_files WHERE regexp_full_match(path, 'raw/(201[3-9]|2020)/[^/]*trips[^/
 
 def scan_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the readable plain CSV trip files, as text."""
-    return raw_trips(read_lines(read_trip_files(spark, data_dir).where(~F.col("is_archive"))))
+    return raw_trips(read_plain_lines(read_trip_files(spark, data_dir)))
 
 
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the readable zipped trip files, as text."""
-    return raw_trips(read_lines(read_trip_files(spark, data_dir).where("is_archive")))
+    return raw_trips(read_zipped_lines(read_trip_files(spark, data_dir)))
 
 
 def scan_skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip file: whether it can be read, with its rows and ragged lines or else the reason."""
-    return file_report(read_lines(read_trip_files(spark, data_dir)))
+    return file_report(read_lines(read_trip_files(spark, data_dir), check_first=False))
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each trip file gives before cleaning, 0 for an empty or unreadable one."""
-    return file_report(read_lines(read_trip_files(spark, data_dir)), by=FILE_KEY).select(*FILE_KEY, "row_count")
+    lines = read_lines(read_trip_files(spark, data_dir), check_first=False)
+    return file_report(lines, by=FILE_KEY).select(*FILE_KEY, "row_count")
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all trip files as one table, and count its files, rows and distinct rows per month."""
-    staged = stage_files(read_table(spark, data_dir, "trip_files"), new_folder(spark, "staging"), LOAD_YEARS)
-    return staged_months(staged.read())
+    landing = read_table(spark, data_dir, "trip_files")
+    return staged_months(stage_files(landing, new_folder(spark, "staging"), LOAD_YEARS, TRIP_NAMES).read())
 
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip files of any year folder, samples included, that hold the same data as another."""
-    return file_checks.duplicate_files(select_trip_files(read_table(spark, data_dir, "trip_files"), years=None))
+    return file_checks.duplicate_files(select_trip_files(read_table(spark, data_dir, "trip_files"), None, TRIP_NAMES))
 
 
 def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:

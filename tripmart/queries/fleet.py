@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import fleet, rebalancing, rides, suspects
-from tripmart.operators.stations import latest_stations
-from tripmart.queries.inputs import read_clean, read_rides
+from tripmart.queries.inputs import read_clean, read_rides, read_stock
 from tripmart.queries.shared_sql import TRIP, WITH_CLEAN, WITH_RIDES, metres
+from tripmart.sources.tables import read_table
 
 _WITH_PAUSES = f"""{WITH_RIDES},
 pauses AS (
@@ -60,6 +60,38 @@ WHERE station_id <> 0 GROUP BY ALL
 """
 
 
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station would stand empty or full on each day, and how many riders it would fail."""
+    return rides.station_availability(read_rides(spark, data_dir), read_stock(spark, data_dir))
+
+
+STATION_AVAILABILITY_SQL = f"""{WITH_RIDES.replace("WITH", "WITH RECURSIVE", 1)},
+events AS (
+    SELECT start_station_id AS station_id, start_ts AS moment, -1 AS change FROM rides
+    UNION ALL SELECT end_station_id, end_ts, 1 FROM rides
+),
+steps AS (
+    SELECT station_id, moment::DATE AS stock_date, epoch(moment::TIME)::BIGINT AS second, sum(change)::BIGINT AS net,
+           row_number() OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS step
+    FROM events WHERE station_id <> 0 GROUP BY station_id, moment
+),
+replay(station_id, stock_date, docks, step, second, wanted) AS (
+    SELECT station_id, stock_date, docks, 0::BIGINT, 0::BIGINT, least(bikes, docks)::BIGINT FROM station_stock
+    WHERE COLUMNS(*) IS NOT NULL AND docks >= 0 AND bikes >= 0 AND abs(lat) <= 90 AND abs(lon) <= 180
+    UNION ALL
+    SELECT station_id, stock_date, docks, steps.step, steps.second, least(greatest(wanted, 0), docks) + net
+    FROM replay JOIN steps USING (station_id, stock_date) WHERE steps.step = replay.step + 1
+)
+SELECT station_id, stock_date, sum(greatest(-wanted, 0))::BIGINT AS missed_departures,
+       sum(greatest(wanted - docks, 0))::BIGINT AS missed_returns,
+       sum(if(wanted <= 0 OR docks = 0, lasts, 0))::BIGINT AS empty_seconds,
+       sum(if(wanted >= docks OR docks = 0, lasts, 0))::BIGINT AS full_seconds
+FROM (SELECT *, lead(second, 1, 86400) OVER (PARTITION BY station_id, stock_date ORDER BY step) - second AS lasts
+      FROM replay)
+GROUP BY ALL
+"""
+
+
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes that the operator moved between two stations, per month."""
     return rides.bike_relocations(read_rides(spark, data_dir))
@@ -118,11 +150,15 @@ FROM clean JOIN bikes USING (bike_id) GROUP BY ALL
 
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's van tours, stop by stop, from stations with spare bikes to those that will run short."""
-    trips = read_clean(spark, data_dir)
-    balance = rides.station_daily_balance(rides.distinct_rides(trips))
-    return rebalancing.plan_tours(rebalancing.night_surplus(balance, latest_stations(trips)))
+    balance = rides.station_daily_balance(read_rides(spark, data_dir))
+    return rebalancing.plan_tours(rebalancing.night_surplus(balance, read_stock(spark, data_dir)))
 
 
 def score_suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with a score for how unlike normal riding it is, and the reason if it is suspect."""
     return suspects.score_suspect_trips(read_clean(spark, data_dir))
+
+
+def suspect_score_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the trips that staff confirmed as thefts, docking faults or test rides the scores surface."""
+    return suspects.incident_recall(score_suspect_trips(spark, data_dir), read_table(spark, data_dir, "trip_incidents"))

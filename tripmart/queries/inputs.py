@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleaning import clean_trips, parse_trips
 from tripmart.operators.rides import distinct_rides
+from tripmart.operators.stations import usable_stock
 from tripmart.sources.landing import select_trip_files
 from tripmart.sources.tables import read_table, spread_if_unsplittable
 
 # The year folders that a full load covers.
 LOAD_YEARS = range(2013, 2021)
 
+# What the names of the trip files in a data folder contain.
+TRIP_NAMES = "trips"
+
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips, as text."""
@@ -36,6 +40,11 @@ def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rides(read_clean(spark, data_dir))
 
 
+def read_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable midnight counts of docks and bikes."""
+    return usable_stock(read_table(spark, data_dir, "station_stock"))
+
+
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trip files of a full load."""
-    return select_trip_files(read_table(spark, data_dir, "trip_files"), LOAD_YEARS)
+    return select_trip_files(read_table(spark, data_dir, "trip_files"), LOAD_YEARS, TRIP_NAMES)

@@ -7,22 +7,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import marts
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tripmart.operators.mart_checks import summarize, validate
+from tripmart.operators import marts, stored_marts
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, parse_trips
+from tripmart.operators.deliveries import latest_deliveries, replace_files
+from tripmart.operators.mart_checks import summarize
 from tripmart.plans import staging
 from tripmart.plans.extract import departures_by_season_and_gender, publish_extract
-from tripmart.plans.load import Load, batch_years, load_files, load_trips
+from tripmart.plans.gate import reload_files
+from tripmart.plans.load import Load, batch_years, build_marts, load_files, load_trips, save_for_marts
 from tripmart.plans.migration import export_in_stored_layout
 from tripmart.plans.reissues import apply_reissues
+from tripmart.plans.releases import diff_releases, publish_release
 from tripmart.plans.resume import load_unfinished_years
-from tripmart.queries.inputs import LOAD_YEARS, read_clean, read_for_parsing, read_raw
+from tripmart.queries.inputs import LOAD_YEARS, TRIP_NAMES, read_clean, read_for_parsing, read_raw
 from tripmart.queries.marts import RIDER_GRID
 from tripmart.queries.shared_sql import STATION, USAGE, WITH_CLEAN, WITH_ENDS, cleaning
-from tripmart.sinks.mart_store import FINAL_STATIONS, MART_KEYS, MartStore
+from tripmart.sinks.mart_store import FINAL_STATIONS, MartStore
 from tripmart.sinks.sorted_export import export_sorted, read_with_position
 from tripmart.sources.landing import SAMPLE_YEAR
 from tripmart.sources.literal import literal_table
+from tripmart.sources.mart_files import read_mart_folder, read_mart_lines
 from tripmart.sources.tables import read_table
 from tripmart.workspace import Workspace, new_folder, run_together
 
@@ -32,7 +36,8 @@ _KNOWN_DESTINATIONS = CleaningRules(drop_unknown_destinations=True)
 def _load(
     spark: SparkSession, data_dir: str, years: Sequence[int], rules: CleaningRules = DEFAULT_RULES, **options
 ) -> Load:
-    return load_files(read_table(spark, data_dir, "trip_files"), new_folder(spark, "marts"), years, rules, **options)
+    landing = read_table(spark, data_dir, "trip_files")
+    return load_files(landing, new_folder(spark, "marts"), years, rules, name_pattern=TRIP_NAMES, **options)
 
 
 def load_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,7 @@ def load_marts_known_destinations(spark: SparkSession, data_dir: str) -> DataFra
 
 def dry_run_sample_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the load on the sample folder without writing; returns its trips and seconds per day."""
-    trial = _load(spark, data_dir, [SAMPLE_YEAR], _KNOWN_DESTINATIONS, dry_run=True)
-    return marts.trips_daily(trial.trips, in_seconds=True)
+    return _load(spark, data_dir, [SAMPLE_YEAR], _KNOWN_DESTINATIONS, dry_run=True).marts["trips_daily"]
 
 
 def load_years_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,27 +128,53 @@ SELECT 'stations_final', NULL, count(DISTINCT ({STATION})), NULL, NULL FROM ends
 """
 
 
-def _load_staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _load_staged(spark: SparkSession, data_dir: str) -> MartStore:
     raw, store = read_raw(spark, data_dir), MartStore(spark, new_folder(spark, "marts"))
     load_trips(read_for_parsing(spark, data_dir), store, batch_years(raw))
-    return store.read_all()
+    return store
 
 
 def validate_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged trips, and check each stored mart and year for repeated keys, nulls and lost trips."""
-    return validate(_load_staged(spark, data_dir), MART_KEYS)
+    """Load the staged trips, and check all seven marts per year for repeated keys, nulls, lost trips and minutes."""
+    return _load_staged(spark, data_dir).validate()
 
 
 VALIDATE_MARTS_SQL = f"""
 SELECT mart, batch_year, row_count, 0::BIGINT AS repeated_keys, 0::BIGINT AS rows_with_nulls,
-       max(trip_count) OVER (PARTITION BY batch_year) - trip_count AS missing_trips, true AS is_sound
+       0 * trip_count AS missing_trips, 0 * total_minutes AS missing_minutes, true AS is_sound
 FROM ({RESUME_INTERRUPTED_LOAD_SQL})
 """
 
 
+def gate_yearly_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged trips, then reload from the trip files only the years that would lose no month."""
+    store = _load_staged(spark, data_dir)
+    verdicts = reload_files(read_table(spark, data_dir, "trip_files"), store, LOAD_YEARS).verdicts.read()
+    final = store.read("trips_daily").groupBy("batch_year").agg(F.sum("trip_count").alias("final_trips"))
+    return verdicts.join(final, "batch_year", "left").fillna(0, ["final_trips"])
+
+
+def diff_mart_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts before and after the republished files, the latter in seconds, and count what differs."""
+    raw, reissues = read_for_parsing(spark, data_dir), read_table(spark, data_dir, "trip_reissues")
+    folder = new_folder(spark, "releases")
+    with Workspace(spark, "parsed") as workspace:
+
+        def publish(name: str, rows: DataFrame, in_seconds: bool) -> None:
+            parsed = save_for_marts(parse_trips(rows), workspace)
+            publish_release(build_marts(parsed, in_seconds=in_seconds), f"{folder}/{name}")
+
+        current = replace_files(raw, reissues, workspace.save(latest_deliveries(reissues)))
+        run_together(spark, [partial(publish, "old", raw, False), partial(publish, "new", current, True)])
+    return diff_releases(spark, f"{folder}/old", f"{folder}/new", f"{folder}/diff").summary.read()
+
+
 def export_stored_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the marts under the headers of earlier loaders, for existing dashboards; returns the bike table."""
-    return export_in_stored_layout(_load_staged(spark, data_dir), new_folder(spark, "export"))["bike_summary"].read()
+    """Export the marts under the names and headers of earlier loaders; returns the bike mart as read back."""
+    folder, bikes = new_folder(spark, "export"), stored_marts.BIKES
+    export_in_stored_layout(_load_staged(spark, data_dir).read_all(), folder)
+    rows = read_mart_lines(read_mart_folder(spark, folder, bikes.file_name)).where("is_row")
+    return stored_marts.read_values(rows, bikes).select(*(F.col(part.name).alias(part.header) for part in bikes.columns))
 
 
 EXPORT_STORED_LAYOUT_SQL = f"""{WITH_CLEAN}

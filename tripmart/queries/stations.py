@@ -145,10 +145,10 @@ totals AS (SELECT seen, sum(trips) AS trips FROM known GROUP BY ALL),
 gaps AS (
     SELECT id AS station_id, seen + 1 AS silent_from,
            lead(seen) OVER (PARTITION BY id ORDER BY seen) - 1 AS silent_until
-    FROM known QUALIFY silent_from <= silent_until
+    FROM known QUALIFY coalesce(silent_from <= silent_until, true)
 )
 SELECT *, (SELECT sum(trips) FROM known WHERE id = station_id AND seen BETWEEN silent_from - 28 AND silent_from - 1)
-          * (SELECT sum(trips) FROM totals WHERE seen BETWEEN silent_from AND silent_until)
+          * (SELECT sum(trips) FROM totals WHERE seen BETWEEN silent_from AND coalesce(silent_until, seen))
           / (SELECT sum(trips) FROM totals WHERE seen BETWEEN silent_from - 28 AND silent_from - 1) AS expected_trips
 FROM gaps WHERE expected_trips >= 15
 """

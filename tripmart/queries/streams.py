@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.queries.inputs import LOAD_YEARS
+from tripmart.queries.inputs import LOAD_YEARS, TRIP_NAMES
 from tripmart.queries.shared_sql import STATION, TRIP, USAGE, WITH_CLEAN, WITH_ENDS, WITH_RIDES
 from tripmart.sources.tables import stream_table
 from tripmart.streaming.aggregates import BikeState, HourlyRidership, StationList
@@ -20,7 +20,7 @@ def _catch_up(job: type[FeedJob], spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, kept current from trip files as they land."""
-    job = FileIngest(spark, new_folder(spark, "stream"), LOAD_YEARS)
+    job = FileIngest(spark, new_folder(spark, "stream"), LOAD_YEARS, name_pattern=TRIP_NAMES)
     return job.catch_up(stream_table(spark, data_dir, "trip_files"))
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import folders
+from tripmart.operators.mart_checks import CONTROL_TOTALS, validate
 from tripmart.operators.marts import stations_final
 from tripmart.schemas import STATION_COLUMNS, STATION_KEY
 from tripmart.sinks.table import FileFormat, Table
@@ -34,8 +35,8 @@ FINAL_STATIONS = "stations_final"
 MART_KEYS = {mart: [column.split()[0] for column in key.split(",")] for mart, (key, *_) in YEARLY_MARTS.items()}
 MART_KEYS[FINAL_STATIONS] = list(STATION_KEY)
 
-# The marts whose size the calendar sets. The others grow with the stations or the bikes.
-_CALENDAR_MARTS = ("trips_daily", "trips_hourly", "rider_demographics")
+# The marts whose size the calendar sets. The others grow with the stations, the bikes or the riders' codes.
+_CALENDAR_MARTS = ("trips_daily", "trips_hourly")
 
 
 class MartStore:
@@ -45,6 +46,7 @@ class MartStore:
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.control_totals = Table(spark, f"{folder}/control_totals", CONTROL_TOTALS, file_format, "batch_year")
 
     def table(self, mart: str) -> Table:
         """The stored table of a mart."""
@@ -63,6 +65,17 @@ class MartStore:
         stored = folders.list_names(self.spark, self.folder)
         return {mart: self.read(mart) for mart in (*YEARLY_MARTS, FINAL_STATIONS) if mart in stored}
 
+    def counts_by_station_id(self) -> bool:
+        """Whether the stored departures are counted by station id alone."""
+        stored = folders.list_names(self.spark, self.folder)
+        return "start_station_daily" in stored and "start_station_daily_geo" not in stored
+
+    def validate(self) -> DataFrame:
+        """`mart_checks.validate` over the seven marts that a load writes, whether they are there or not."""
+        unused = "start_station_daily_geo" if self.counts_by_station_id() else "start_station_daily"
+        expected = {mart: self.read(mart) for mart in MART_KEYS if mart != unused}
+        return validate(expected | self.read_all(), MART_KEYS, self.control_totals.read())
+
     def replace_years(
         self, marts: Mapping[str, DataFrame], years: Sequence[int], *, then_rebuild_stations: bool = False
     ) -> None:

@@ -55,6 +55,12 @@ class Table:
         rows = reader.load(self.path, enforceSchema=False, mode="FAILFAST").selectExpr(*self._quoted_names)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
+    def partitions(self) -> list[int]:
+        """The values of `partition_by` that have a subfolder."""
+        prefix = f"{self.partition_by}="
+        names = folders.list_names(self.spark, self.path)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all earlier ones."""
         # Under Hadoop's default attempt number, the files that a killed append left behind would be committed too.

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from tripmart import folders
 from tripmart.functions.values import year_month
-from tripmart.schemas import LANDING_FILES
-from tripmart.sources.literal import literal_table
-from tripmart.sources.whole_files import ANY_FILE_AGE, MAX_FILE_BYTES, empty_files
+from tripmart.sources.listing import ANY_FILE_AGE, FILE_COLUMNS, described, list_files, relative_path
 
 # The year folder that holds sample files for dry runs. A load reads it only when asked to.
 SAMPLE_YEAR = 9999
 
 # A regular expression that the name of a trip file contains.
-NAME_PATTERN = "trips"
-
-# A plain file above this size is not read as one value, but in parts by many tasks.
-LARGE_FILE_BYTES = 256 << 20
+NAME_PATTERN = "trips|tripdata"
 
 _TRIP_PATH = r"\Araw/\d{4}/[^/]*\.(?:csv|zip)\z"
 
@@ -48,48 +43,52 @@ def select_trip_files(
     )
 
 
-def read_landing_folder(
-    spark: SparkSession, raw_folder: str, years: Iterable[int], large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The files of the year folders under `raw_folder`, as rows of `path`, `modified_at` and `content`.
+class NoTripFilesError(ValueError):
+    """A job would have replaced a year by nothing, because it found no trip file for it."""
+
+
+def require_trip_files(landing: DataFrame, name_pattern: str, stored_years: Iterable[int]) -> None:
+    """Raise for a year folder none of whose files is a trip file, and for one of `stored_years` without files.
+
+    Either is far more likely a wrong pattern or an unmounted folder than a year without trips.
+    """
+    folder_year = landing.withColumns(lineage_columns()).select("batch_year", F.lit(False).alias("has_trips"))
+    trip_year = select_trip_files(landing, None, name_pattern).select("batch_year", F.lit(True))
+    found = dict(folder_year.union(trip_year).groupBy("batch_year").agg(F.bool_or("has_trips")).collect())
+    if lacking := sorted(year for year in {*found, *stored_years} if not found.get(year)):
+        raise NoTripFilesError(f"no CSV or ZIP file whose name fits '{name_pattern}' in the folders of {lacking}")
 
-    A large plain file has its `location` instead of its content, and an archive too large to open has neither.
-    Only the requested folders are listed, and a year without a folder simply has no files.
+
+def read_landing_folder(spark: SparkSession, raw_folder: str, years: Iterable[int]) -> DataFrame:
+    """The files below the year folders under `raw_folder`, with `path` and `modified_at` as in a table of files.
+
+    Instead of its content each has its `location`, from which the readers stream it. Only the requested folders
+    are listed, and a year without a folder simply has no files.
     """
     if not folders.exists(spark, raw_folder):
         raise FileNotFoundError(f"there is no landing folder at {raw_folder}")
     year_folders = [f"{raw_folder}/{year:04d}" for year in sorted(set(years))]
-    year_folders = [folder for folder in year_folders if folders.exists(spark, folder)]
-    if not year_folders:
-        return literal_table(spark, [], LANDING_FILES)
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,zip}").load(year_folders)
-    empty = empty_files(scan).select(landing_path(F.col("path")), "content")
-    return _as_landing_rows(scan, large_file_bytes).unionByName(empty, allowMissingColumns=True)
+    files = list_files(spark, [folder for folder in year_folders if folders.exists(spark, folder)])
+    return _as_landing_rows(files, raw_folder)
 
 
-def stream_landing_folder(
-    spark: SparkSession, raw_folder: str, batch_bytes: int = 64 << 30, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, raw_folder: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The files of all year folders as they land, about `batch_bytes` of them at a time."""
     scan = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(FILE_COLUMNS)
         .options(pathGlobFilter="*.{csv,zip}", maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         .load(f"{raw_folder}/{'[0-9]' * 4}")
     )
-    return _as_landing_rows(scan, large_file_bytes)
+    return _as_landing_rows(described(scan), raw_folder)
 
 
-def landing_path(location: Column) -> Column:
-    """`raw/<year>/<name>` for a file, wherever its landing folder lies."""
-    return F.concat(F.lit("raw/"), F.substring_index(location, "/", -2)).alias("path")
-
-
-def _as_landing_rows(scan: DataFrame, large_file_bytes: int) -> DataFrame:
-    """A filter on file metadata is applied while listing, so the large files are never opened here."""
-    location = F.col("path")
-    common = (landing_path(location), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-    limit = F.when(F.col("_metadata.file_name").endswith(".zip"), MAX_FILE_BYTES).otherwise(large_file_bytes)
-    fits = F.col("_metadata.file_size") <= limit
-    large = scan.where(~fits).select(*common, F.when(location.endswith(".csv"), location).alias("location"))
-    return scan.where(fits).select(*common, "content").unionByName(large, allowMissingColumns=True)
+def _as_landing_rows(files: DataFrame, raw_folder: str) -> DataFrame:
+    below = relative_path(files.sparkSession, raw_folder)
+    return files.withColumns(
+        {
+            "path": F.concat(F.lit("raw/"), below),
+            "modified_at": F.timestamp_millis("modified_ms").cast("timestamp_ntz"),
+            "root": F.concat(F.lit(f"{raw_folder}/"), F.substring_index(below, "/", 1)),
+        }
+    )

@@ -1,4 +1,4 @@
-"""Reading the CSV marts that earlier loaders left behind, one set of files per run.
+"""Reading marts that are stored as CSV, such as those that earlier loaders left behind, one set of files per run.
 
 Their headers differ between runs, so columns are found by name, separately for every file.
 """
@@ -6,48 +6,51 @@ Their headers differ between runs, so columns are found by name, separately for
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv_text import split_fields, split_lines
-from tripmart.sources.whole_files import empty_files, spread_blocks
+from tripmart.functions.csv_text import split_fields
+from tripmart.sources.listing import list_files, read_text_files, relative_path
+from tripmart.sources.whole_files import cut_into_blocks, spread_blocks
+from tripmart.workspace import Workspace
 
-MART_PREFIX = "mart_"
+# A regular expression that is found in the names of marts, and not in those of master data.
+MART_PATTERN = "^mart_"
 MART_FILE_KEY = ("run_id", "file_name")
 
-_BLOCK_LINES = 10_000
+_RUN_NAME_AND_PART = r"\A(?:(\d{1,18})/)?([^/]+\.csv)(/[^/]+\.csv)?\z"
 
 
-def read_mart_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<folder>/<run id>/<name>.csv` as rows of `run_id`, `file_name` and `content`."""
-    scan = spark.read.format("binaryFile").load(f"{folder}/[0-9]*/*.csv")
-    files = scan.select("path", "content").union(empty_files(scan))
-    return files.select(
-        F.regexp_extract("path", r"(\d+)/[^/]*\z", 1).try_cast("bigint").alias("run_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string"),
-    )
+def read_mart_folder(
+    spark: SparkSession, folder: str, pattern: str = MART_PATTERN, workspace: Workspace | None = None
+) -> DataFrame:
+    """The marts of a folder whose name fits `pattern`, line by line, as input of `read_mart_lines`.
+
+    A mart is `<name>.csv` or `<run id>/<name>.csv`; without a run folder its `run_id` is 0. It is either a file
+    of any size or a folder of parts, each with the header. The lines pass through `workspace`.
+    """
+    run, name, part = (F.regexp_extract(relative_path(spark, folder), _RUN_NAME_AND_PART, group) for group in (1, 2, 3))
+    files = list_files(spark, [folder]).where((name != "") & name.rlike(pattern) & ((part == "") | (F.col("size") > 0)))
+    files = files.withColumns({"run_id": F.concat(F.lit("0"), run).cast("bigint"), "file_name": name})
+    lines = read_text_files(files.withColumn("root", F.lit(folder)), workspace or Workspace(spark, "lines"))
+    return lines.select(*MART_FILE_KEY, "header", "line")
 
 
 def read_mart_lines(files: DataFrame, *names: str) -> DataFrame:
-    """One row per line after the header of the mart files called `names`, by default of all marts.
+    """One row per line after the header of the marts called `names`, by default of all marts.
 
-    A row has its file's `header` and its own `fields`. `is_row` is false for a ragged line, and
-    null on the row that stands for a file without such lines. `header` is null for an empty file.
+    `files` is a table with each file's `content`, or comes from `read_mart_folder`. A row has its file's `header`
+    and its own `fields`. `is_row` is false for a ragged line, and null on a row that only stands for its file,
+    which a file without such lines always has. `header` is null for an empty file.
     """
     name = F.col("file_name")
-    files = files.where(name.isin(*names) if names else name.startswith(MART_PREFIX))
-    lines = split_lines(F.regexp_replace("content", "\\A\ufeff", ""))
-    block_starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_BLOCK_LINES))
-    cut_up = F.transform(block_starts, lambda start: F.slice("lines", start, _BLOCK_LINES))
-    blocks = (
-        files.select(*MART_FILE_KEY, lines.alias("lines"))
-        .withColumn("header", split_fields(F.get("lines", 0)))
-        .select(*MART_FILE_KEY, "header", F.posexplode(cut_up).alias("block_number", "block"))
-    )
-    return (
-        spread_blocks(blocks, files, MART_FILE_KEY)
-        .select(*MART_FILE_KEY, "header", F.explode_outer("block").alias("line"))
-        .select(*MART_FILE_KEY, "header", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
-        .withColumn("is_row", F.array_size("fields") == F.array_size("header"))
-    )
+    files = files.where(name.isin(*names)) if names else files
+    if "content" in files.columns:
+        files = files.where(name.rlike(MART_PATTERN))
+        blocks = spread_blocks(cut_into_blocks(files, F.col("content"), MART_FILE_KEY), files, MART_FILE_KEY)
+        lines = blocks.withColumn("header", split_fields(F.col("header"))).withColumn("line", F.explode_outer("block"))
+    else:
+        lines = files.withColumn("header", split_fields(F.col("header")))
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    is_row = F.array_size("fields") == F.array_size("header")
+    return lines.select(*MART_FILE_KEY, "header", fields).withColumn("is_row", is_row)
 
 
 def has_column(name: str | Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tripmart import folders
 from tripmart.schemas import LANDING_FILES, RAW_TRIPS
-from tripmart.sources.whole_files import ANY_FILE_AGE
+from tripmart.sources.listing import ANY_FILE_AGE
 
 SCHEMAS = {
     "trips": RAW_TRIPS,
@@ -16,10 +16,15 @@ SCHEMAS = {
     "mart_files": "run_id bigint, file_name string, content string",
     "calendar_days": "cal_date date, season string, holiday_name string",
     "gender_labels": "gender string, gender_label string",
+    "station_stock": "station_id bigint, stock_date date, zone_id bigint, lat double, lon double, docks int, bikes int",
+    "trip_incidents": (
+        "case_id bigint, bike_id bigint, start_ts timestamp_ntz, kind string, status string, reported_at timestamp_ntz"
+    ),
 }
 
 # One task gets through fewer rows than this before a shuffle would pay off.
 _WORTH_SPREADING = 100_000
+_ENOUGH_FILES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,9 +38,9 @@ def spread_if_unsplittable(table: DataFrame, by: str) -> DataFrame:
     Spark cannot split a row group, and tools that run on one machine often write only one or two. A table
     with enough files or row groups, as every large one has, is returned as it is.
     """
-    spark, files = table.sparkSession, table.inputFiles()
+    spark, files = table.sparkSession, folders.first_files(table, _ENOUGH_FILES)
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= min(cores, 16):
+    if len(files) >= min(cores, _ENOUGH_FILES):
         return table
     sizes = [size for file in files for size in folders.row_group_sizes(spark, unquote(file))]
     is_lumpy = max(sizes, default=0) > max(_WORTH_SPREADING, 3 * sum(sizes) / cores)

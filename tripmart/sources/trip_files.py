@@ -2,91 +2,104 @@
 
 Fields are bound by position, because header wording changes from year to year. A file that cannot be read
 is skipped whole and reported; a line with the wrong number of fields is ragged and costs only itself.
+
+Landed files come either with their `content`, from a table, or with their `location`, from a folder. All of
+them end up as lines in one parser, so neither the source nor the size of a file changes what is read.
 """
 
-import re
-from collections.abc import Iterable
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.functions.csv_text import CSV_DIALECT, count_fields
+from tripmart.functions.csv_text import CSV_DIALECT, count_fields, split_lines
 from tripmart.functions.values import present
-from tripmart.operators.reuse import computed_once
 from tripmart.schemas import TRIP_FIELDS
-from tripmart.sources.landing import landing_path, lineage_columns
-from tripmart.sources.literal import literal_table
-from tripmart.sources.unpack import BLOCK_SCHEMA, unpack_files
-from tripmart.sources.whole_files import decode_uri, spread_blocks
+from tripmart.sources.landing import lineage_columns
+from tripmart.sources.listing import read_text_files
+from tripmart.sources.unpack import BLOCK_SCHEMA, NO_HEADER, NOT_UTF8, digest_files, unpack_archives
+from tripmart.sources.whole_files import cut_into_blocks, spread_blocks
+from tripmart.workspace import Workspace
 
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*TRIP_FIELDS, "ragged_line"))
 _LINE_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"}
+_FILE_FACTS = ("path", "error", "digest", "header")
 
 # Spark's CSV parser fails the whole job on a line with more fields than this.
 _PARSER_FIELD_LIMIT = 20_480
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(
+    files: DataFrame, workspace: Workspace | None = None, *, check_first: bool = True, with_digest: bool = False
+) -> DataFrame:
     """One row per line after the header of each of the landed `files`.
 
-    `is_row` is true for a line with 15 fields and false for a ragged one. A file without lines, such as an
-    unreadable one, gives a row whose `is_row` is null. Each row has its file's `path`, `source_file`,
-    `batch_year`, `error` (null if it is readable), `header` and the `digest` of its unzipped data.
+    `is_row` is true for a line with 15 fields and false for a ragged one. Each row has its file's `path`,
+    `source_file`, `batch_year` and `header`. Further rows, whose `is_row` is null, stand for a file itself, so
+    that each file has a row: one of them has its `error`, or on request the `digest` of its unzipped data.
+
+    An archive's checksum comes last, so it is unzipped once to check it and once more for its lines. A caller
+    that counts or stores the lines saves that with `check_first=False`, and takes back those of a failed archive
+    through `file_report` or `without_failed_files`. Plain files of a folder pass through `workspace`.
     """
-    if "location" not in files.columns:
-        return _read_contents(files)
-    is_large = F.col("location").isNotNull()
-    lines = _read_contents(files.where(~is_large))
-    if locations := [file.location for file in files.where(is_large).select("location").collect()]:
-        lines = lines.unionByName(_read_in_parts(files.sparkSession, locations), allowMissingColumns=True)
-    return lines
-
-
-def _read_contents(files: DataFrame) -> DataFrame:
-    contents = files.select("path", "content")
-    blocks = spread_blocks(contents.mapInArrow(unpack_files, from_arrow_schema(BLOCK_SCHEMA)), contents, ["path"])
+    is_archive = F.col("path").endswith(".zip")
+    plain = _plain_lines(files.where(~is_archive), workspace, with_digest)
+    return _parse(plain.unionByName(_zipped_lines(files.where(is_archive), check_first, with_digest)))
+
+
+def read_plain_lines(files: DataFrame) -> DataFrame:
+    """`read_lines` of the files that are no archives, which needs no Python worker."""
+    return _parse(_plain_lines(files.where(~F.col("path").endswith(".zip")), None, with_digest=False))
+
+
+def read_zipped_lines(files: DataFrame) -> DataFrame:
+    """`read_lines` of the archives."""
+    return _parse(_zipped_lines(files.where(F.col("path").endswith(".zip")), check_first=True, with_digest=False))
+
+
+def _plain_lines(files: DataFrame, workspace: Workspace | None, with_digest: bool) -> DataFrame:
+    error = F.when(~F.col("is_utf8"), NOT_UTF8).when(F.isnull("header"), NO_HEADER)
+    no_digest = F.lit(None).cast("string")
+    if "content" in files.columns:
+        text = F.col("content").cast("string")
+        digest = F.sha2("content", 256) if with_digest else no_digest
+        blocks = cut_into_blocks(files, text, ["path", digest.alias("digest"), F.is_valid_utf8(text).alias("is_utf8")])
+        blocks = spread_blocks(blocks, files, ["path"]).withColumn("error", error)
+        return blocks.select(*_FILE_FACTS, F.explode_outer(F.when(F.col("is_utf8"), F.col("block"))).alias("line"))
+
+    lines = read_text_files(files, workspace or Workspace(files.sparkSession, "lines"))
+    lines = lines.withColumns({"error": error, "digest": no_digest}).where(F.col("is_utf8") | F.isnull("line"))
+    if with_digest:
+        digests = files.select("path", "location").mapInArrow(digest_files, from_arrow_schema(BLOCK_SCHEMA))
+        lines = lines.unionByName(digests, allowMissingColumns=True)
+    return lines.select(*_FILE_FACTS, "line")
+
+
+def _zipped_lines(files: DataFrame, check_first: bool, with_digest: bool) -> DataFrame:
+    sources = files.select("path", "content" if "content" in files.columns else "location")
+    unpack = partial(unpack_archives, check_first=check_first, with_digest=with_digest)
+    blocks = spread_blocks(sources.mapInArrow(unpack, from_arrow_schema(BLOCK_SCHEMA)), files, ["path"])
+    return blocks.select(*_FILE_FACTS, F.explode_outer(split_lines(F.col("block"))).alias("line"))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     is_overlong = (F.octet_length(line) >= _PARSER_FIELD_LIMIT) & (count_fields(line) > len(TRIP_FIELDS))
     fields = F.from_csv(F.when(is_overlong, "ragged").otherwise(line), _LINE_SCHEMA, _LINE_OPTIONS)
     # Through a generator, a line is parsed once instead of once more for each filter on a field.
     return (
-        blocks.withColumns(lineage_columns())
-        .withColumn("line", F.explode_outer(F.array_remove(F.split("block", "\n"), "")))
+        lines.withColumns(lineage_columns())
         .select("*", F.inline(F.array(fields)))
         .withColumn("is_row", F.when(line.isNotNull(), F.col("ragged_line").isNull()))
-        .drop("block", "line", "ragged_line")
-    )
-
-
-def _read_in_parts(spark: SparkSession, locations: list[str]) -> DataFrame:
-    """Large plain files through Spark's own readers, which split a file among tasks.
-
-    A first pass checks the encoding, since the CSV reader would silently replace bytes that are not UTF-8. Only
-    a verdict per file is collected. These files get no `digest` and no `header`.
-    """
-    location, text = decode_uri(F.col("_metadata.file_path")), F.col("value")
-    error = F.when(~F.bool_and(F.is_valid_utf8(text)), "the file is not UTF-8").when(
-        F.bool_and(text == ""), "the file has no header line"
+        .drop("line", "ragged_line")
     )
-    longest = F.max(F.octet_length(text))
-    verdicts = spark.read.text(_without_globs(locations)).groupBy(location).agg(error, longest).collect()
-    lines = literal_table(spark, verdicts, "location string, error string, longest int")
-    lines = lines.select(landing_path(F.col("location")), "error")
-    if sound := {place: length for place, fault, length in verdicts if fault is None}:
-        field_limit = max(_PARSER_FIELD_LIMIT, *sound.values()) + 1
-        reader = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS, header=True, maxColumns=field_limit)
-        rows = reader.csv(_without_globs(sound)).select(
-            landing_path(location), *TRIP_FIELDS, F.col("ragged_line").isNull().alias("is_row")
-        )
-        # If columns were pruned, the reader would not notice a wrong number of fields.
-        lines = lines.unionByName(computed_once(rows), allowMissingColumns=True)
-    return lines.withColumns(lineage_columns())
 
 
-def _without_globs(locations: Iterable[str]) -> list[str]:
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", location) for location in locations]
+def without_failed_files(stored_lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows among stored lines, less those of any file that turned out to have an error."""
+    failed = workspace.save(stored_lines.where(F.isnotnull("error")).select("path"))
+    return stored_lines.where("is_row").join(failed, "path", "left_anti")
 
 
 def raw_trips(lines: DataFrame) -> DataFrame:
@@ -99,13 +112,22 @@ def _present_fields() -> tuple[Column, ...]:
     return tuple(present(F.col(name)).alias(name) for name in TRIP_FIELDS)
 
 
-def file_report(lines: DataFrame, *measures: Column, by: tuple[str, ...] = ()) -> DataFrame:
+def file_report(lines: DataFrame, *, by: tuple[str, ...] = (), **counted: Column) -> DataFrame:
     """Per file of `read_lines`: its `status`, its rows and ragged lines, and its `error`.
 
-    `measures` are further aggregates over its lines, and `by` names further per-file columns to keep.
+    `by` names further per-file columns to keep, and `counted` further kinds of lines to count. All counts of
+    an unreadable file are 0.
     """
-    counts = lines.groupBy("path", "error", *by).agg(
-        F.count_if("is_row").alias("row_count"), F.count_if(~F.col("is_row")).alias("ragged_count"), *measures
+    counted = {"row_count": F.col("is_row"), "ragged_count": ~F.col("is_row"), **counted}
+    is_ok = F.max("error").isNull()
+    return (
+        lines.groupBy("path", "error", *by)
+        .agg(*(F.count_if(kind).alias(name) for name, kind in counted.items()))
+        .groupBy("path")
+        .agg(
+            F.when(is_ok, "ok").otherwise("unreadable").alias("status"),
+            *(F.max(name).alias(name) for name in by),
+            *(F.when(is_ok, F.sum(name)).otherwise(0).alias(name) for name in counted),
+            F.max("error").alias("error"),
+        )
     )
-    status = F.when(F.col("error").isNull(), "ok").otherwise("unreadable").alias("status")
-    return counts.select("path", status, *counts.columns[2:], "error")

@@ -1,6 +1,7 @@
-"""The one step that Spark has no built-in for: opening ZIP archives and checking that a file is sound.
+"""The one step that Spark has no built-in for: opening ZIP archives, of any size.
 
-This runs in Python workers. It hands the text back in blocks of whole LF lines, which the JVM splits and parses.
+This runs in Python workers. It streams an archive's sheet and hands it back in blocks of whole lines, which the
+JVM splits and parses.
 """
 
 import hashlib
@@ -11,15 +12,20 @@ import struct
 import sys
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from typing import IO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+NOT_UTF8, NO_HEADER = "the file is not UTF-8", "the file has no header line"
+
 BLOCK_BYTES = 1 << 20
 BLOCK_SCHEMA = pa.schema(
     {
@@ -32,9 +38,10 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
+_READ_AHEAD_BYTES = 8 << 20
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_EMPTY_LINES = re.compile(rb"(?:\r?\n)*")
-_READ_ERRORS = (
+_EMPTY_LINES = re.compile(rb"(?:\r?(?:\n|\Z))*")
+_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -51,22 +58,66 @@ class BlockRow(NamedTuple):
     """A row of `BLOCK_SCHEMA`."""
 
     path: str
-    error: str | None
+    error: str | None = None
     digest: str | None = None
-    header: bytes = b""
+    header: bytes | None = None
     block_number: int = 0
     block: bytes = b""
 
 
-def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (`path`, `content`) into batches of `BLOCK_SCHEMA`, each of bounded size."""
+class StorageError(Exception):
+    """A file could not be fetched. That says nothing about the file, so the task fails and Spark tries again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in a store, whose failures cannot be mistaken for damage to an archive."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a place before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def unpack_archives(
+    batches: Iterable[pa.RecordBatch], *, check_first: bool = True, with_digest: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of a path and either content or location into batches of `BLOCK_SCHEMA`, each of bounded size.
+
+    Every archive gives at least one row. Its checksum is known only at its end, so a row with an `error` can
+    follow blocks of the same archive, unless `check_first` has it read through once before any block goes out.
+    """
     rows: list[BlockRow] = []
     size = 0
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _file_blocks(path.as_py(), content.as_py()):
+        for path, source in zip(*batch.columns):
+            for row in _archive_rows(path.as_py(), source.as_py(), check_first, with_digest):
                 rows.append(row)
-                size += len(row.path) + len(row.header) + len(row.block)
+                size += len(row.path) + len(row.header or b"") + len(row.block)
                 if size >= BLOCK_BYTES:
                     yield _to_batch(rows)
                     rows, size = [], 0
@@ -74,59 +125,65 @@ def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _to_batch(rows)
 
 
+def digest_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the `digest` of each plain file, given by path and location. Spark hashes only whole values."""
+    for batch in batches:
+        for path, location in zip(*batch.columns):
+            with _open(location.as_py()) as file:
+                yield _to_batch([BlockRow(path.as_py(), digest=hashlib.file_digest(file, "sha256").hexdigest())])
+
+
 def _to_batch(rows: list[BlockRow]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row._asdict() for row in rows], BLOCK_SCHEMA)
 
 
-def _file_blocks(path: str, content: bytes | None) -> Iterator[BlockRow]:
-    """At least one row per file: its blocks after the header, or a single row with the error.
+def _open(source: bytes | str | None) -> IO[bytes]:
+    """A file's content, or the file at a location. PyArrow knows Hadoop's schemes for S3 as `s3`."""
+    if not isinstance(source, str):
+        return io.BytesIO(source)
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", source), safe="/:@"))
+    return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), _READ_AHEAD_BYTES)
 
-    An archive's checksum is known only at its end, so the data is read once to check it and once more to
-    emit it. That way a bad file gives no lines at all, and no file is ever held unzipped in memory.
-    """
-    if content is None:
-        yield BlockRow(path, "the archive is too large to open; unzip it into its folder")
-        return
-    try:
-        digest = _checked_digest(path, content)
-    except _READ_ERRORS as error:
-        yield BlockRow(path, f"{type(error).__name__}: {error}")
-        return
-    header = b""
-    for number, block in enumerate(_data_blocks(path, content)):
+
+def _archive_rows(path: str, source: bytes | str | None, check_first: bool, with_digest: bool) -> Iterator[BlockRow]:
+    with _open(source) as file:
+        try:
+            if check_first:
+                deque(_sheet_blocks(file), maxlen=0)
+            yield from _sheet_rows(path, _sheet_blocks(file), with_digest)
+        except UnicodeDecodeError:
+            yield BlockRow(path, NOT_UTF8)
+        except _DAMAGE as error:
+            yield BlockRow(path, f"{type(error).__name__}: {error}")
+
+
+def _sheet_rows(path: str, blocks: Iterator[bytes], with_digest: bool) -> Iterator[BlockRow]:
+    header, digest = b"", hashlib.sha256()
+    for number, block in enumerate(blocks):
+        if with_digest:
+            digest.update(block)
         if not header:
             text = block.removeprefix(_BYTE_ORDER_MARK) if number == 0 else block
             header, _, block = text[_EMPTY_LINES.match(text).end() :].partition(b"\n")
         if header:
-            yield BlockRow(path, None, digest, header.removesuffix(b"\r"), number, block.replace(b"\r\n", b"\n"))
+            yield BlockRow(path, header=header.removesuffix(b"\r"), block_number=number, block=block)
     if not header:
-        yield BlockRow(path, "the file has no header line")
+        yield BlockRow(path, NO_HEADER)
+    elif with_digest:
+        yield BlockRow(path, digest=digest.hexdigest())
 
 
-def _checked_digest(path: str, content: bytes) -> str:
-    """The SHA-256 of a file's data. Raises if the data cannot be read to its end or is not UTF-8."""
-    digest = hashlib.sha256()
-    for block in _data_blocks(path, content):
-        block.decode("utf-8")
-        digest.update(block)
-    return digest.hexdigest()
-
-
-def _data_blocks(path: str, content: bytes) -> Iterator[bytes]:
-    with _open_data(path, content) as data:
-        while block := data.read(BLOCK_BYTES):
-            yield block + data.readline()
-
-
-def _open_data(path: str, content: bytes) -> IO[bytes]:
-    """A plain file's content, or an archive's only sheet. Folders, notes and hidden members are ignored."""
-    if not path.endswith(".zip"):
-        return io.BytesIO(content)
-    archive = zipfile.ZipFile(io.BytesIO(content))
+def _sheet_blocks(file: IO[bytes]) -> Iterator[bytes]:
+    """The archive's only sheet, checked to be UTF-8. Folders, notes and hidden members are ignored."""
+    archive = zipfile.ZipFile(file)
     sheets = [member for member in archive.infolist() if _is_sheet(member.filename)]
     if len(sheets) != 1:
         raise zipfile.BadZipFile(f"expected one CSV sheet, found {len(sheets)}")
-    return archive.open(sheets[0])
+    with archive.open(sheets[0]) as data:
+        while block := data.read(BLOCK_BYTES):
+            block += data.readline()
+            block.decode("utf-8")
+            yield block
 
 
 def _is_sheet(member_name: str) -> bool:

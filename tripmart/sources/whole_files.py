@@ -6,39 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import folders
-from tripmart.sources.literal import literal_table
+from tripmart.functions.csv_text import split_lines
+from tripmart.operators.reuse import computed_once
 
-# The most that one binary value can hold.
-MAX_FILE_BYTES = 2_000_000_000
+_BLOCK_LINES = 5_000
 
-# By default a file stream ignores files whose time stamp is a week behind the newest, such as restored ones.
-ANY_FILE_AGE = "36500d"
+# Spark's default for the bytes that one task scans.
+_SPLIT_BYTES = 128 << 20
 
-# With this much input per core, the other cores have work to do while one task parses a large file.
-_PLENTY_PER_CORE = 512 << 20
 
-
-def decode_uri(uri: Column) -> Column:
-    """A file's URI as a plain path. Unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def empty_files(scan: DataFrame) -> DataFrame:
-    """`path` and `content` of the files of length 0, which a `binaryFile` scan lists but gives no row for."""
-    uris = literal_table(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
-    listed = uris.select(F.regexp_replace(decode_uri(F.col("uri")), ":///", ":/").alias("path"))
-    return listed.join(scan, "path", "left_anti").withColumn("content", F.lit(b""))
+def cut_into_blocks(files: DataFrame, text: Column, carried: Sequence[str | Column]) -> DataFrame:
+    """Each file's `header` line, with its other non-empty lines in at least one `block`, an array of bounded size."""
+    unmarked = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    split = computed_once(files.select(*carried, split_lines(unmarked).alias("lines")))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_BLOCK_LINES))
+    blocks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, _BLOCK_LINES)))
+    return split.withColumn("header", F.get("lines", 0)).select("*", blocks.alias("block_number", "block")).drop("lines")
 
 
 def spread_blocks(blocks: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal each `block` of text cut from `files` out to all cores, unless they have plenty to do anyway.
+    """Deal each `block` of text cut from `files` out to all cores, if most of them would otherwise wait.
 
-    A file arrives whole in one task, and one file may hold a large share of a small load. In a large load
-    no file of at most `MAX_FILE_BYTES` can, and shuffling the text would only add cost. The columns `by` name
-    a block's file, and `block_number`, which is dropped, its place in the file.
+    A file arrives whole in one task. That leaves cores idle if a table of files has fewer splits than there are
+    cores, or if one listed file is far more than a core's share. The columns `by` name a block's file, and
+    `block_number`, which is dropped, its place in the file.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if folders.estimated_bytes(files) >= _PLENTY_PER_CORE * cores:
-        return blocks.drop("block_number")
+    if "size" in files.columns:
+        is_lumpy = files.agg(F.max("size") * cores > 2 * F.sum("size")).first()[0]
+    else:
+        is_lumpy = folders.estimated_bytes(files) < _SPLIT_BYTES * cores / 2
     # A plain `repartition` would first sort each task's blocks, which holds whole unzipped files in memory.
-    return blocks.repartition(cores, *by, "block_number").drop("block_number")
+    return (blocks.repartition(cores, *by, "block_number") if is_lumpy else blocks).drop("block_number")

@@ -2,7 +2,7 @@
 
 Trips arrive months late and must still count, so no job uses a watermark. Spark's state store holds only
 what stays small: an entry per hour, bike or station. State that grows with the trips lives in tables
-partitioned by month, of which a batch reads just the months that it touches.
+that are only appended to, of which a batch reads just the days and key buckets that it touches.
 """
 
 from abc import ABC, abstractmethod

@@ -5,14 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, complete_trips, parse_trips
+from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, complete_trips
 from tripmart.operators.marts import merged_minutes, trips_daily
-from tripmart.plans.load import FILE_REPORT, report_files, save_for_marts
+from tripmart.plans.load import FILE_REPORT, read_and_save, report_files
+from tripmart.schemas import FILE_KEY
 from tripmart.sinks.mart_store import MartStore
 from tripmart.sinks.table import Table
 from tripmart.sinks.updates import accumulate
-from tripmart.sources.landing import select_trip_files
-from tripmart.sources.trip_files import read_lines
+from tripmart.sources.landing import NAME_PATTERN, read_landing_folder, select_trip_files
 from tripmart.streaming.base import FeedJob
 from tripmart.workspace import Workspace
 
@@ -20,28 +20,44 @@ from tripmart.workspace import Workspace
 class FileIngest(FeedJob):
     """Adds each arriving file of `years` to the daily mart exactly once. The feed is a stream of landed files.
 
-    `file_report` gets a row for every file, so an unreadable one is on record and does not stop the job.
+    `file_report` gets a row for every file, so an unreadable one is on record and does not stop the job. A
+    stream gives no row for a file of length 0, so for a feed from a folder, name it as `raw_folder` too.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, years: Iterable[int], rules: CleaningRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        years: Iterable[int],
+        rules: CleaningRules = DEFAULT_RULES,
+        *,
+        name_pattern: str = NAME_PATTERN,
+        raw_folder: str | None = None,
     ) -> None:
         super().__init__(spark, folder, rules)
         self.years = list(years)
+        self.name_pattern = name_pattern
+        self.raw_folder = raw_folder
         self.daily = MartStore(spark, folder, "parquet").table("trips_daily")
         report_columns = f"{FILE_REPORT}, batch_id bigint"
         self.file_report = Table(spark, f"{folder}/file_report", report_columns, partition_by="batch_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return select_trip_files(feed, self.years)
+        return select_trip_files(feed, self.years, self.name_pattern)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(self.spark, "batch") as workspace:
-            lines = save_for_marts(parse_trips(read_lines(batch), self.rules), workspace)
+            if self.raw_folder:
+                batch = batch.unionByName(workspace.save(self._unreported_empty_files(batch_id)))
+            lines, parsed = read_and_save(batch, workspace, self.rules)
             self.file_report.replace(report_files(lines).withColumn("batch_id", F.lit(batch_id)), [batch_id])
-            days = workspace.save(trips_daily(complete_trips(lines.where("is_row"), self.rules)))
+            days = workspace.save(trips_daily(complete_trips(parsed, self.rules)))
             totals = [F.sum("trip_count").alias("trip_count"), merged_minutes()]
             accumulate(self.daily, days, ["batch_year", "start_date"], totals, change_id=f"batch-{batch_id}")
 
+    def _unreported_empty_files(self, batch_id: int) -> DataFrame:
+        empty = self.transform(read_landing_folder(self.spark, self.raw_folder, self.years)).where(F.col("size") == 0)
+        return empty.join(self.file_report.read().where(F.col("batch_id") < batch_id), list(FILE_KEY), "left_anti")
+
     def result(self) -> DataFrame:
         return self.daily.read()

@@ -1,31 +1,36 @@
 """Each station's record hour of every year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_number
 from tripmart.functions.measures import trip_count
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.stations import is_known
 from tripmart.sinks.table import Table
-from tripmart.sinks.updates import accumulate, touched_partitions, update
+from tripmart.sinks.updates import update
 from tripmart.streaming.base import FeedJob
+from tripmart.streaming.state import CellLog, cell_of
 from tripmart.workspace import Workspace
 
-_QUARTER = ["month", "start_station_id", "quarter_start"]
+_QUARTER = ["start_station_id", "quarter_start"]
+
+
+def _cell(time: Column) -> Column:
+    return cell_of(F.unix_date(time.cast("date")), "start_station_id")
 
 
 class StationPeaks(FeedJob):
     """Counts departures in one-hour windows that begin every quarter hour, and keeps the best of each year.
 
-    Only the quarter hours are stored; a window is the sum of four. Counts never fall, so a record can only be
-    beaten by a window that a new trip lies in, and only the months around a batch are summed again.
+    Each batch appends its own counts per quarter hour; a window is the sum of four. Counts never fall, so a
+    record can only be beaten by a window that a new trip lies in, and only the stations and days around a batch
+    are summed again.
     """
 
     @property
-    def quarters(self) -> Table:
-        columns = "start_station_id bigint, quarter_start timestamp_ntz, trip_count bigint, month int"
-        return Table(self.spark, f"{self.folder}/quarter_hours", columns, partition_by="month")
+    def quarters(self) -> CellLog:
+        columns = "start_station_id bigint, quarter_start timestamp_ntz, trip_count bigint"
+        return CellLog(self.spark, f"{self.folder}/quarter_hours", columns)
 
     @property
     def records(self) -> Table:
@@ -36,33 +41,26 @@ class StationPeaks(FeedJob):
         return (
             clean_trips(feed, self.rules)
             .where(is_known("start_station_id"))
-            .select(
-                month_number(F.col("start_date")).alias("month"),
-                "start_station_id",
-                F.window("start_ts", "15 minutes")["start"].alias("quarter_start"),
-            )
+            .select("start_station_id", F.window("start_ts", "15 minutes")["start"].alias("quarter_start"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        start, reach = F.col("quarter_start"), F.expr("INTERVAL 45 MINUTES")
         with Workspace(self.spark, "batch") as workspace:
             counts = workspace.save(batch.groupBy(*_QUARTER).agg(trip_count()))
-            total = F.sum("trip_count").alias("trip_count")
-            accumulate(self.quarters, counts, _QUARTER, [total], change_id=f"batch-{batch_id}")
-            windows = _hour_windows(self.quarters.read(self._months_around(counts)))
-        update(self.records, lambda stored: _best_windows(stored.unionByName(windows)))
-
-    def _months_around(self, counts: DataFrame) -> list[int]:
-        """The months of all quarter hours that share a window with one of `counts`."""
-        start, reach = F.col("quarter_start"), F.expr("INTERVAL 45 MINUTES")
-        months = F.explode(F.array(month_number(start - reach), month_number(start + reach)))
-        return touched_partitions(self.quarters, counts.select(months.alias("month")))
+            self.quarters.append(counts.select("*", _cell(start)), batch_id)
+            cells = counts.select(F.explode(F.array(_cell(start - reach), _cell(start + reach))).alias("cell"))
+            stations = counts.select("start_station_id").distinct()
+            # A replayed batch has appended the same rows twice.
+            around = self.quarters.read_cells(cells).join(stations, "start_station_id", "left_semi").distinct()
+            update(self.records, lambda stored: _best_windows(stored.unionByName(_hour_windows(around))))
 
     def result(self) -> DataFrame:
         return self.records.read()
 
 
 def _hour_windows(quarters: DataFrame) -> DataFrame:
-    """Windows at the edge of the months read come out too low, which cannot unseat a true record."""
+    """Windows at the edge of the days read come out too low, which cannot unseat a true record."""
     window_start = F.window("quarter_start", "60 minutes", "15 minutes")["start"]
     return (
         quarters.select("start_station_id", window_start.alias("window_start"), "trip_count")

@@ -3,64 +3,71 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import from_seconds, month_number
+from tripmart.functions.clock import SECONDS_PER_DAY, from_seconds
 from tripmart.operators.rides import merge_spells, with_ride_times
-from tripmart.sinks.table import Table
-from tripmart.sinks.updates import finish_interrupted_update, touched_partitions, update
+from tripmart.streaming.state import CellLog, cell_of
 from tripmart.streaming.unique import UniqueTrips
+from tripmart.workspace import Workspace
 
-_COLUMNS = "bike_id bigint, begins bigint, ends bigint, ride_count bigint, end_month int"
+_SESSION = ("bike_id", "begins", "ends", "ride_count")
 
+# The few sessions that last longer than a day are filed under this day, which lies before any clock time.
+_DAY_OF_LONG_SESSIONS = -1_000_000
 
-def _month(seconds: Column) -> Column:
-    return month_number(from_seconds(seconds))
+
+def _day(seconds: Column) -> Column:
+    return F.floor(seconds / SECONDS_PER_DAY)
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    """The sessions that no entry has withdrawn. Sessions only grow, so one that was withdrawn never returns."""
+    withdrawn = entries.groupBy(*_SESSION).agg(F.bool_or("is_withdrawn").alias("is_withdrawn"))
+    return withdrawn.where(~F.col("is_withdrawn")).select(*_SESSION)
 
 
 class BikeSessions(UniqueTrips):
     """Groups each bike's distinct rides into sessions, which a pause of more than `gap_seconds` ends.
 
     A new ride is merged with the stored sessions around it, not with the rides that made them, so a late ride
-    can join two sessions into one. Sessions are stored by the month in which they end.
+    can join two sessions into one. A batch withdraws the sessions that it changes and adds their successors;
+    it writes nothing else.
     """
 
     table_name = "session_rides"
     gap_seconds = 1800
 
     @property
-    def sessions(self) -> Table:
-        return Table(self.spark, f"{self.folder}/bike_sessions", _COLUMNS, partition_by="end_month")
+    def sessions(self) -> CellLog:
+        columns = "bike_id bigint, begins bigint, ends bigint, ride_count bigint, is_withdrawn boolean"
+        return CellLog(self.spark, f"{self.folder}/bike_sessions", columns)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return super().transform(feed).where(F.col("trip_duration") > 0)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rides = with_ride_times(self.append_unseen(batch, batch_id)).withColumns(
-            {"ride_count": F.lit(1), "end_month": _month(F.col("ends"))}
-        )
-
-        def merged(stored: DataFrame) -> DataFrame:
-            sessions = merge_spells(stored.union(rides.select(*stored.columns)), self.gap_seconds)
-            return sessions.withColumn("end_month", _month(F.col("ends"))).hint("rebalance", "end_month")
-
-        finish_interrupted_update(self.sessions)
-        update(self.sessions, merged, partitions=self._months_in_reach(rides), change_id=f"batch-{batch_id}")
-
-    def _months_in_reach(self, rides: DataFrame) -> list[int]:
-        """The months in which the rides end, or in which a stored session ends that one of them may join."""
-        reach = (F.min("begins") - self.gap_seconds, F.max("ends") + self.gap_seconds)
-        spans = rides.groupBy("month").agg(*reach).drop("month").collect()
-        if not spans:
-            return []
-        firsts, lasts = (list(bounds) for bounds in zip(*spans))
-        overlaps = F.zip_with(
-            F.lit(firsts), F.lit(lasts), lambda first, last: (F.col("ends") >= first) & (F.col("begins") <= last)
-        )
-        recent = self.sessions.read().where(F.col("end_month") >= _month(F.lit(min(firsts))))
-        in_reach = recent.where(F.array_contains(overlaps, True))
-        return touched_partitions(self.sessions, in_reach.select("end_month").union(rides.select("end_month")))
+        begins, ends = F.col("begins"), F.col("ends")
+        with Workspace(self.spark, "batch") as workspace:
+            unseen = self.append_unseen(workspace.save(batch.distinct()), batch_id)
+            rides = with_ride_times(unseen).withColumn("ride_count", F.lit(1)).select(*_SESSION)
+            before = workspace.save(self._in_reach(rides, batch_id))
+            after = merge_spells(workspace.save(before.union(rides)), self.gap_seconds)
+
+            both = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+            changes = both.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+            day = F.when(ends - begins > SECONDS_PER_DAY, _DAY_OF_LONG_SESSIONS).otherwise(_day(begins))
+            entries = changes.select(*_SESSION, (F.col("change") < 0).alias("is_withdrawn"), cell_of(day, "bike_id"))
+            self.sessions.append(entries, batch_id)
+
+    def _in_reach(self, rides: DataFrame, batch_id: int) -> DataFrame:
+        """The sessions, as they stood before this batch, of the rides' bikes on the days that a ride may touch."""
+        first = _day(F.col("begins") - self.gap_seconds - SECONDS_PER_DAY)
+        days = F.array_append(F.sequence(first, _day(F.col("ends") + self.gap_seconds)), _DAY_OF_LONG_SESSIONS)
+        cells = rides.select("bike_id", F.explode(days).alias("day")).select(cell_of(F.col("day"), "bike_id"))
+        earlier = self.sessions.read_cells(cells).where(F.col("batch_id") < batch_id)
+        return _standing(earlier.join(rides.select("bike_id").distinct(), "bike_id", "left_semi"))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(
+        return _standing(self.sessions.read()).select(
             "bike_id",
             from_seconds(F.col("begins")).alias("session_start"),
             from_seconds(F.col("ends")).alias("session_end"),

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import month_number
 from tripmart.operators.cleaning import clean_trips
 from tripmart.schemas import TRIP_KEY, TRIP_KEY_COLUMNS
-from tripmart.sinks.table import Table
-from tripmart.sinks.updates import touched_partitions
 from tripmart.streaming.base import FeedJob
+from tripmart.streaming.state import CellLog, cell_of
 from tripmart.workspace import Workspace
 
-_COLUMNS = f"{TRIP_KEY_COLUMNS}, batch_id bigint, month int"
-
 
 class UniqueTrips(FeedJob):
     """Appends every distinct trip of the feed to a table, with the batch that first brought it.
@@ -24,26 +20,21 @@ class UniqueTrips(FeedJob):
     table_name = "unique_trips"
 
     @property
-    def passed(self) -> Table:
-        return Table(self.spark, f"{self.folder}/{self.table_name}", _COLUMNS, partition_by="month")
+    def passed(self) -> CellLog:
+        return CellLog(self.spark, f"{self.folder}/{self.table_name}", TRIP_KEY_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return clean_trips(feed, self.rules).select(*TRIP_KEY, month_number(F.col("start_date")).alias("month"))
+        return clean_trips(feed, self.rules).select(*TRIP_KEY, cell_of(F.unix_date("start_date"), "bike_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.append_unseen(batch, batch_id)
-
-    def append_unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the batch's trips that are not stored yet. Returns all that it brought first, also on a replay."""
-        key = list(TRIP_KEY)
         with Workspace(self.spark, "batch") as workspace:
-            batch = workspace.save(batch.distinct())
-            months = touched_partitions(self.passed, batch)
-            # The batch probes the stored months, so that only its repeats, not those months, are shuffled.
-            seen = self.passed.read(months).join(batch, key, "left_semi")
-            unseen = batch.join(seen, key, "left_anti")
-            self.passed.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "month"))
-        return self.passed.read(months).where(F.col("batch_id") == batch_id)
+            self.append_unseen(workspace.save(batch.distinct()), batch_id)
+
+    def append_unseen(self, trips: DataFrame, batch_id: int) -> DataFrame:
+        """Append the distinct `trips` that are not stored yet. Returns those that no earlier batch brought."""
+        seen = self.passed.read_cells(trips)
+        self.passed.append(trips.join(seen, list(TRIP_KEY), "left_anti"), batch_id)
+        return trips.join(seen.where(F.col("batch_id") < batch_id), list(TRIP_KEY), "left_anti")
 
     def result(self) -> DataFrame:
         return self.passed.read().select(*TRIP_KEY)
