@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import mixing, quality_rules, queries
 from tripmart.llm.frames import Steps, store, word_count
 from tripmart.llm.near_duplicates import drop_near_duplicates
+from tripmart.llm.odd_sketches import Similarity
 from tripmart.llm.repeated_text import remove_repeats
 from tripmart.llm.segmentations import sample_segmentations
 
@@ -24,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), queries.NEAR_COPIES)
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), Similarity(threshold=0.8, shingle_words=5))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
