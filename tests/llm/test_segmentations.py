@@ -46,12 +46,14 @@ def test_samples_are_distinct_and_decode_to_the_whole_text(odd_docs, model_path,
     docs = with_working_names(odd_docs).withColumns({"original": F.col("text"), "sample": F.lit("replaced")})
     encoded = sample_segmentations(docs, model_path, samples=3)
     rows = encoded.withColumn("decoded", decode_pieces("piece_ids", model_path)).collect()
-    assert len(rows) == sum(3 if text else 1 for _, text in odd_rows()) and kept_working_names(rows)
+    # Empty texts have one segmentation, and the one of only white space has two.
+    expected = {(doc_id, text): 1 if not text else 2 if text.isspace() else 3 for doc_id, text in odd_rows()}
+    assert len(rows) == sum(map(expected.get, odd_rows())) and kept_working_names(rows)
     drawn = defaultdict(set)
     for row in rows:
         assert row.round_trip and row.decoded == (library.decode(row.piece_ids) or "") == (row.original or "")
         drawn[row.doc_id, row.original].add(tuple(row.piece_ids))
-    assert all(len(paths) == (3 if text else 1) for (_, text), paths in drawn.items())
+    assert {row: len(paths) for row, paths in drawn.items()} == expected
 
 
 def test_asking_for_more_than_there_are_gives_each_segmentation_once(spark, model_path, library):
