@@ -42,32 +42,24 @@ def present(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def _has_bare_ends(text: Column) -> Column:
-    """True if the text starts and ends like a number. Casts would skip control characters there."""
-    return F.ascii(text).between(ord("+"), ord("9")) & F.ascii(F.substring(text, -1, 1)).between(ord("."), ord("9"))
-
-
 def read_double(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and spaces around it.
 
-    The cast alone would also take `1d` and `0x1p3`. Matching a pattern costs several times as much as the
-    cast, so only the rare text with a letter in it or with padding is matched.
+    The cast alone would also take `1d` and `0x1p3`, and would skip control characters.
     """
     value = text.try_cast("double")
-    is_simple = _has_bare_ends(text) & (F.lower(text) == F.upper(text))
-    return F.when((is_simple | text.rlike(_NUMBER)) & (F.abs(value) < float("inf")), value)
+    return F.when((F.abs(value) < float("inf")) & text.rlike(_NUMBER), value)
 
 
 def read_integer(text: Column, data_type: str = "bigint") -> Column:
     """A number truncated toward zero, so `72.0` and `72.9` are both 72; null if it overflows the type.
 
     No value passes through a double, which keeps long ids exact: a plain decimal is cut at the point, and one
-    with an exponent is read as a decimal. Text that is exactly how its integer is written needs no pattern.
+    with an exponent is read as a decimal, unless it is so small that its digits could not be spelled out.
     """
     whole = F.substring_index(text, ".", 1).try_cast(data_type)
-    scaled = F.when(F.abs(text.cast("double")) < 0.5, 0).otherwise(text.try_cast("decimal(38,19)").try_cast(data_type))
-    is_plain = (whole.cast("string") == text) | text.rlike(_PLAIN_DECIMAL)
-    return F.when(is_plain, whole).when(text.rlike(_NUMBER), scaled)
+    scaled = F.when(text.cast("double") == 0, 0).otherwise(text.try_cast("decimal(38,19)").try_cast(data_type))
+    return F.when(text.rlike(_PLAIN_DECIMAL), whole).when(text.rlike(_NUMBER), scaled)
 
 
 def is_number_text(text: Column) -> Column:
