@@ -2,12 +2,12 @@
 
 Documents with equal shingle sets are one *node*. Nodes that share a band form a *bucket*. No pairs are listed:
 a bucket is cut into blocks of bounded size, and a *tile* of one or two blocks is compared inside one task,
-which reports only the links that join components. Sketches are compared first, and texts are fetched only for
-the members that they leave a possible partner.
+which reports only the links that join components. Sketches are compared first, and full sets only where the
+sketches leave a doubt.
 
 The first pass is linear. It compares each node within one block of each of its two largest buckets, which
 connects even a huge group of near copies. The second pass makes the result complete: it compares whatever
-still shares a bucket without sharing a component.
+still shares a bucket without sharing a component, and fetches texts only for the members that need them.
 """
 
 from collections.abc import Iterator
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.graph.components import connected_components
 from tripmart.llm.arrays import offsets, slices, text_slices
+from tripmart.llm.components import contract, rename_components
 from tripmart.llm.frames import Steps, attach, document_key, store, unused_name, utf8
 from tripmart.llm.odd_sketches import Similarity, Tile, bands_and_sketches, shingle_sets
 
@@ -90,20 +90,17 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int, key: Colum
         nodes = sketched.where(F.isnotnull("node")).groupBy("node").agg(F.min("key").alias("key"), *same_for_node)
         nodes = steps.save(nodes)
         members = steps.save(_bucket_members(nodes, steps))
-        candidates = steps.save(nodes.join(members, "node", "left_semi").select("node", "key", "sketch"))
-        contents = steps.save(texts.join(candidates, "key").select("node", "text").dropDuplicates(["node"]))
-
-        def connect(tiles: DataFrame) -> DataFrame:
-            suspects = _screen(tiles.join(candidates.drop("key"), "node"), similarity)
-            links = _confirm(steps.save(suspects).join(contents, "node"), similarity)
-            return steps.save(connected_components(links).select(F.col("node").alias("component"), "group"))
+        candidates = nodes.join(members, "node", "left_semi").select("node", "key", "sketch")
+        contents = steps.save(texts.join(candidates, "key").dropDuplicates(["key"]).drop("key"))
 
         members = members.withColumn("component", F.col("node"))
-        first = connect(_first_tiles(members, block_size))
-        second = connect(_remaining_tiles(steps.save(_merge(members, first)), block_size, steps))
+        contractions = contract(_confirm(_first_tiles(members, block_size).join(contents, "node"), similarity), steps)
+        tiles = _remaining_tiles(steps.save(rename_components(members, contractions)), block_size, steps)
+        suspects = _screen(tiles.join(contents.drop("text"), "node"), similarity)
+        contractions += contract(_confirm(suspects.join(contents.drop("sketch"), "node"), similarity), steps)
 
         alone = nodes.select("node", "key", F.col("node").alias("component"))
-        merged = steps.save(_merge(_merge(alone, first), second))
+        merged = steps.save(rename_components(alone, contractions))
         keepers = steps.save(merged.groupBy("component").agg(F.min("key").alias("keeper")))
         keeper_by_node = merged.join(keepers, "component").select("node", "keeper")
         labelled = sketched.join(keeper_by_node, "node", "left")
