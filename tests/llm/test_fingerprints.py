@@ -48,7 +48,8 @@ def test_every_whole_text_gets_its_digest(odd_docs, no_docs):
 def test_differences_are_exact_and_bounded(spark):
     chance = random.Random(0)
     pairs = [(chance.randbytes(66).hex(), chance.randbytes(66).hex()) for _ in range(50)]
-    table = literal_table(spark, [*pairs, ("0" * 132, "f" * 132), ("a" * 132,) * 2, ("a" * 132, None)], "a string, b string")
+    extremes = [("0" * 132, "f" * 132), ("a" * 132, "a" * 132), ("a" * 132, None)]
+    table = literal_table(spark, pairs + extremes, "a string, b string")
     scores = [row[0] for row in table.select(difference("a", "b")).collect()]
     assert scores == [*(plain_difference(*pair) for pair in pairs), MAX_DIFFERENCE, 0, None]
 

@@ -75,7 +75,8 @@ def test_only_the_seed_decides_the_mix(spark, rows):
 
 
 def test_odd_rows_and_a_budget_beyond_all_sources(spark):
-    rows = [(1, "a", 5), (1, "a", 5), (None, "a", 2**40), (2, "a", None), (3, "empty", 0), (4, "unlisted", 7), (5, "z", 1)]
+    rows = [(1, "a", 5), (1, "a", 5), (None, "a", 2**40), (2, "a", None)]
+    rows += [(3, "empty", 0), (4, "unlisted", 7), (5, "z", 1)]
     weights = [("a", 1.0), ("a", 1.0), ("empty", 5.0), ("z", 0.0), ("z", None), ("z", float("nan")), ("absent", 9.0)]
     plan = planned(spark, rows, weights, budget_share=10).collect()
     assert kept_working_names(plan)

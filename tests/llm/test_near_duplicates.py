@@ -63,7 +63,7 @@ def test_a_chain_and_a_star_whose_links_lie_in_many_tasks(spark):
     nodes = literal_table(spark, list(enumerate(names)), "number int, component binary")
     with Steps(spark, "test") as steps:
         contractions = contract(literal_table(spark, links, "src binary, dst binary").repartition(8), steps, 200)
-        components = [name for _, name in sorted(rename_components(nodes, contractions).select(*nodes.columns).collect())]
+        components = [row.component for row in rename_components(nodes, contractions).orderBy("number").collect()]
     assert len(contractions) > 1 and components[0] != components[-1]
     assert components == [components[0]] * 600 + [components[-1]] * 300
 

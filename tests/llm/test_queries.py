@@ -42,8 +42,8 @@ def test_every_document_is_segmented_twice(spark, data_dir, texts):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
-    labelled = queries.quality_verdicts(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
-    rows = labelled.collect()
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    rows = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     assert not any(row.base_failed and row.kept for row in rows)
     agrees = [row.kept == bool(row.quality) for row in rows if row.n_words >= 50]

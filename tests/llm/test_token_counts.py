@@ -20,7 +20,9 @@ def library_counter(name):
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(COUNTING_TOKENIZER, True), (BYTE_TOKENIZER, False), (PIECE_MODEL, False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(COUNTING_TOKENIZER, True), (BYTE_TOKENIZER, False), (PIECE_MODEL, False)]
+)
 def test_counts_equal_the_librarys(spark, tmp_path, many_tasks, name, by_word):
     tricky = ["a \u0301b", "ΟΔΟΣ ΟΔΟΣ", "x<|endoftext|>y <|ENDOFTEXT|>", "' s 's", "a  b", "a b", "a\u00a0b\u3000"]
     docs = documents(spark, [*odd_rows(), *enumerate(tricky)])

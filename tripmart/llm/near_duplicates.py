@@ -183,12 +183,6 @@ def _remaining_tiles(members: DataFrame, block_size: int, steps: Steps) -> DataF
     return meetings.select(tile.alias("tile"), "side", "node", "component")
 
 
-def _merge(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace each `component` by the `group` that it has joined, if any."""
-    joined = rows.join(groups, "component", "left")
-    return joined.withColumn("component", F.coalesce("group", "component")).drop("group")
-
-
 def _gather(tiles: DataFrame) -> DataFrame:
     """One row for each tile with two `members` or more."""
     gathered = tiles.groupBy("tile").agg(F.collect_list(F.struct(*tiles.columns)).alias("members"))
