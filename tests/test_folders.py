@@ -61,7 +61,8 @@ def test_a_folder_reads_like_the_table_of_its_files_and_zipping_changes_nothing(
     reports = [sorted(file_report(own, by=("digest", "header")).collect()) for own in lines]
     assert reports[0] == reports[1]
     twins = [row[1:] for row in reports[0] if row.path.startswith("raw/2016")]
-    assert twins[::2] == twins[1::2] and [row[3:5] for row in twins[::2]] == [(20, 0), (41, 0), (20, 0), (20, 1), (20, 0)]
+    assert twins[::2] == twins[1::2]
+    assert [row[3:5] for row in twins[::2]] == [(20, 0), (41, 0), (20, 0), (20, 1), (20, 0)]
     for check in (duplicate_files, header_variants):
         assert_same_rows(check(on_disk), check(in_table))
 

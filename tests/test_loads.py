@@ -186,7 +186,8 @@ def test_the_sample_is_repeatable_and_fair_to_identical_rows(spark, many_tasks):
 @pytest.mark.parametrize(("share", "drawn"), [(1e-7, 1), (5e-324, 1), (0.07, 7), (0.0700001, 8), (1, 100)])
 def test_a_share_is_rounded_up_exactly(spark, share, drawn):
     table = spark.range(300).withColumn("file", F.col("id") % 3)
-    assert Counter(row.file for row in stratified_sample(table, ["file"], share, 0).collect()) == dict.fromkeys(range(3), drawn)
+    sample = stratified_sample(table, ["file"], share, seed=0)
+    assert Counter(row.file for row in sample.collect()) == dict.fromkeys(range(3), drawn)
 
 
 def test_only_a_few_times_the_sample_is_shuffled_in_full(spark, monkeypatch):

@@ -17,7 +17,8 @@ def test_only_years_that_lose_no_month_are_replaced(spark, tmp_path):
     def in_month(month, year, **changes):
         return trip(**{"batch_year": year, "start_time": f"{month}/1/{year} 8:00", **changes})
 
-    stored = [*(in_month(6, year) for year in range(2015, 2020)), in_month(7, 2018), in_month(12, 2018, batch_year=2019)]
+    stored = [in_month(6, year) for year in range(2015, 2020)]
+    stored += [in_month(7, 2018), in_month(12, 2018, batch_year=2019)]
     store = MartStore(spark, f"{tmp_path}/out")
     load_trips(raw_frame(spark, stored), store, range(2015, 2020))
     dotted = trip(start_time="2.6.2019 8:00", start_station_id=5)

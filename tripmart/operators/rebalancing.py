@@ -1,9 +1,9 @@
 """Night tours on which vans carry bikes from stations that can spare them to stations that will run short.
 
 A neighbourhood gets vans of its own for as many full loads as it can trade within itself. What is left over is
-pooled across the district, and then across the service zone. All nights and areas are planned side by side, and no pairs
-of stations are formed: an area's spare bikes and its missing bikes are each laid end to end along a route, and
-every van takes the next vanload of both.
+pooled across the district, and then across the service zone. All nights and areas are planned side by side, and no
+pairs of stations are formed: an area's spare bikes and its missing bikes are each laid end to end along a route,
+and every van takes the next vanload of both.
 """
 
 from collections.abc import Sequence

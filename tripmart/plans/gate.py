@@ -103,4 +103,5 @@ def _verdicts(
         .otherwise(REPLACED)
     )
     months = evidence.groupBy("batch_year", "month").agg(*sums)
-    return months.groupBy("batch_year").agg(*sums, F.count_if(is_lost).alias("lost_months")).withColumn("verdict", verdict)
+    yearly = months.groupBy("batch_year").agg(*sums, F.count_if(is_lost).alias("lost_months"))
+    return yearly.withColumn("verdict", verdict)

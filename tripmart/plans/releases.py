@@ -21,6 +21,7 @@ _SUMMARY = (
     "trip_change bigint, seconds_change bigint"
 )
 _RELEASES = ("old", "new")
+_KINDS_OF_CHANGE = ("added", "removed", "changed", "same")
 
 # The columns of each mart with their types. Riding time is compared in seconds, however it is stored.
 _COLUMNS = {
@@ -132,7 +133,7 @@ def _summarize(matched: DataFrame) -> DataFrame:
         return F.when(has_it, F.try_subtract(new, old))
 
     return matched.groupBy("mart", "batch_year").agg(
-        *(F.count_if(F.col("change") == kind).alias(f"{kind}_rows") for kind in ("added", "removed", "changed", "same")),
+        *(F.count_if(F.col("change") == kind).alias(f"{kind}_rows") for kind in _KINDS_OF_CHANGE),
         growth("trips", "trip_count").alias("trip_change"),
         growth("seconds", "total_seconds").alias("seconds_change"),
     )

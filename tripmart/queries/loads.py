@@ -174,7 +174,8 @@ def export_stored_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, bikes = new_folder(spark, "export"), stored_marts.BIKES
     export_in_stored_layout(_load_staged(spark, data_dir).read_all(), folder)
     rows = read_mart_lines(read_mart_folder(spark, folder, bikes.file_name)).where("is_row")
-    return stored_marts.read_values(rows, bikes).select(*(F.col(part.name).alias(part.header) for part in bikes.columns))
+    headed = (F.col(column.name).alias(column.header) for column in bikes.columns)
+    return stored_marts.read_values(rows, bikes).select(*headed)
 
 
 EXPORT_STORED_LAYOUT_SQL = f"""{WITH_CLEAN}

@@ -17,11 +17,11 @@ _SPLIT_BYTES = 128 << 20
 
 def cut_into_blocks(files: DataFrame, text: Column, carried: Sequence[str | Column]) -> DataFrame:
     """Each file's `header` line, with its other non-empty lines in at least one `block`, an array of bounded size."""
-    unmarked = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     split = computed_once(files.select(*carried, split_lines(unmarked).alias("lines")))
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_BLOCK_LINES))
     blocks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, _BLOCK_LINES)))
-    return split.withColumn("header", F.get("lines", 0)).select("*", blocks.alias("block_number", "block")).drop("lines")
+    return split.select("*", F.get("lines", 0).alias("header"), blocks.alias("block_number", "block")).drop("lines")
 
 
 def spread_blocks(blocks: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
