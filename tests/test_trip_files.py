@@ -109,6 +109,21 @@ def test_loading_files_equals_the_marts_of_their_rows(spark, folder, loaded, tmp
     assert_same_rows(query(spark, folder), on_rows(sql, rows, tmp_path))
 
 
+def test_the_gate_weighs_the_stored_trips_against_the_files(spark, folder, loaded, tmp_path):
+    sql = f"""{WITH_CLEAN} SELECT batch_year, count(*), list(DISTINCT (year(start_date), month(start_date)))
+              FROM clean GROUP BY ALL"""
+    with connect(folder) as duck:
+        sides = (duck.sql(sql).fetchall(), on_rows(sql, [row for file in loaded for row in file.rows], tmp_path))
+    stored, new = (defaultdict(lambda: (0, []), {year: found for year, *found in side}) for side in sides)
+    verdicts = sorted(loads.gate_yearly_reload(spark, folder).collect())
+    assert [row.batch_year for row in verdicts] == list(LOAD_YEARS)
+    for year, _, *figures, verdict, final_trips in verdicts:
+        lost = sum(month[0] == year and month not in new[year][1] for month in stored[year][1])
+        assert figures == [sum(file.year == year for file in loaded), stored[year][0], new[year][0], lost]
+        assert (verdict == "replaced") == (new[year][0] > 0 and not lost)
+        assert final_trips == (new if verdict == "replaced" else stored)[year][0]
+
+
 def test_dry_run_reads_only_the_sample_folder(spark, folder, tmp_path):
     samples = [file for file in read_trip_files(folder) if file.year == SAMPLE_YEAR]
     rows = [row for file in samples for row in file.rows if row["end_station_id"]]

@@ -32,6 +32,14 @@ from tripmart.workspace import Workspace, new_folder, run_together
 
 _KNOWN_DESTINATIONS = CleaningRules(drop_unknown_destinations=True)
 
+# The staged trips with each republished file replaced by its latest delivery.
+_CURRENT_ROWS = """
+    SELECT * FROM main.trips ANTI JOIN trip_reissues USING (batch_year, source_file)
+    UNION ALL
+    SELECT * EXCLUDE (delivered_at) FROM trip_reissues
+    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY batch_year, source_file)
+"""
+
 
 def _load(
     spark: SparkSession, data_dir: str, years: Sequence[int], rules: CleaningRules = DEFAULT_RULES, **options
@@ -169,6 +177,38 @@ def diff_mart_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_releases(spark, f"{folder}/old", f"{folder}/new", f"{folder}/diff").summary.read()
 
 
+_RELEASE_ROWS = f"""{WITH_ENDS}, {RIDER_GRID}
+SELECT 'trips_daily' AS mart, batch_year, json_array(start_date) AS key, count(*) AS trips,
+       sum(trip_duration) AS seconds, NULL AS span FROM clean GROUP BY ALL
+UNION ALL
+SELECT 'trips_hourly', batch_year, json_array(start_date, start_hour), count(*), sum(trip_duration), NULL
+FROM clean GROUP BY ALL
+UNION ALL
+SELECT 'bike_summary', batch_year, json_array(bike_id), count(*), sum(trip_duration), [min(start_date), max(start_date)]
+FROM clean GROUP BY ALL
+UNION ALL
+SELECT 'start_station_daily_geo', batch_year, json_array(start_date, start_station_id, start_lat, start_lon),
+       count(*), NULL, NULL FROM clean GROUP BY batch_year, start_date, start_station_id, start_lat, start_lon
+UNION ALL
+SELECT 'rider_demographics', batch_year, json_array(start_date, gender, age_bracket, user_type), trip_count, NULL, NULL
+FROM rider_grid
+UNION ALL
+SELECT DISTINCT 'stations_by_year', batch_year, json_array({STATION}), NULL, NULL, NULL FROM ends
+"""
+
+DIFF_MART_RELEASES_SQL = f"""
+SELECT mart, batch_year, count(*) FILTER (old.key IS NULL) AS added_rows,
+       count(*) FILTER (new.key IS NULL) AS removed_rows,
+       count(*) FILTER (old.key = new.key AND old IS DISTINCT FROM new) AS changed_rows,
+       count(*) FILTER (old IS NOT DISTINCT FROM new) AS same_rows,
+       sum(coalesce(new.trips - old.trips, new.trips, -old.trips))::BIGINT AS trip_change,
+       sum(coalesce(new.seconds - old.seconds, new.seconds, -old.seconds))::BIGINT AS seconds_change
+FROM ({_RELEASE_ROWS}) old
+     FULL JOIN (WITH trips AS ({_CURRENT_ROWS}) FROM ({_RELEASE_ROWS})) new USING (mart, batch_year, key)
+GROUP BY ALL
+"""
+
+
 def export_stored_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the marts under the names and headers of earlier loaders; returns the bike mart as read back."""
     folder, bikes = new_folder(spark, "export"), stored_marts.BIKES
@@ -196,12 +236,7 @@ def reload_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELOAD_REISSUED_FILES_SQL = f"""
-WITH current_rows AS (
-    SELECT * FROM trips ANTI JOIN trip_reissues USING (batch_year, source_file)
-    UNION ALL
-    SELECT * EXCLUDE (delivered_at) FROM trip_reissues
-    QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY batch_year, source_file)
-), {cleaning("current_rows")}
+WITH current_rows AS ({_CURRENT_ROWS}), {cleaning("current_rows")}
 SELECT batch_year, start_date, {USAGE} FROM clean GROUP BY ALL
 """
 
