@@ -10,14 +10,15 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import awkward_files, awkward_marts, write_files
 from tests.support.rows import archive, landing_frame, sheet, trip, with_bad_checksum
-from tripmart.operators.file_checks import duplicate_files, header_variants
+from tripmart.operators.file_checks import duplicate_files, header_variants, inspect_files
 from tripmart.operators.stored_marts import audit_files, profile_columns
 from tripmart.plans.load import load_folder
 from tripmart.sources import unpack
 from tripmart.sources.landing import read_landing_folder, select_trip_files
 from tripmart.sources.mart_files import read_mart_folder, read_mart_lines
 from tripmart.sources.tables import read_table
-from tripmart.sources.trip_files import file_report, raw_trips, read_lines
+from tripmart.sources.trip_files import raw_trips, read_lines
+from tripmart.workspace import materialize
 
 
 @contextmanager
@@ -56,15 +57,17 @@ def test_a_folder_reads_like_the_table_of_its_files_and_zipping_changes_nothing(
     landings = (read_landing_folder(spark, f"{tmp_path}/raw", years), landing_frame(spark, files))
     on_disk, in_table = (select_trip_files(landing, years) for landing in landings)
     with tiny_splits(spark):
-        lines = [read_lines(selected, with_digest=True) for selected in (on_disk, in_table)]
-    assert_same_rows(*map(raw_trips, lines))
-    reports = [sorted(file_report(own, by=("digest", "header")).collect()) for own in lines]
+        rows = [raw_trips(read_lines(selected)) for selected in (on_disk, in_table)]
+        inspected = [inspect_files(selected, with_digest=True) for selected in (on_disk, in_table)]
+    assert_same_rows(*rows)
+    inspected = [materialize(report, "report") for report in inspected]
+    reports = [sorted(report.collect()) for report in inspected]
     assert reports[0] == reports[1]
     twins = [row[1:] for row in reports[0] if row.path.startswith("raw/2016")]
     assert twins[::2] == twins[1::2]
     assert [row[3:5] for row in twins[::2]] == [(20, 0), (41, 0), (20, 0), (20, 1), (20, 0)]
     for check in (duplicate_files, header_variants):
-        assert_same_rows(check(on_disk), check(in_table))
+        assert_same_rows(*map(check, inspected))
 
 
 def test_a_load_takes_back_the_rows_of_an_archive_that_fails_at_its_end(spark, tmp_path):

@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, connect
 from tests.support.datasets import awkward_files, write_tables
 from tests.support.files import read_trip_files
 from tests.support.rows import archive, landing_frame, sheet, trip, with_bad_checksum
-from tripmart.operators.file_checks import header_variants
+from tripmart.operators.file_checks import header_variants, inspect_files
 from tripmart.queries import files, loads, marts, streams
 from tripmart.queries.inputs import LOAD_YEARS
 from tripmart.queries.shared_sql import WITH_CLEAN
@@ -148,7 +148,7 @@ def test_swapped_added_and_absent_header_fields_are_unexpected(spark):
         "raw/2019/4-trips.csv": usual.replace(b"Gender", b"Gender,Fare"),
         "raw/2019/5-trips.csv": usual.partition(b"\n")[2],
     }
-    variants = header_variants(landing_frame(spark, landing)).orderBy("first_path").collect()
+    variants = header_variants(inspect_files(landing_frame(spark, landing))).orderBy("first_path").collect()
     assert [(row.file_count, row.unexpected_fields) for row in variants] == [(2, 0), (1, 2), (1, 1), (1, 15)]
 
 

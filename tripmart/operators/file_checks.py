@@ -15,15 +15,20 @@ from tripmart.workspace import Workspace
 _FILLER = "[^a-z]|station|g?itude"
 
 
-def month_coverage(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+def inspect_files(files: DataFrame, workspace: Workspace | None = None, *, with_digest: bool = False) -> DataFrame:
+    """The `file_report` of selected trip files with each `header` and `digest`: one pass that serves all checks."""
+    lines = read_lines(files, workspace, check_first=False, with_digest=with_digest)
+    return file_report(lines, by=("header", "digest"))
+
+
+def month_coverage(files: DataFrame, inspected: DataFrame) -> DataFrame:
     """Files, unreadable files and rows for every month from the first to the last, with gaps marked.
 
-    `files` are selected trip files. A file's month comes from its name; one without a month is ignored.
+    A file's month comes from its name; one without a month is ignored.
     """
     files = files.withColumn("month", month_index(F.col("year_month"))).where(F.col("month").isNotNull())
     months = (
-        file_report(read_lines(files, workspace, check_first=False))
-        .join(files.select("path", "month", "modified_at"), "path")
+        inspected.join(files.select("path", "month", "modified_at"), "path")
         .groupBy("month")
         .agg(
             F.count("*").alias("file_count"),
@@ -41,13 +46,12 @@ def month_coverage(files: DataFrame, workspace: Workspace | None = None) -> Data
     )
 
 
-def duplicate_files(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+def duplicate_files(inspected: DataFrame) -> DataFrame:
     """The files with rows whose unzipped data equals another's, each with its group's first path and size.
 
-    Files are compared by the SHA-256 of their data, so neither contents nor pairs of files are shuffled.
+    Files are compared by their digest, which `inspected` must have, so no contents and no pairs are shuffled.
     """
-    report = file_report(read_lines(files, workspace, check_first=False, with_digest=True), by=("digest",))
-    with_rows = computed_once(report.select("path", "digest", "row_count")).where(F.col("row_count") > 0)
+    with_rows = computed_once(inspected.select("path", "digest", "row_count")).where(F.col("row_count") > 0)
     groups = (
         with_rows.groupBy("digest")
         .agg(F.min("path").alias("first_path"), F.count("*").alias("copy_count"))
@@ -56,7 +60,7 @@ def duplicate_files(files: DataFrame, workspace: Workspace | None = None) -> Dat
     return with_rows.join(groups, "digest").select("path", "first_path", "copy_count", "row_count")
 
 
-def header_variants(files: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+def header_variants(inspected: DataFrame) -> DataFrame:
     """Each header wording of the readable files, with its files and rows and how many of its fields are unexpected.
 
     Fields are bound by position, so a publisher who reorders columns or drops the header line causes no error.
@@ -68,8 +72,7 @@ def header_variants(files: DataFrame, workspace: Workspace | None = None) -> Dat
 
     matches = F.zip_with(gist(F.col("names")), gist(F.lit(list(TRIP_FIELDS))), F.equal_null)
     return (
-        file_report(read_lines(files, workspace, check_first=False), by=("header",))
-        .where(F.col("error").isNull())
+        inspected.where(F.col("error").isNull())
         .groupBy(split_fields(F.col("header")).alias("names"))
         .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"), F.min("path").alias("first_path"))
         .select(

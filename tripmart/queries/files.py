@@ -61,14 +61,16 @@ def union_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month, whether the landing folder holds usable data."""
-    return file_checks.month_coverage(read_trip_files(spark, data_dir))
+    files = read_trip_files(spark, data_dir)
+    return file_checks.month_coverage(files, file_checks.inspect_files(files))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip files of any year folder, samples included, that hold the same data as another."""
-    return file_checks.duplicate_files(select_trip_files(read_table(spark, data_dir, "trip_files"), None, TRIP_NAMES))
+    files = select_trip_files(read_table(spark, data_dir, "trip_files"), None, TRIP_NAMES)
+    return file_checks.duplicate_files(file_checks.inspect_files(files, with_digest=True))
 
 
 def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wording of the trip files' headers, with how many of its fields are not where a load expects them."""
-    return file_checks.header_variants(read_trip_files(spark, data_dir))
+    return file_checks.header_variants(file_checks.inspect_files(read_trip_files(spark, data_dir)))

@@ -98,8 +98,10 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 def without_failed_files(stored_lines: DataFrame, workspace: Workspace) -> DataFrame:
     """The rows among stored lines, less those of any file that turned out to have an error."""
-    failed = workspace.save(stored_lines.where(F.isnotnull("error")).select("path"))
-    return stored_lines.where("is_row").join(failed, "path", "left_anti")
+    failed_late = (F.count("error") > 0) & F.bool_or("is_row")
+    failed = stored_lines.groupBy("path").agg(failed_late.alias("failed")).where("failed")
+    rows = stored_lines.where("is_row")
+    return rows if failed.isEmpty() else rows.join(workspace.save(failed), "path", "left_anti")
 
 
 def raw_trips(lines: DataFrame) -> DataFrame:
