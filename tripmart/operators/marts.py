@@ -83,7 +83,8 @@ def rider_demographics(
     )
     cells = genders.join(user_types, "batch_year").withColumn("age_bracket", F.explode(F.lit(list(AGE_BRACKETS))))
     cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_GRID_SALTS - 1))))
-    periods = counts.select("batch_year", *period).distinct().withColumn("salt", F.pmod(F.hash(*period), _GRID_SALTS))
+    salt = F.pmod(F.hash("batch_year", *period), _GRID_SALTS)
+    periods = counts.select("batch_year", *period).distinct().withColumn("salt", salt)
     grid = periods.join(cells, ["batch_year", "salt"]).drop("salt")
     return grid.join(counts, ["batch_year", *period, *_RIDER_CELL], "left").fillna(0, ["trip_count"])
 
