@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,14 @@ def test_a_flat_log_comes_back_turn_by_turn(spark):
     assert row.turns == [(role, text or "") for _, role, text in in_order]
     assert row.trained == ["", "twice", "twice", long_text]
     assert_same_rows(format_best_branches(as_reply_chains(literal_table(spark, [], TURNS))), [])
+
+
+def test_the_mask_of_a_long_conversation_is_read_span_by_span(spark):
+    chance = random.Random(3)
+    formatted = "".join(chance.choices("ab é\r\n😀", k=2**21))
+    bounds = [0, 0, *sorted(chance.choices(range(len(formatted)), k=40_000)), len(formatted), len(formatted)]
+    spans = list(pairwise(bounds))
+    columns = "formatted string, spans array<struct<start: bigint, end: bigint>>"
+    table = literal_table(spark, [(formatted, spans), ("", []), (None, None)], columns)
+    masked = [row[0] for row in table.select(TEMPLATE.masked_texts("formatted", "spans")).collect()]
+    assert masked == [[formatted[start:end] for start, end in spans], [], None]

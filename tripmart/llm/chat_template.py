@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAGE_CHARS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -63,10 +65,20 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), turn)
 
     def masked_texts(self, formatted: str | Column, spans: str | Column) -> Column:
-        """The unescaped text under each span of a loss mask."""
-        return F.transform(
-            spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-        )
+        """The unescaped text under each span of a loss mask.
+
+        Spark finds a code point by counting from the start of its string. The text is therefore cut into pages
+        once, and a span reads only its own, so that the work does not grow with the square of the turns.
+        """
+
+        def under(span: Column, pages: Column) -> Column:
+            first, last = (F.floor(span[edge] / _PAGE_CHARS).cast("int") for edge in ("start", "end"))
+            around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return self.unescape(F.substr(around, span["start"] % _PAGE_CHARS + 1, span["end"] - span["start"]))
+
+        # As the argument of a lambda, the pages are not cut again for each span.
+        paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+        return F.transform(paged, lambda pages: F.transform(spans, lambda span: under(span, pages)))[0]
 
 
 def _reference(character: str) -> str:
