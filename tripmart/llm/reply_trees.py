@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.chat_template import ChatTemplate
 from tripmart.llm.frames import Steps, store, text_or_empty
+from tripmart.operators.ordering import with_position
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -89,14 +90,15 @@ def _paths(nodes: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _ranked_leaves(paths: DataFrame, nodes: DataFrame, branches: int | None) -> DataFrame:
-    """The chosen leaves. With a limit, Spark keeps each task's best per tree before it shuffles them."""
+    """The chosen leaves. They are ranked in ranges, so many tasks share a tree with many branches."""
     scored = (
         paths.join(nodes.select("node", "score"), "node")
         .groupBy("leaf")
         .agg(F.avg("score").alias("score"), F.count("*").alias("n_turns"))
     )
-    best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf.id")
-    ranked = scored.withColumn("rank", F.row_number().over(best_first))
+    best_first = [F.desc("score"), F.desc("n_turns"), "leaf.id"]
+    placed = with_position(scored.withColumn("tree_id", F.col("leaf.tree_id")), best_first, within=["tree_id"])
+    ranked = placed.select(*scored.columns, F.col("position").alias("rank"))
     return ranked if branches is None else ranked.where(F.col("rank") <= branches)
 
 
