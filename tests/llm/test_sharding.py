@@ -2,12 +2,14 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import kept_working_names, odd_rows, with_working_names
 from tests.support.compare import assert_same_rows
+from tripmart.llm import sharding
 from tripmart.llm.frames import draw
 from tripmart.llm.sharding import assign_shards, write_shards
 
@@ -56,6 +58,25 @@ def test_a_hot_key_is_spread_to_keep_the_balance(spark):
     assert loads_of(assign_shards(docs, 3, key_column="host").collect()) == [300] * 3
 
 
+def test_a_key_that_fills_many_shards_needs_few_passes(spark):
+    docs = numbered(spark, 6_000).withColumn("host", F.when(F.col("doc_id") >= 3_000, F.col("doc_id")))
+    with patch.object(sharding, "_walk_clockwise", wraps=sharding._walk_clockwise) as walk:
+        rows = assign_shards(docs, 40, key_column="host").collect()
+    assert loads_of(rows) == [150] * 40 and walk.call_count <= 10
+
+
+def test_copies_of_one_row_are_spread_over_tasks_however_the_input_is_split(spark, many_tasks):
+    def sharded(partitions):
+        docs = spark.range(3_000, numPartitions=partitions).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id")
+        return assign_shards(docs, 2).withColumn("task", F.spark_partition_id()).collect()
+
+    rows = sharded(7)
+    copies_by_task = Counter(row.task for row in rows if row.doc_id is None)
+    assert loads_of(rows) == [1_500] * 2 and copies_by_task.total() == 1_500
+    assert max(copies_by_task.values()) < 500
+    assert Counter(row[:3] for row in rows) == Counter(row[:3] for row in sharded(2))
+
+
 def test_written_shards_hold_every_odd_row_once(odd_docs, no_docs, tmp_path):
     docs = with_working_names(odd_docs).withColumns({"shard": F.lit("old"), "tags": F.create_map("key", "row")})
     rows = write_shards(assign_shards(docs, 3), f"{tmp_path}/odd").collect()

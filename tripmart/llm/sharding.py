@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import Steps, draw, part_of_range, shuffle_partitions
+from tripmart.operators.ordering import with_earlier_totals
 
 _RING_SIZE = 1 << 62
 # The ring is broadcast, and this bounds it.
@@ -37,9 +38,11 @@ def assign_shards(
     A shard holds at most its even share of the rows times `1 + slack`, rounded up. Without slack the shards
     differ by one row at most; with some, fewer rows overflow. The ring is entered at `key_column`, by default
     the id, so rows of one key stay together unless their shard overflows. The id decides who is admitted first.
+    If a key overflows by more rows than any shard has room for, each of them goes on from a point of its own.
 
     Null is a key and an id like any other, and repeated rows each get a slot of their own. Only `seed` and the
-    rows decide the result. `docs` is read more than once, but shuffled only once, apart from the rows that overflow.
+    rows decide the result. `docs` is read more than once. If no id repeats, it is shuffled only once, apart from
+    the rows that overflow.
     """
     if min(shards, virtual_nodes) < 1 or slack < 0 or shards * virtual_nodes > MAX_RING_NODES:
         raise ValueError(f"the ring needs 1 to {MAX_RING_NODES} nodes, and slack must not be negative")
@@ -48,11 +51,12 @@ def assign_shards(
     capacities, loads = [even + (shard < rest) for shard in range(shards)], [0] * shards
     blocks_per_shard = math.ceil(2 * shuffle_partitions(spark) / shards)
 
-    waiting = docs.select(
+    entrants = docs.select(
         F.struct("*").alias("row"),
         draw(F.lit(seed), F.lit("point"), key_column or id_column).alias("point"),
         draw(F.lit(seed), F.lit("priority"), id_column).alias("priority"),
-    ).withColumn("block", part_of_range("priority", blocks_per_shard))
+    )
+    waiting = _with_own_priorities(entrants, steps).withColumn("block", part_of_range("priority", blocks_per_shard))
     slot, capacity, admitted = F.col("slot"), F.col("capacity"), []
     while True:
         open_shards = [(shard,) for shard in range(shards) if loads[shard] < capacities[shard]]
@@ -67,7 +71,8 @@ def assign_shards(
         if all(end_slot <= limit for *_, end_slot, limit in blocks):
             break
         overflow = _with_slots(arrivals.where(F.col("end_slot") > capacity)).where(slot >= capacity)
-        waiting = steps.save(overflow.select(*waiting.columns))
+        most_room = max(limit - load for limit, load in zip(capacities, loads))
+        waiting = _salt_hot_keys(steps.save(overflow.select(*waiting.columns)), most_room)
 
     placed = reduce(DataFrame.unionByName, admitted)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
@@ -83,6 +88,28 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _with_own_priorities(entrants: DataFrame, steps: Steps) -> DataFrame:
+    """Draw new priorities for the rows that share an id, from content and copy number, so that no block is hot."""
+    shared = steps.save(entrants.groupBy("priority").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return entrants
+    places = {"content": draw("priority", F.col("row").cast("string")), "part": F.spark_partition_id()}
+    twins = steps.save(entrants.join(shared, "priority", "left_semi").withColumns(places))
+    copies = with_earlier_totals(twins, ["content"], ["part"], F.col("part"), sums={"copy": F.lit(1)})
+    redrawn = steps.save(copies.withColumn("priority", draw("content", "copy")).select(*entrants.columns))
+    return entrants.join(shared, "priority", "left_anti").unionByName(redrawn)
+
+
+def _salt_hot_keys(waiting: DataFrame, most_room: int) -> DataFrame:
+    """Scatter the keys that no shard has room for, which would otherwise need a pass for each shard that they fill.
+
+    All waiting rows fit into the open shards, so there are fewer such keys than shards.
+    """
+    hot = [row.point for row in waiting.groupBy("point").count().where(F.col("count") > most_room).collect()]
+    point = F.col("point")
+    return waiting.withColumn("point", F.when(point.isin(hot), draw(point, "priority")).otherwise(point))
+
+
 def _walk_clockwise(rows: DataFrame, open_shards: DataFrame, shards: int, virtual_nodes: int, seed: int) -> DataFrame:
     """Add the first open `shard` clockwise from each row's `point`.
 
@@ -109,6 +136,6 @@ def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], columns: str)
 
 
 def _with_slots(arrivals: DataFrame) -> DataFrame:
-    """Rows with one id are ordered by their content, so that every evaluation admits the same ones."""
-    in_block = Window.partitionBy("shard", "block").orderBy("priority", F.xxhash64(F.col("row").cast("string")))
+    """Each row has a priority of its own, so every evaluation admits the same ones."""
+    in_block = Window.partitionBy("shard", "block").orderBy("priority", "point")
     return arrivals.withColumn("slot", F.col("first_slot") + F.row_number().over(in_block) - 1)
