@@ -1,13 +1,16 @@
 """Sampled segmentations against the library's decoder and a full enumeration of short texts."""
 
 import math
+import struct
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import documents, kept_working_names, odd_rows, prose, with_working_names
+from tripmart.llm.piece_lattice import PieceModel
 from tripmart.llm.queries import PIECE_MODEL, tokenizer_path
 from tripmart.llm.segmentations import decode_pieces, sample_segmentations
 from tripmart.sources.literal import literal_table
@@ -42,6 +45,19 @@ def all_segmentations(library, text, alpha):
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
 
 
+def unigram_model(scores):
+    """The file of a unigram model that has an unknown piece and these pieces, in protocol buffer encoding."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(spelling, score, kind):
+        return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown = 1, 2
+    return piece("<unk>", 0, unknown) + b"".join(piece(*scored, normal) for scored in scores.items())
+
+
 def test_samples_are_distinct_and_decode_to_the_whole_text(odd_docs, model_path, library):
     docs = with_working_names(odd_docs).withColumns({"original": F.col("text"), "sample": F.lit("replaced")})
     encoded = sample_segmentations(docs, model_path, samples=3)
@@ -64,6 +80,28 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(spark, mode
     assert {row.log_inclusion for row in rows} == {0}
 
 
+def test_a_unigram_model_gives_the_paths_of_the_library_also_across_spaces(spark, tmp_path):
+    # The vocabulary is made up for the test.
+    scores = {"▁": -1.5, "a": -2.25, "b": -2.5, "c": -3.0, "▁a": -1.75, "ab": -2.75, "b▁c": -3.5, "▁c": -2.0}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(scores))
+    unigram, text = SentencePieceProcessor(model_file=str(path)), "ab cab ca"
+    paths = unigram.nbest_encode(text, nbest_size=512)
+    weights = {tuple(ids): math.exp(0.5 * sum(map(unigram.get_score, ids))) for ids in paths}
+    expected = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+    rows = sample_segmentations(documents(spark, [(1, text)]), str(path), samples=len(paths) + 5).collect()
+    assert {tuple(row.piece_ids): math.exp(row.log_probability) for row in rows} == pytest.approx(expected)
+
+
+def test_a_long_text_without_spaces_is_cut_into_short_words(spark, model_path, library):
+    text = "".join(chr(0x4E00 + place * place % 4_001) for place in range(300_000))
+    with open(model_path, "rb") as file:
+        seams = PieceModel(file.read()).seams(np.frombuffer(text.encode(), np.uint8))
+    assert np.diff(np.flatnonzero(seams), prepend=0, append=len(seams)).max() < 30
+    rows = sample_segmentations(documents(spark, [(1, text)]), model_path).collect()
+    assert {library.decode(row.piece_ids) for row in rows} == {text}
+
+
 def test_draws_follow_the_law_of_sampling_without_replacement(spark, model_path, library):
     runs, expected = 6_000, all_segmentations(library, "on it", alpha=0.1)
     docs = documents(spark, [(number, "on it") for number in range(runs)])

@@ -1,6 +1,6 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell words with it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -65,6 +65,7 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.binary())
         self.log_probability = self._log_probabilities(list(spellings))
         self._trie, self._piece_at = _build_trie(spellings)
+        self._is_seam = _seam_table(spellings.values())
 
     def _log_probabilities(self, piece_ids: list[int]) -> np.ndarray:
         """By piece id. The last entry, which -1 reads, is for a character that no piece spells."""
@@ -80,6 +81,10 @@ class PieceModel:
         """The text as the model's own rules prepare it, with plain spaces."""
         return self._processor.normalize(text).replace(_SPACE_MARK.encode(), b" ") if text else b""
 
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes of normalised text, whether they alone rule out a piece across them."""
+        return self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def find_pieces(self, endings: Endings) -> tuple[np.ndarray, ...]:
         """Every piece that an ending starts with, longest first: the ending, what follows the piece, and its id.
 
@@ -136,6 +141,15 @@ def _build_trie(spellings: dict[int, str]) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(list(transitions)), piece_at
 
 
+def _seam_table(spellings: Iterable[str]) -> np.ndarray:
+    """By two bytes, whether the second starts a character and no piece holds them in a row."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, 0x80:0xC0] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling.encode())}:
+        is_seam[pair] = False
+    return is_seam
+
+
 class Walk(NamedTuple):
     """Edges that spell a sequence of words. Word `w` takes `edges[word_start[w] : word_start[w + 1]]`."""
 

@@ -89,7 +89,7 @@ def _encode(
     model: PieceModel, texts: list[bytes], seeds: np.ndarray, samples: int, alpha: float
 ) -> tuple[np.ndarray, list[pa.Array]]:
     """The added columns for some texts, and which text each of their rows is for."""
-    first_word, codes, words = _split_words([model.normalise(text) for text in texts])
+    first_word, codes, words = _split_words(model, [model.normalise(text) for text in texts])
     lattice = Lattice(model, words, alpha)
     drawn = list(_search(lattice, first_word, codes, seeds, samples))
     owner, number = ranges(np.zeros(len(texts), np.int64), np.array([len(found) for found in drawn]))
@@ -100,12 +100,15 @@ def _encode(
     return owner, [pa.array(number, pa.int32()), piece_ids, *scores]
 
 
-def _split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Cut texts before each run of spaces. Returns each text's first word, the words' codes and the distinct words."""
+def _split_words(model: PieceModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Cut texts wherever no piece reaches across, which also gives short words in scripts that have no spaces.
+
+    Returns each text's first word, the words' codes and the distinct words.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_bounds = offsets([len(text) for text in texts])
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+    is_bound[1:-1] = model.seams(data)
     is_bound[text_bounds] = True
     word_bounds = np.flatnonzero(is_bound)
     codes, words = encode_tokens(data, word_bounds)
