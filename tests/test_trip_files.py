@@ -3,6 +3,7 @@
 import csv
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -16,6 +17,7 @@ from tripmart.queries import files, loads, marts, streams
 from tripmart.queries.inputs import LOAD_YEARS
 from tripmart.queries.shared_sql import WITH_CLEAN
 from tripmart.schemas import TRIP_FIELDS
+from tripmart.sources import unpack
 from tripmart.sources.landing import SAMPLE_YEAR, select_trip_files
 from tripmart.sources.trip_files import file_report, read_lines
 from tripmart.sources.unpack import BLOCK_BYTES, unpack_archives
@@ -180,3 +182,20 @@ def test_no_damage_to_an_archive_stops_the_job_or_lets_wrong_rows_through():
     blocks = pa.Table.from_batches(unpack_archives([batch])).to_pylist()
     assert len(blocks) == len(damaged)
     assert {row["block"] for row in blocks if not row["error"]} == {data.decode().partition("\n")[2]}
+
+
+@pytest.mark.parametrize(("held_blocks", "passes"), [(3, 1), (2, 2)])
+def test_only_a_sheet_too_large_to_hold_is_unzipped_twice(monkeypatch, held_blocks, passes):
+    monkeypatch.setattr(unpack, "_HELD_BLOCKS", held_blocks)
+    lines = "line\n" * (BLOCK_BYTES // 2)
+    data = f"header\n{lines}".encode()
+
+    def unpacked(content):
+        return pa.Table.from_batches(unpack_archives([pa.record_batch({"path": ["a.zip"], "content": [content]})]))
+
+    with patch.object(unpack, "_sheet_blocks", wraps=unpack._sheet_blocks) as unzip:
+        assert "".join(unpacked(archive({"a.csv": data}))["block"].to_pylist()) == lines
+    assert unzip.call_count == passes
+    # This archive is corrupted on purpose.
+    (failed,) = unpacked(with_bad_checksum(data)).to_pylist()
+    assert failed["error"] and not failed["block"]

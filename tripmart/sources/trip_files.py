@@ -39,9 +39,9 @@ def read_lines(
     `source_file`, `batch_year` and `header`. Further rows, whose `is_row` is null, stand for a file itself, so
     that each file has a row: one of them has its `error`, or on request the `digest` of its unzipped data.
 
-    An archive's checksum comes last, so it is unzipped once to check it and once more for its lines. A caller
-    that counts or stores the lines saves that with `check_first=False`, and takes back those of a failed archive
-    through `file_report` or `without_failed_files`. Plain files of a folder pass through `workspace`.
+    An archive's checksum comes last, so its lines are held back until then, or unzipped again if they are too many.
+    A caller that counts or stores the lines saves that with `check_first=False`, and takes back those of a failed
+    archive through `file_report` or `without_failed_files`. Plain files of a folder pass through `workspace`.
     """
     is_archive = F.col("path").endswith(".zip")
     plain = _plain_lines(files.where(~is_archive), workspace, with_digest)

@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import IO, NamedTuple
 from urllib.parse import quote
 
@@ -39,6 +40,8 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 _READ_AHEAD_BYTES = 8 << 20
+# A task holds back at most this many blocks while it waits for their archive's checksum.
+_HELD_BLOCKS = 128
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _EMPTY_LINES = re.compile(rb"(?:\r?(?:\n|\Z))*")
 _DAMAGE = (
@@ -109,7 +112,7 @@ def unpack_archives(
     """Turn batches of a path and either content or location into batches of `BLOCK_SCHEMA`, each of bounded size.
 
     Every archive gives at least one row. Its checksum is known only at its end, so a row with an `error` can
-    follow blocks of the same archive, unless `check_first` has it read through once before any block goes out.
+    follow blocks of the same archive, unless `check_first` has it read to its end before any block goes out.
     """
     rows: list[BlockRow] = []
     size = 0
@@ -148,9 +151,7 @@ def _open(source: bytes | str | None) -> IO[bytes]:
 def _archive_rows(path: str, source: bytes | str | None, check_first: bool, with_digest: bool) -> Iterator[BlockRow]:
     with _open(source) as file:
         try:
-            if check_first:
-                deque(_sheet_blocks(file), maxlen=0)
-            yield from _sheet_rows(path, _sheet_blocks(file), with_digest)
+            yield from _sheet_rows(path, _checked_blocks(file) if check_first else _sheet_blocks(file), with_digest)
         except UnicodeDecodeError:
             yield BlockRow(path, NOT_UTF8)
         except _DAMAGE as error:
@@ -173,6 +174,14 @@ def _sheet_rows(path: str, blocks: Iterator[bytes], with_digest: bool) -> Iterat
         yield BlockRow(path, digest=digest.hexdigest())
 
 
+def _checked_blocks(file: IO[bytes]) -> Iterator[bytes]:
+    """`_sheet_blocks`, once all have proved sound. Only a sheet that is too large to hold is unzipped again."""
+    blocks = _sheet_blocks(file)
+    held = list(islice(blocks, _HELD_BLOCKS))
+    last_of_rest = deque(blocks, maxlen=1)
+    return _sheet_blocks(file) if last_of_rest else iter(held)
+
+
 def _sheet_blocks(file: IO[bytes]) -> Iterator[bytes]:
     """The archive's only sheet, checked to be UTF-8. Folders, notes and hidden members are ignored."""
     archive = zipfile.ZipFile(file)
