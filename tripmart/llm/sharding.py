@@ -19,6 +19,8 @@ from tripmart.operators.ordering import with_earlier_totals
 _RING_SIZE = 1 << 62
 # The ring is broadcast, and this bounds it.
 MAX_RING_NODES = 1 << 21
+# Blocks are hashed to tasks, and it takes several for each task to even them out.
+_BLOCKS_PER_TASK = 8
 
 _BLOCK_COLUMNS = "shard int, block bigint, first_slot bigint, end_slot bigint, capacity bigint"
 
@@ -49,7 +51,7 @@ def assign_shards(
     spark, steps = docs.sparkSession, Steps(docs.sparkSession, "overflow")
     even, rest = divmod(math.ceil(docs.count() * (1 + Fraction(str(slack)))), shards)
     capacities, loads = [even + (shard < rest) for shard in range(shards)], [0] * shards
-    blocks_per_shard = math.ceil(2 * shuffle_partitions(spark) / shards)
+    blocks_per_shard = math.ceil(_BLOCKS_PER_TASK * shuffle_partitions(spark) / shards)
 
     entrants = docs.select(
         F.struct("*").alias("row"),
