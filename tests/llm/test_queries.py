@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -70,3 +71,9 @@ def test_shards_hold_every_text_and_equally_many(spark, data_dir, texts):
     assert_same_rows([row[:3] for row in rows], expected)
     loads = Counter(row.shard for row in rows)
     assert sorted(loads) == list(range(8)) and max(loads.values()) - min(loads.values()) <= 1
+
+
+def test_counts_are_joined_back_without_shuffling_the_texts(spark, data_dir, many_tasks, capsys):
+    queries.document_token_counts(spark, data_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)

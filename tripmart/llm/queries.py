@@ -94,12 +94,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, through a new cache, and whether it exceeds the context length."""
     counter = TokenCounter(tokenizer_path(COUNTING_TOKENIZER), by_word=True)
-    return count_tokens(read_documents(spark, data_dir), counter, new_folder(spark, "token-cache")).select(
-        "doc_id",
-        F.length(utf8("text")).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-    )
+    # Measured before the counts are joined back, so that the texts stay out of that join.
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", F.length(utf8("text")).cast("long"))
+    counted = count_tokens(docs, counter, new_folder(spark, "token-cache"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def plan_source_mix(sized_docs: DataFrame) -> DataFrame:

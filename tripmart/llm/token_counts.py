@@ -88,7 +88,8 @@ def count_tokens(
     """Add `n_tokens`, the tokens of each whole text, and append to the cache the counts that it lacked.
 
     Digests are grouped and looked up without their texts. One document per missing digest is then fetched by
-    its id, so a large group of copies meets in no task, and a run without misses shuffles no text.
+    its id, so a large group of copies meets in no task. A run without misses shuffles no text, unless the text
+    column of the result is read.
 
     A null text counts as empty. Null ids, shared ids and repeated rows make no difference. The cache is only
     appended to, and an entry that two runs both wrote counts once.
@@ -101,7 +102,8 @@ def count_tokens(
         misses = steps.save(wanted.join(_read_cache(spark, cache), "digest", "left_anti"))
         if not misses.isEmpty():
             texts = docs.select(key, utf8(text_column).alias("text")).join(misses, "key").select("digest", "text")
-            texts.mapInArrow(counter.count_batches, _CACHE_COLUMNS).distinct().write.parquet(cache, mode="append")
+            encoded = steps.save(texts.mapInArrow(counter.count_batches, _CACHE_COLUMNS))
+            encoded.distinct().write.parquet(cache, mode="append")
         hits = _read_cache(spark, cache).join(wanted, "digest", "left_semi").distinct()
         counts = store(hits.withColumnRenamed("digest", "key"), "token-counts")
     return attach(docs, digest, counts)
