@@ -1,11 +1,15 @@
 """Token counts against the tokenizer libraries, and what the cache saves."""
 
+from itertools import product
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import documents, kept_working_names, odd_rows, with_working_names
+from tests.llm.corpora import documents, kept_working_names, odd_rows, prose, with_working_names, words_of
+from tripmart.llm import token_counts
 from tripmart.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
 from tripmart.llm.token_counts import TokenCounter, count_tokens
 
@@ -47,6 +51,25 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert run(TokenCounter(tokenizer_path(COUNTING_TOKENIZER))) == ([2, 3, 3, 3], 6)
 
 
+def test_texts_share_a_digest_exactly_if_they_have_the_same_words(spark):
+    texts = ["".join(characters) for characters in product("a \t\x0b\x1c\u00a0", repeat=4)]
+    digest = TokenCounter(tokenizer_path(COUNTING_TOKENIZER), by_word=True).digest("text")
+    rows = documents(spark, enumerate(texts)).select("text", F.hex(digest)).collect()
+    pairs = {(tuple(words_of(text)), digest) for text, digest in rows}
+    assert len(pairs) == len({words for words, _ in pairs}) == len({digest for _, digest in pairs})
+
+
+@pytest.mark.parametrize("room", [0, 10, 1000])
+def test_the_memory_of_words_is_bounded_and_changes_no_count(monkeypatch, room):
+    monkeypatch.setattr(token_counts, "_MOST_REMEMBERED_WORDS", room)
+    counter, known = TokenCounter(tokenizer_path(COUNTING_TOKENIZER), by_word=True), {}
+    texts = ["", *(prose(seed % 3, 20) for seed in range(6))]
+    batches = [pa.record_batch({"digest": [b""], "text": [text.encode()]}) for text in texts]
+    counts = [batch["n_tokens"][0].as_py() for batch in counter.count_batches(batches, known)]
+    assert counts == list(map(library_counter(COUNTING_TOKENIZER), texts))
+    assert min(room, 60) <= len(known) < room + 20
+
+
 def test_empty_tables_and_unsuitable_tokenizers(no_docs, tmp_path):
     assert count_tokens(no_docs, TokenCounter(tokenizer_path(PIECE_MODEL)), str(tmp_path)).collect() == []
     for name in (BYTE_TOKENIZER, PIECE_MODEL, "byte_bpe_50k.tiktoken"):

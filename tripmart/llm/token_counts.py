@@ -6,6 +6,7 @@ hold the SHA-256 of a normalised text as `digest`, and `n_tokens`.
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +22,9 @@ from tripmart.llm.frames import Steps, attach, document_key, store, text_or_empt
 
 _CACHE_COLUMNS = "digest binary, n_tokens bigint"
 # Any run of ASCII white space but a single space.
-_IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
 _SPACING_PROBE = " It's  a\tsmall\n\ntest, 12 .\r\n"
-_MOST_REMEMBERED_WORDS = 500_000
+_MOST_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
@@ -34,7 +35,7 @@ class TokenCounter:
     text are handled as the library does by default. The file is read here and travels with the job.
 
     Set `by_word` for a tokenizer that splits at white space and drops it. A text's count is then the sum of its
-    words' counts, so a task encodes each distinct word once, and texts that differ only in spacing share a
+    words' counts, so a worker remembers the words that it has met, and texts that differ only in spacing share a
     cache entry. A tokenizer that visibly does otherwise is refused.
     """
 
@@ -63,10 +64,9 @@ class TokenCounter:
             content = F.trim(F.regexp_replace(content, _IRREGULAR_SPACE, " "))
         return F.unhex(F.sha2(content, 256))
 
-    def count_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of `digest` and `text` into rows of the cache."""
+    def count_batches(self, batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of `digest` and `text` into rows of the cache. Word counts are kept in `known`, up to a bound."""
         encode = self._load()
-        known: dict[bytes, int] = {}
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 counts = _count_by_word(texts, encode, known) if self._by_word else _count_whole(texts, encode)
@@ -95,18 +95,27 @@ def count_tokens(
     appended to, and an entry that two runs both wrote counts once.
     """
     spark, cache = docs.sparkSession, f"{cache_dir}/tokenizer={counter.version}"
-    key, digest = document_key(id_column, text_column).alias("key"), counter.digest(text_column)
+    key = document_key(id_column, text_column)
     with Steps(spark, "digests") as steps:
-        digests = docs.select(digest.alias("digest"), key)
-        wanted = steps.save(digests.groupBy("digest").agg(F.min("key").alias("key")))
+        digests = steps.save(docs.select(key.alias("key"), counter.digest(text_column).alias("digest")))
+        wanted = digests.groupBy("digest").agg(F.min("key").alias("key"))
         misses = steps.save(wanted.join(_read_cache(spark, cache), "digest", "left_anti"))
         if not misses.isEmpty():
-            texts = docs.select(key, utf8(text_column).alias("text")).join(misses, "key").select("digest", "text")
-            encoded = steps.save(texts.mapInArrow(counter.count_batches, _CACHE_COLUMNS))
-            encoded.distinct().write.parquet(cache, mode="append")
-        hits = _read_cache(spark, cache).join(wanted, "digest", "left_semi").distinct()
-        counts = store(hits.withColumnRenamed("digest", "key"), "token-counts")
-    return attach(docs, digest, counts)
+            texts = docs.select(key.alias("key"), utf8(text_column).alias("text")).join(misses, "key")
+            steps.save(_encode(texts.drop("key"), counter)).distinct().write.parquet(cache, mode="append")
+        hits = steps.save(_read_cache(spark, cache).join(wanted, "digest", "left_semi").distinct())
+        counts = store(digests.join(hits, "digest").select("key", "n_tokens").distinct(), "token-counts")
+    return attach(docs, key, counts)
+
+
+def _encode(texts: DataFrame, counter: TokenCounter) -> DataFrame:
+    """Rows of the cache for `texts`.
+
+    A Python worker keeps its copy of a broadcast value from task to task. So an empty one serves as its memory of
+    words, and common words are encoded once per worker. Losing that memory costs only time.
+    """
+    known = texts.sparkSession.sparkContext.broadcast({})
+    return texts.mapInArrow(lambda batches: counter.count_batches(batches, known.value), _CACHE_COLUMNS)
 
 
 def _read_cache(spark: SparkSession, cache: str) -> DataFrame:
@@ -121,9 +130,9 @@ def _count_whole(texts: list[bytes], encode: Callable[[list[str]], list[int]]) -
 def _count_by_word(texts: list[bytes], encode: Callable[[list[str]], list[int]], known: dict[bytes, int]) -> np.ndarray:
     words = Words(texts)
     vocabulary = as_list(words.vocabulary)
-    unseen = [word for word in vocabulary if word not in known]
-    fresh = dict(zip(unseen, _count_whole(unseen, encode)))
-    counts = np.array([fresh[word] if word in fresh else known[word] for word in vocabulary], np.int64)
+    counts = np.fromiter(map(known.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
+    unseen = as_list(words.vocabulary.filter(counts < 0))
+    counts[counts < 0] = fresh = _count_whole(unseen, encode)
     if len(known) < _MOST_REMEMBERED_WORDS:
-        known.update((word, count) for word, count in fresh.items() if len(word) <= _LONGEST_REMEMBERED_WORD)
+        known.update((word, count) for word, count in zip(unseen, fresh) if len(word) <= _LONGEST_REMEMBERED_WORD)
     return words.sum_by_text(counts[words.code])
