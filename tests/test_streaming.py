@@ -12,6 +12,7 @@ from tests.support.rows import trip
 from tripmart.operators.marts import trips_daily
 from tripmart.plans.load import load_folder
 from tripmart.queries import streams
+from tripmart.sinks.table import Table
 from tripmart.sources.landing import stream_landing_folder
 from tripmart.sources.tables import stream_table
 from tripmart.streaming.aggregates import BikeState, HourlyRidership, StationList
@@ -66,6 +67,41 @@ def test_late_trips_and_a_replayed_batch_leave_the_batch_result(spark, tmp_path,
         assert_same_rows(result, duck.sql(EXPECTED[job]).fetchall())
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (BikeSessions, (10001, datetime(2019, 6, 15, 8, 10), datetime(2019, 6, 15, 8, 31), 4)),
+        (StationPeaks, (72, 2019, datetime(2019, 6, 15, 7, 45), 5)),
+    ],
+)
+def test_compaction_merges_files_and_survives_a_stop(spark, tmp_path, monkeypatch, arrive, job, expected):
+    def rides(*minutes):
+        return arrive([trip(start_time=f"6/15/2019 8:{minute}", trip_duration=60) for minute in minutes])
+
+    def empty_then_fail(table, rows, partitions, replace=Table.replace):
+        replace(table, rows.limit(0), partitions)
+        raise InterruptedError("stopped for the test")
+
+    def state_files():
+        return set(tmp_path.glob("out/*/period=*/part-*"))
+
+    out = f"{tmp_path}/out"
+    job(spark, out).catch_up(rides(10, 11))
+    stop_before_commit(job(spark, out), rides(11, 20))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", empty_then_fail)
+        job(spark, out).compact()
+    job(spark, out).catch_up(rides(30))
+
+    scattered = state_files()
+    job(spark, out).compact()
+    merged = state_files()
+    assert len(merged) == len(job(spark, out).logs) < len(scattered)
+    job(spark, out).compact()
+    assert state_files() == merged
+    assert_same_rows(job(spark, out).result(), [expected])
+
+
 def test_a_late_ride_joins_sessions_stored_in_two_months(spark, tmp_path, arrive):
     def ride(start_time):
         return trip(start_time=start_time, trip_duration=600)

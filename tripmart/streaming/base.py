@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules
+from tripmart.streaming.state import CellLog
 
 
 class FeedJob(ABC):
@@ -39,8 +40,20 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    @property
+    def logs(self) -> list[CellLog]:
+        """The tables that the job appends to with every batch."""
+        return []
+
+    def compact(self) -> None:
+        """Merge the small files that the batches have left in the `logs`. The job must not be running."""
+        for log in self.logs:
+            log.compact()
+
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as `5 minutes`, or by default until the feed has nothing new."""
+        for log in self.logs:
+            log.finish_compaction()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(feed)

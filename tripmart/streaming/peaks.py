@@ -37,6 +37,10 @@ class StationPeaks(FeedJob):
         columns = "start_station_id bigint, window_year int, window_start timestamp_ntz, peak_trips bigint"
         return Table(self.spark, f"{self.folder}/station_peaks", columns)
 
+    @property
+    def logs(self) -> list[CellLog]:
+        return [self.quarters]
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
             clean_trips(feed, self.rules)

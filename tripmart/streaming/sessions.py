@@ -41,6 +41,10 @@ class BikeSessions(UniqueTrips):
         columns = "bike_id bigint, begins bigint, ends bigint, ride_count bigint, is_withdrawn boolean"
         return CellLog(self.spark, f"{self.folder}/bike_sessions", columns)
 
+    @property
+    def logs(self) -> list[CellLog]:
+        return [self.passed, self.sessions]
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return super().transform(feed).where(F.col("trip_duration") > 0)
 

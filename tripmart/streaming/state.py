@@ -1,12 +1,19 @@
 """State that grows with the trips, kept so that a batch costs what it brings and not what is stored."""
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import folders
 from tripmart.sinks.table import Table
+from tripmart.sinks.updates import finish_interrupted_update, update
 
 _BUCKETS = 16
 _DAYS_PER_FOLDER = 32
+# Spark gives all files of one write the same UUID.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 def cell_of(day: Column, key: str) -> Column:
@@ -23,6 +30,7 @@ class CellLog:
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         self._table = Table(spark, path, f"{columns}, cell int, batch_id bigint, period int", partition_by="period")
+        self._sorted_table = replace(self._table, sort_by=("cell",))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows that have a `cell`."""
@@ -42,6 +50,20 @@ class CellLog:
         in_cells = F.expr(f"cell IN ({', '.join(str(row.cell) for row in cells) or 'NULL'})")
         return self._table.read({row.period for row in cells}).where(in_cells)
 
+    def compact(self) -> None:
+        """Merge the files of each folder that several writes have added to. No row changes, nor its `batch_id`."""
+        self.finish_compaction()
+        if scattered := [period for period in self._table.partitions() if self._write_count(period) > 1]:
+            update(self._sorted_table, lambda rows: rows, partitions=scattered)
+
+    def finish_compaction(self) -> None:
+        """Complete a `compact` that was stopped. It has to come before any append, whose rows it would replace."""
+        finish_interrupted_update(self._sorted_table)
+
+    def _write_count(self, period: int) -> int:
+        names = folders.list_names(self._table.spark, f"{self._table.path}/period={period}")
+        return len({found[1] for found in map(_WRITE_ID.match, names) if found})
+
 
 def _period() -> Column:
     return F.floor(F.col("cell") / (_BUCKETS * _DAYS_PER_FOLDER))

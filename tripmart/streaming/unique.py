@@ -23,6 +23,10 @@ class UniqueTrips(FeedJob):
     def passed(self) -> CellLog:
         return CellLog(self.spark, f"{self.folder}/{self.table_name}", TRIP_KEY_COLUMNS)
 
+    @property
+    def logs(self) -> list[CellLog]:
+        return [self.passed]
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return clean_trips(feed, self.rules).select(*TRIP_KEY, cell_of(F.unix_date("start_date"), "bike_id"))
 
