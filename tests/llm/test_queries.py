@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import words_of
+from tests.llm.corpora import odd_rows, words_of
 from tests.llm.test_repeated_text import surviving_words
 from tests.llm.test_token_counts import library_counter
 from tests.support.compare import assert_same_rows
@@ -22,8 +23,12 @@ def texts(data_dir):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.url_verdicts, queries.URL_VERDICTS_SQL), (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL)],
-    ids=["urls", "near copies"],
+    [
+        (queries.url_verdicts, queries.URL_VERDICTS_SQL),
+        (queries.quality_verdicts, queries.QUALITY_VERDICTS_SQL),
+        (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL),
+    ],
+    ids=["urls", "quality", "near copies"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as duck:
@@ -32,6 +37,15 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
         assert_same_rows(query(spark, data_dir), duck.sql(sql).fetchall())
 
 
+def test_quality_verdicts_of_odd_texts_match_their_sql(spark, tmp_path):
+    numbered = [{"doc_id": doc_id, "text": text} for doc_id, (_, text) in enumerate(odd_rows())]
+    pq.write_table(pa.Table.from_pylist(numbered), tmp_path / "documents.parquet")
+    with duckdb.connect() as duck:
+        duck.read_parquet(f"{tmp_path}/documents.parquet").create_view("documents")
+        expected = duck.sql(queries.QUALITY_VERDICTS_SQL).fetchall()
+    assert_same_rows(queries.quality_verdicts(spark, str(tmp_path)), expected)
+
+
 def test_texts_without_repeats(spark, data_dir, texts):
     rows = sorted(queries.texts_without_repeats(spark, data_dir).collect())
     assert [words_of(row.text) for row in rows] == list(surviving_words(map(texts.get, sorted(texts)), 5, 50))

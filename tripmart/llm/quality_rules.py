@@ -63,10 +63,15 @@ class Policy:
         if unknown := set(self.rules) - RULES.keys():
             raise ValueError(f"unknown rules: {sorted(unknown)}")
 
+    @property
+    def mask(self) -> int:
+        """The bits of the rules that this policy enforces."""
+        return sum(BITS[rule] for rule in set(self.rules))
+
     @property
     def violations(self) -> Column:
         """The failure bits of a ledger row that this policy enforces."""
-        return F.col("failure_bits").bitwiseAND(sum(BITS[rule] for rule in set(self.rules)))
+        return F.col("failure_bits").bitwiseAND(self.mask)
 
 
 BASE_POLICY = Policy("v1", ("few_words", "repeated_phrases"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import mixing, quality_rules, sharding
-from tripmart.llm.frames import store, utf8, word_count
+from tripmart.llm.frames import WORD, store, utf8, word_count
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.odd_sketches import Similarity
 from tripmart.llm.repeated_text import remove_repeats
@@ -91,6 +91,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = rf"""
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
+split AS (
+    SELECT *, regexp_extract_all(text, '{WORD}') AS words,
+           [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM texts
+),
+phrases AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+),
+repeated AS (SELECT * FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS n
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS inside FROM repeated) GROUP BY doc_id
+),
+measured AS (
+    SELECT doc_id, len(words) AS n_words, len(lines) AS n_lines, coalesce(n, 0) AS n_repeat_words,
+           length(text) - length(regexp_replace(text, '{WORD}', '', 'g')) AS word_chars,
+           len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len([word FOR word IN words IF regexp_matches(word, '\pL')]) AS n_letter_words,
+           len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•]')]) AS n_bullet_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')]) AS n_ellipsis_lines
+    FROM split LEFT JOIN covered USING (doc_id)
+),
+ledger AS (
+    SELECT *, {" + ".join(f"if({quality_rules.RULES[rule]}, {bit}, 0)" for rule, bit in quality_rules.BITS.items())}
+              AS failure_bits
+    FROM measured
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       (failure_bits & {quality_rules.PROSE_POLICY.mask}) = 0 AS kept,
+       failure_bits::BIGINT AS failure_bits, '{quality_rules.PROSE_POLICY.version}' AS policy
+FROM ledger
+"""
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, through a new cache, and whether it exceeds the context length."""
     counter = TokenCounter(tokenizer_path(COUNTING_TOKENIZER), by_word=True)
