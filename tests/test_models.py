@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, connect, rows_of
@@ -135,6 +136,17 @@ def test_customers_rank_above_subscribers(spark, trips, stranger, tmp_path):
     assert 0 <= UserTypeClassifier(spark, str(tmp_path)).predict(stranger).first().customer_probability <= 1
 
 
+def test_a_classifier_predicts_in_a_session_that_has_observed_metrics_as_a_load_does(spark, tmp_path):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("rows")).collect()
+    assert observed.get == {"rows": 3}
+    riders = [{"user_type": "Subscriber", "trip_duration": 300}, {"user_type": "Customer", "trip_duration": 3000}]
+    trips = [trip(start_time=start, **rider) for rider in riders for start in ("1/1/2019 8:00", "7/1/2019 8:00")]
+    rides = UserTypeClassifier(spark, str(tmp_path)).backtest(clean_frame(spark, trips), HELD_OUT_FROM).collect()
+    chance = {ride.user_type: ride.customer_probability for ride in rides}
+    assert len(rides) == 2 and chance["Subscriber"] < 0.5 < chance["Customer"]
+
+
 def test_one_user_type_is_nothing_to_learn_from(spark, tmp_path):
     trips = clean_frame(spark, [trip(start_time="1/1/2019 8:00"), trip(user_type="Customer")])
     assert UserTypeClassifier(spark, str(tmp_path)).backtest(trips, HELD_OUT_FROM).isEmpty()

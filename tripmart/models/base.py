@@ -67,7 +67,7 @@ class LinearModel(Backtested):
 
     @cached_property
     def fitted(self) -> Model:
-        return self.model_type.load(f"{self.folder}/model")
+        return self._stored_model()
 
     @cached_property
     def _vector(self) -> Column:
@@ -75,8 +75,17 @@ class LinearModel(Backtested):
         return array_to_vector(F.array(*values)).alias("features")
 
     def _fit(self, rows: DataFrame, label: Column) -> None:
-        self.fitted = self.estimator().fit(rows.select(self._vector, label.cast("double").alias("label")))
-        self.fitted.write().overwrite().save(f"{self.folder}/model")
+        """Train and store the model, and predict with the stored one from now on.
+
+        A model fresh from training carries a summary that can hold the session. Tasks would be sent both, and a
+        session cannot be serialized once it has observed metrics, as every load does. A stored model has no summary.
+        """
+        trained = self.estimator().fit(rows.select(self._vector, label.cast("double").alias("label")))
+        trained.write().overwrite().save(f"{self.folder}/model")
+        self.fitted = self._stored_model()
+
+    def _stored_model(self) -> Model:
+        return self.model_type.load(f"{self.folder}/model")
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         """`rows` with the model's output columns, such as `prediction`."""
