@@ -2,13 +2,18 @@
 
 import csv
 import random
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.rows import raw_frame, trip
+from tests.support.writes import COPIES, with_files_begun
 from tripmart import folders, workspace
+from tripmart.plans.staging import staged_trips, with_year_month
+from tripmart.sinks.partitioned import OPEN_FILES_SETTING, without_partition_sort
 from tripmart.sinks.sorted_export import export_sorted, read_with_position
 from tripmart.sinks.table import Table
 from tripmart.sinks.updates import accumulate, upsert
@@ -55,6 +60,36 @@ def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path, counts
     assert_same_rows(table.read(), [(1, "a", 1)])
 
 
+@pytest.mark.parametrize("years", [None, range(2016, 2020)])
+def test_staged_trips_reach_their_files_while_the_task_still_reads(spark, tmp_path, years):
+    raw, begun = with_files_begun(raw_frame(spark, map(trip, range(2016, 2020))), tmp_path)
+    staged = staged_trips(spark, str(tmp_path))
+    staged.replace(with_year_month(raw), years)
+    assert begun.value == 4
+    assert_same_rows(staged.read().groupBy("batch_year").count(), [(year, COPIES) for year in range(2016, 2020)])
+
+
+def test_a_task_with_more_partitions_than_open_files_loses_no_row(spark, tmp_path, counts):
+    rows = [(year, key, year) for key in "ab" for year in range(70)]
+    table = Table(spark, f"{tmp_path}/table", COUNTS, partition_by="year")
+    table.append(counts(*rows).coalesce(1))
+    assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize(("own", "during"), [(None, "48"), ("0", "48"), ("5", "5")])
+def test_the_last_of_overlapping_writes_restores_the_session_even_if_it_fails(spark, own, during):
+    session = spark.newSession()
+    if own:
+        session.conf.set(OPEN_FILES_SETTING, own)
+    first = ExitStack()
+    first.enter_context(without_partition_sort(session))
+    with pytest.raises(InterruptedError), without_partition_sort(session):
+        first.close()
+        assert session.conf.get(OPEN_FILES_SETTING) == during
+        raise InterruptedError
+    assert session.conf.get(OPEN_FILES_SETTING, None) == own
+
+
 def test_sorted_export_is_in_key_order_across_its_files(spark, tmp_path, many_tasks):
     ids = random.Random(0).sample(range(-50, 500), 300)
     rows = literal_table(spark, [("x", number) for number in (*ids, None)], "note string, id bigint").repartition(4)

@@ -29,7 +29,8 @@ class CellLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        self._table = Table(spark, path, f"{columns}, cell int, batch_id bigint, period int", partition_by="period")
+        schema = f"{columns}, cell int, batch_id bigint, period int"
+        self._table = Table(spark, path, schema, partition_by="period", presorted=True)
         self._sorted_table = replace(self._table, sort_by=("cell",))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
