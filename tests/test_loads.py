@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import write_files
 from tests.support.rows import archive, clean_frame, raw_frame, sheet, trip
+from tests.support.writes import COPIES, with_files_begun
 from tripmart.operators import sampling
 from tripmart.operators.cleaning import CleaningRules, complete_trips, parse_trips
 from tripmart.operators.mart_checks import control_totals, validate
@@ -248,6 +249,16 @@ def test_clean_and_rejected_rows_add_up_also_after_a_rerun(spark, tmp_path, awkw
     assert clean.read().count() + rejected.read().count() == raw.count()
 
 
+def test_clean_and_rejected_rows_reach_their_files_while_the_task_still_reads(spark, tmp_path):
+    trips = [trip(year, gender=gender) for year in (2018, 2019) for gender in (1, None)]
+    raw, begun = with_files_begun(raw_frame(spark, trips), tmp_path)
+    clean, rejected = staging.split_clean_and_rejected(raw, str(tmp_path))
+    assert begun.value == 4
+    assert_same_rows(clean.read().groupBy("batch_year").count(), [(2018, COPIES), (2019, COPIES)])
+    reasons = rejected.read().groupBy("batch_year", "bad_field", "reason").count()
+    assert_same_rows(reasons, [(year, "gender", "missing", COPIES) for year in (2018, 2019)])
+
+
 def test_station_keys_of_the_extract_are_stable_and_checked(spark, tmp_path, awkward_dir):
     trips = read_clean(spark, awkward_dir)
     master_data = [read_table(spark, awkward_dir, name) for name in ("calendar_days", "gender_labels")]
