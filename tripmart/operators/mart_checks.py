@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import total_minutes, trip_count
 from tripmart.operators.marts import merged_minutes
 from tripmart.operators.reuse import computed_once
+from tripmart.operators.tally import tallied_minutes, tallied_trips
 
 CONTROL_TOTALS = "batch_year int, trip_count bigint, total_minutes double, unbracketed_count bigint"
 
@@ -34,10 +35,14 @@ def summarize(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def control_totals(trips: DataFrame) -> DataFrame:
-    """What each year's marts must add up to: the clean trips, their minutes, and those without an age bracket."""
-    unbracketed = F.count_if(F.isnull("age_bracket")).alias("unbracketed_count")
-    return trips.groupBy("batch_year").agg(trip_count(), total_minutes(), unbracketed)
+def control_totals(trips: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """What each year's marts must add up to: the clean trips, their minutes, and those without an age bracket.
+
+    With `tallied`, `trips` holds the rider cells of a tally instead of single trips.
+    """
+    usage = (tallied_trips(), tallied_minutes()) if tallied else (trip_count(), total_minutes())
+    unbracketed = F.when(F.isnull("age_bracket"), F.col("trip_count") if tallied else 1).otherwise(0)
+    return trips.groupBy("batch_year").agg(*usage, F.sum(unbracketed).alias("unbracketed_count"))
 
 
 def validate(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], totals: DataFrame) -> DataFrame:

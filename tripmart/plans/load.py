@@ -1,7 +1,8 @@
 """The load: from yearly folders of trip files, or from staged trips, to the seven marts.
 
 Rows are read and parsed once, into a Parquet table in the shared folder. The marts then read only the
-columns they need from it, side by side. Each mart replaces the years being loaded, so a rerun is harmless.
+columns they need from it, side by side; those by time and by rider share one pass with the control totals.
+Each mart replaces the years being loaded, so a rerun is harmless.
 """
 
 import logging
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import marts, profiling
 from tripmart.operators.cleaning import DEFAULT_RULES, TYPED_NAMES, CleaningRules, complete_trips, parse_trips
 from tripmart.operators.mart_checks import control_totals
+from tripmart.operators.tally import hours, rider_cells, tally_trips
 from tripmart.schemas import FILE_KEY, TRIP_FIELDS, TRIP_KEY
 from tripmart.sinks.mart_store import FINAL_STATIONS, MartStore
 from tripmart.sinks.table import Table
@@ -63,18 +65,27 @@ class DryRun(Load):
 
 
 def build_marts(
-    parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, by_station_id: bool = False, in_seconds: bool = False
+    parsed: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    *,
+    by_station_id: bool = False,
+    in_seconds: bool = False,
+    tally: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The six yearly marts of parsed trips. With `by_station_id`, departures are counted without coordinates."""
-    trips = complete_trips(parsed, rules)
+    """The six yearly marts of parsed trips. With `by_station_id`, departures are counted without coordinates.
+
+    Given the stored `tally` of the same rows, the daily, hourly and rider marts read that instead of the trips.
+    """
+    trips, tallied = complete_trips(parsed, rules), tally is not None
+    by_time, by_rider, all_rows = (hours(tally), rider_cells(tally), tally) if tallied else (trips, trips, parsed)
     if by_station_id:
         departures = {"start_station_daily": marts.start_station_daily(trips)}
     else:
         departures = {"start_station_daily_geo": marts.start_station_daily_geo(trips)}
     return {
-        "trips_daily": marts.trips_daily(trips, in_seconds=in_seconds),
-        "trips_hourly": marts.trips_hourly(trips, in_seconds=in_seconds),
-        "rider_demographics": marts.rider_demographics(trips, parsed),
+        "trips_daily": marts.trips_daily(by_time, in_seconds=in_seconds, tallied=tallied),
+        "trips_hourly": marts.trips_hourly(by_time, in_seconds=in_seconds, tallied=tallied),
+        "rider_demographics": marts.rider_demographics(by_rider, all_rows, tallied=tallied),
         "stations_by_year": marts.stations_by_year(trips),
         **departures,
         "bike_summary": marts.bike_summary(trips, in_seconds=in_seconds),
@@ -168,14 +179,16 @@ def store_marts(
     rebuild_stations: bool = True,
 ) -> list[str]:
     """Replace `years` in the marts and their control totals by the `parsed` rows. Returns the yearly marts' names."""
-    yearly = build_marts(parsed, rules, by_station_id=by_station_id)
-    run_together(
-        store.spark,
-        [
-            partial(store.replace_years, yearly, years, then_rebuild_stations=rebuild_stations),
-            partial(store.control_totals.replace, control_totals(complete_trips(parsed, rules)), years),
-        ],
-    )
+    with Workspace(store.spark, "tally") as workspace:
+        tally = workspace.save(tally_trips(parsed, rules))
+        yearly = build_marts(parsed, rules, by_station_id=by_station_id, tally=tally)
+        run_together(
+            store.spark,
+            [
+                partial(store.replace_years, yearly, years, then_rebuild_stations=rebuild_stations),
+                partial(store.control_totals.replace, control_totals(rider_cells(tally), tallied=True), years),
+            ],
+        )
     return list(yearly)
 
 
