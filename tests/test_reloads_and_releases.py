@@ -1,15 +1,20 @@
 """The guarded reload, the comparison of releases and the repair of stations, on rows worked out by hand."""
 
 import json
+from datetime import datetime
+
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.datasets import write_files
+from tests.support.datasets import write_files, write_tables
 from tests.support.rows import archive, raw_frame, sheet, trip
 from tripmart.operators.cleaning import CleaningRules, parse_trips
+from tripmart.operators.deliveries import latest_deliveries, replace_files
 from tripmart.plans.gate import reload_folder
 from tripmart.plans.load import build_marts, load_trips
 from tripmart.plans.releases import diff_releases, publish_release
 from tripmart.plans.staging import store_repaired_trips
+from tripmart.queries import loads
 from tripmart.sinks.mart_store import MartStore
 
 
@@ -80,6 +85,35 @@ def test_releases_differ_in_their_rows_and_not_in_their_unit(spark, tmp_path):
     }
 
 
+def test_trips_that_both_releases_hold_are_parsed_once(spark, tmp_path, monkeypatch):
+    july = {"source_file": "201907-trips.csv", "start_time": "7/1/2019 8:00"}
+    reissued = {**trip(trip_duration=700, **july), "delivered_at": datetime(2020, 1, 1)}
+    folder = write_tables(tmp_path, trips=[trip(), trip(), trip(**july)], trip_reissues=[reissued])
+    parsed = []
+
+    def counting(rows):
+        parsed.append(rows.count())
+        return parse_trips(rows)
+
+    monkeypatch.setattr(loads, "parse_trips", counting)
+    assert ("trips_daily", 2019, 0, 0, 1, 1, 0, 10) in loads.diff_mart_releases(spark, folder).collect()
+    assert sum(parsed) == 4
+
+
+def test_marked_rows_give_the_trips_before_and_after_also_with_repeats_and_null_keys(spark):
+    def delivery(day, *trips):
+        return raw_frame(spark, trips).withColumn("delivered_at", F.lit(day).cast("timestamp_ntz"))
+
+    keyless = [trip(None), trip(source_file=None)]
+    staged = raw_frame(spark, [trip(), trip(2018), *keyless] * 2)
+    latest = delivery("2020-01-02", trip(bike_id=2), trip(bike_id=2), trip(2021), *keyless)
+    reissues = latest.union(delivery("2020-01-01", trip(bike_id=1))).union(delivery(None, trip(2018)))
+    deliveries = latest_deliveries(reissues)
+    both = replace_files(staged, reissues, deliveries, keep_replaced=True)
+    assert_same_rows(both.where("state != 'delivered'").select(*staged.columns), staged)
+    assert_same_rows(both.where("state != 'replaced'").drop("state"), replace_files(staged, reissues, deliveries))
+
+
 def test_station_fields_come_from_the_one_version_that_fits(spark, tmp_path):
     nameless = {"start_station_id": None, "start_station_name": None}
     history = [trip(), trip(end_station_id=80, end_lat="40.5")]

Parse and tally the trips once for both releases

Symptom: diff_mart_releases read 22 times as many rows as there are trips.
Evidence: The releases share 95% of 2.02 million trips, yet each parsed and stored its own copy (169 CPU s together) and scanned it seven times.
Fix: replace_files can mark rows as kept, replaced or delivered, so the trips are parsed, stored and tallied once and each release selects its own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 1271 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.90 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5360 -> 4054 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 23.19 -> 15.52 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1671 -> 1378 s, shuffle 0.67 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.11 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,9 +22,20 @@ def delivered_rows(reissues: DataFrame, deliveries: DataFrame) -> DataFrame:
     return reissues.join(deliveries, [*_FILE, "delivered_at"], "left_semi").select(*RAW_TRIPS.names)
 
 
-def replace_files(staged: DataFrame, reissues: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """`staged` with each delivered file replaced whole, and with the files that are new added."""
-    return staged.join(deliveries, _FILE, "left_anti").unionByName(delivered_rows(reissues, deliveries))
+def replace_files(
+    staged: DataFrame, reissues: DataFrame, deliveries: DataFrame, *, keep_replaced: bool = False
+) -> DataFrame:
+    """`staged` with each delivered file replaced whole, and with the files that are new added.
+
+    `deliveries` has one row per file. With `keep_replaced`, the result holds the trips both before and after, and
+    the `state` of a row says whether it is `kept`, `replaced` or `delivered`.
+    """
+    delivered = delivered_rows(reissues, deliveries)
+    if not keep_replaced:
+        return staged.join(deliveries, _FILE, "left_anti").unionByName(delivered)
+    replaced = deliveries.select(*_FILE, F.lit("replaced").alias("state"))
+    marked = staged.join(replaced, _FILE, "left").fillna("kept", ["state"])
+    return marked.unionByName(delivered.withColumn("state", F.lit("delivered")))
 
 
 def reissue_changes(staged: DataFrame, reissues: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

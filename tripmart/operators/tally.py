@@ -4,6 +4,8 @@ A tally has a row per hour and a row per day and rider cell, so the calendar and
 Operators that take `tallied=True` add up such rows instead of single trips.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from tripmart.functions.measures import summed_seconds, to_minutes, total_second
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, with_derived_columns
 
 
-def tally_trips(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def tally_trips(parsed: DataFrame, rules: CleaningRules = DEFAULT_RULES, *, by: Sequence[str] = ()) -> DataFrame:
     """Trips and seconds per hour and, in the rows marked `by_rider`, per day, gender, age bracket and user type.
 
     Rows that cleaning drops are tallied apart and without a date, because the rider grid needs their codes.
+    The columns `by` are kept too, so that a filter on them selects the same trips from the tally as from `parsed`.
     """
     rows = with_derived_columns(parsed.withColumn("start_ts", F.when(F.col("is_clean"), F.col("start_ts"))), rules)
-    day, cell = ["batch_year", "is_clean", "start_date"], ["gender", "age_bracket", "user_type"]
+    day, cell = [*by, "batch_year", "is_clean", "start_date"], ["gender", "age_bracket", "user_type"]
     return rows.groupingSets([[*day, "start_hour"], [*day, *cell]], *day, "start_hour", *cell).agg(
         (F.grouping("start_hour") == 1).alias("by_rider"),
         trip_count(),

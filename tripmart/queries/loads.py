@@ -11,6 +11,7 @@ from tripmart.operators import marts, stored_marts
 from tripmart.operators.cleaning import DEFAULT_RULES, CleaningRules, parse_trips
 from tripmart.operators.deliveries import latest_deliveries, replace_files
 from tripmart.operators.mart_checks import summarize
+from tripmart.operators.tally import tally_trips
 from tripmart.plans import staging
 from tripmart.plans.extract import departures_by_season_and_gender, publish_extract
 from tripmart.plans.gate import reload_files
@@ -167,13 +168,16 @@ def diff_mart_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, reissues = read_for_parsing(spark, data_dir), read_table(spark, data_dir, "trip_reissues")
     folder = new_folder(spark, "releases")
     with Workspace(spark, "parsed") as workspace:
+        both = replace_files(raw, reissues, workspace.save(latest_deliveries(reissues)), keep_replaced=True)
+        parsed = save_for_marts(parse_trips(both), workspace)
+        tally = workspace.save(tally_trips(parsed, by=["state"]))
 
-        def publish(name: str, rows: DataFrame, in_seconds: bool) -> None:
-            parsed = save_for_marts(parse_trips(rows), workspace)
-            publish_release(build_marts(parsed, in_seconds=in_seconds), f"{folder}/{name}")
+        def publish(name: str, left_out: str, in_seconds: bool) -> None:
+            belongs = F.col("state") != left_out
+            release = build_marts(parsed.where(belongs), in_seconds=in_seconds, tally=tally.where(belongs))
+            publish_release(release, f"{folder}/{name}")
 
-        current = replace_files(raw, reissues, workspace.save(latest_deliveries(reissues)))
-        run_together(spark, [partial(publish, "old", raw, False), partial(publish, "new", current, True)])
+        run_together(spark, [partial(publish, "old", "delivered", False), partial(publish, "new", "replaced", True)])
     return diff_releases(spark, f"{folder}/old", f"{folder}/new", f"{folder}/diff").summary.read()
 
 
