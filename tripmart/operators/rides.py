Shuffle a station's events once for its daily balance

Symptom: station_daily_balance shuffled 171 MB for 50 MB of trips.
Evidence: Its 3.9 million events were shuffled by station and second (53 MB) and again by station and day (72 MB), and netting them in between removed fewer than 2,000 rows.
Fix: Events are shuffled once, by station and day, into four tasks per shuffle partition. Each task nets them per second before it sorts, and takes the day's totals from the sorted rows.
Effect: at 1 GB of input CPU 572 -> 545 s, shuffle 1.78 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2240 -> 2210 s, shuffle 10.64 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 538 -> 589 s, shuffle 1.73 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -19,6 +19,9 @@ from tripmart.workspace import materialize
 
 _RIDE_ORDER = TRIP_KEY[1:]
 
+# One task nets, sorts and totals its stations' days, so it takes only a part of a shuffle partition's rows.
+_BALANCE_TASKS_PER_PARTITION = 4
+
 
 def _week(seconds: str) -> Column:
     return floor_seconds(F.col(seconds), 7 * SECONDS_PER_DAY)
@@ -95,20 +98,30 @@ def peak_bikes_in_use(rides: DataFrame) -> DataFrame:
 
 
 def station_daily_balance(rides: DataFrame) -> DataFrame:
-    """Per station and day: its flow, and the bikes and free docks it needed at midnight to get by unaided."""
+    """Per station and day: its flow, and the bikes and free docks it needed at midnight to get by unaided.
+
+    Events are shuffled once, by station and day, which spreads a busy station over its days. A task nets them per
+    second as it reads, so however many a day has, at most 86,400 rows of it are held and sorted. The day's totals
+    come from the sorted rows, which spares the task a second set of hash tables.
+    """
     day = ["station_id", "event_date"]
-    so_far = Window.partitionBy(*day).orderBy("second")
+    so_far = Window.partitionBy(*day).orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tasks = _BALANCE_TASKS_PER_PARTITION * int(rides.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = _events(rides).where(is_known()).repartition(tasks, "station_id", _date("second"))
     return (
-        _per_second(_events(rides).where(is_known()), "station_id")
-        .withColumn("event_date", _date("second"))
+        _per_second(events.withColumn("event_date", _date("second")), *day)
         .withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
-        .groupBy(*day)
-        .agg(
-            F.sum("departures").alias("departures"),
-            F.sum("arrivals").alias("arrivals"),
-            F.greatest(-F.min("balance"), F.lit(0)).alias("bikes_needed"),
-            F.greatest(F.max("balance"), F.lit(0)).alias("docks_needed"),
+        .select(
+            *day,
+            F.sum("departures").over(all_day).alias("departures"),
+            F.sum("arrivals").over(all_day).alias("arrivals"),
+            F.greatest(-F.min("balance").over(all_day), F.lit(0)).alias("bikes_needed"),
+            F.greatest(F.max("balance").over(all_day), F.lit(0)).alias("docks_needed"),
+            F.row_number().over(so_far).alias("step"),
         )
+        .where(F.col("step") == 1)
+        .drop("step")
     )
 
 
